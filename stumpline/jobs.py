@@ -19,6 +19,10 @@ from stumpline.sources import documents, landing, tables
 from stumpline.streaming import ingest
 
 
+# The landed-records file in a folder of stored tables.
+LANDED_FILES = "match_docs.parquet"
+
+
 def _fact(spark, folder):
     return tables.read_table(spark, folder, "match_innings")
 
@@ -215,7 +219,7 @@ def inspect_match_info(spark: SparkSession, folder: str) -> DataFrame:
 def raw_stream_ingest(spark: SparkSession, folder: str) -> DataFrame:
     """Continuous ingest of the landed files into a new raw table (run to completion)."""
     root = scratch_folder(spark, "stream")
-    ingest.run_raw_ingest(spark, folder, f"{root}/raw", f"{root}/ingest_checkpoint")
+    ingest.run_raw_ingest(spark, folder, f"{root}/raw", f"{root}/ingest_checkpoint", glob=LANDED_FILES)
     return documents.read_raw(spark, f"{root}/raw")
 
 
@@ -227,7 +231,7 @@ def ingest_backlog(spark: SparkSession, folder: str) -> DataFrame:
 def raw_change_feed(spark: SparkSession, folder: str) -> DataFrame:
     """Every row the raw change feed delivers after a full continuous ingest."""
     root = scratch_folder(spark, "feed")
-    ingest.run_raw_ingest(spark, folder, f"{root}/raw", f"{root}/ingest_checkpoint")
+    ingest.run_raw_ingest(spark, folder, f"{root}/raw", f"{root}/ingest_checkpoint", glob=LANDED_FILES)
     return ingest.consume_change_feed(spark, f"{root}/raw", f"{root}/feed_checkpoint", f"{root}/delivered")
 
 
@@ -286,7 +290,7 @@ def staging_batch_refresh(spark: SparkSession, folder: str) -> DataFrame:
 def staging_stream_refresh(spark: SparkSession, folder: str) -> DataFrame:
     """Stream-driven staging refresh; the staged row counts of the last micro-batch."""
     root = scratch_folder(spark, "stream-staging")
-    ingest.run_raw_ingest(spark, folder, f"{root}/raw", f"{root}/ingest_checkpoint")
+    ingest.run_raw_ingest(spark, folder, f"{root}/raw", f"{root}/ingest_checkpoint", glob=LANDED_FILES)
     counts = ingest.run_staging_refresh(spark, f"{root}/raw", _defaults(spark, folder), f"{root}/staging",
                                         f"{root}/staging_checkpoint")
     return quality.counts_frame(spark, counts)
@@ -428,7 +432,7 @@ def warehouse_incremental_load(spark: SparkSession, folder: str) -> DataFrame:
 def warehouse_stream_refresh(spark: SparkSession, folder: str) -> DataFrame:
     """Keep the given warehouse current from the raw change feed; final table sizes."""
     root = scratch_folder(spark, "stream-warehouse")
-    ingest.run_raw_ingest(spark, folder, f"{root}/raw", f"{root}/ingest_checkpoint")
+    ingest.run_raw_ingest(spark, folder, f"{root}/raw", f"{root}/ingest_checkpoint", glob=LANDED_FILES)
     wh = warehouse.Warehouse(spark, f"{root}/dw", base=folder)
     ingest.run_warehouse_refresh(spark, f"{root}/raw", _defaults(spark, folder), wh, f"{root}/staging",
                                  f"{root}/warehouse_checkpoint")

@@ -58,10 +58,11 @@ def stream_landing_folder(spark: SparkSession, root: str, glob: str | None = Non
     return _landed_projection(reader.text(root, wholetext=True), root)
 
 
-def stream_landed_records(spark: SparkSession, folder: str, glob: str = "match_docs*.parquet",
+def stream_landed_records(spark: SparkSession, folder: str, glob: str = "*.parquet",
                           max_files_per_trigger: int | None = None) -> DataFrame:
-    """Landed-record Parquet files under ``folder`` as a stream with a fixed schema."""
-    reader = spark.readStream.schema(schemas.LANDED).option("pathGlobFilter", glob)
+    """Landed-record Parquet files under ``folder`` (and its sub-folders) as a stream with a fixed schema."""
+    reader = (spark.readStream.schema(schemas.LANDED).option("pathGlobFilter", glob)
+              .option("recursiveFileLookup", "true"))
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
     return reader.parquet(folder)

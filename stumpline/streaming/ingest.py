@@ -66,22 +66,26 @@ def ingest_batch(batch: DataFrame, batch_id: int, raw_path: str, log_path: str)
         tagged.unpersist()
 
 
-def landing_stream(spark: SparkSession, folder: str, source: str = "records",
+def landing_stream(spark: SparkSession, folder: str, source: str = "records", glob: str | None = None,
                    max_files_per_trigger: int | None = None) -> DataFrame:
-    """Landings under ``folder`` as a stream: landed-record Parquet files or raw JSON files."""
+    """Landings under ``folder`` as a stream: landed-record Parquet files or raw JSON files.
+
+    ``glob`` limits which files are read (default: every ``*.parquet`` file
+    for landed records, every file for raw JSON).
+    """
     if source == "records":
-        return landing.stream_landed_records(spark, folder, max_files_per_trigger=max_files_per_trigger)
+        return landing.stream_landed_records(spark, folder, glob or "*.parquet", max_files_per_trigger)
     if source == "files":
-        return landing.stream_landing_folder(spark, folder, max_files_per_trigger=max_files_per_trigger)
+        return landing.stream_landing_folder(spark, folder, glob, max_files_per_trigger)
     raise ValueError(f"source must be 'records' or 'files', not {source!r}")
 
 
 def start_raw_ingest(spark: SparkSession, folder: str, raw_path: str, checkpoint: str,
-                     source: str = "records", available_now: bool = True, interval: str = "1 minute",
-                     max_files_per_trigger: int | None = None):
+                     source: str = "records", glob: str | None = None, available_now: bool = True,
+                     interval: str = "1 minute", max_files_per_trigger: int | None = None):
     """Start the continuous ingest of ``folder`` into the raw table; returns the running query."""
     log_path = f"{raw_path.rstrip('/')}_ingest_log"
-    stream = landing_stream(spark, folder, source, max_files_per_trigger)
+    stream = landing_stream(spark, folder, source, glob, max_files_per_trigger)
     writer = (stream.writeStream.option("checkpointLocation", checkpoint)
               .foreachBatch(lambda df, bid: ingest_batch(df, bid, raw_path, log_path)))
     return _trigger(writer, available_now, interval).start()
