@@ -22,6 +22,7 @@ from pyspark.sql import Column, DataFrame, functions as F
 from stumpline import schemas
 from stumpline.operators.flatten import flatten_object, flatten_with_index
 from stumpline.operators.lookups import small_lookup
+from stumpline.sources import tables
 
 BATCH = "batch"
 INCREMENTAL = "incremental"
@@ -209,16 +210,12 @@ def refresh_staging(raw: DataFrame, powerplay_defaults: DataFrame, staging_root:
     """
     spark = raw.sparkSession
     root = staging_root.rstrip("/")
-    raw.select("raw_file", "filename").write.mode("overwrite").parquet(f"{root}/stg_raw_data")
+    counts = {"stg_raw_data": tables.write_counted(raw.select("raw_file", "filename"), f"{root}/stg_raw_data")}
     snapshot = spark.read.parquet(f"{root}/stg_raw_data")
-    counts = {"stg_raw_data": snapshot.count()}
     for name, df in stage_all(snapshot, powerplay_defaults, rules).items():
-        conformed = schemas.conform(df, schemas.STAGING_TABLES[name])
-        conformed.write.mode("overwrite").parquet(f"{root}/{name}")
-        counts[name] = spark.read.parquet(f"{root}/{name}").count()
+        counts[name] = tables.write_counted(schemas.conform(df, schemas.STAGING_TABLES[name]), f"{root}/{name}")
     return counts
 
-
 def read_staging(spark, staging_root: str) -> dict[str, DataFrame]:
     """The staging tables written by :func:`refresh_staging`."""
     root = staging_root.rstrip("/")

@@ -20,23 +20,21 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from stumpline import schemas
 from stumpline.operators.keys import assign_surrogate_keys, max_id
-from stumpline.operators.lookups import small_lookup
 from stumpline.plans import staging
 from stumpline.sources import documents, tables
 
-# Team dimensions up to this many rows are broadcast to the joins that resolve names.
-TEAM_BROADCAST_ROWS = 1_000_000
-
 WAREHOUSE_TABLES = ("teams", "players", "match_info", "match_innings")
 
 
 def _team_lookup(teams: DataFrame) -> DataFrame:
-    return small_lookup(teams.select("team_id", "team_name"), TEAM_BROADCAST_ROWS)
+    # No hint: the planner broadcasts the team dimension when its file statistics
+    # (or AQE's runtime statistics) put it under the broadcast threshold, and
+    # falls back to a sort-merge join otherwise.
+    return teams.select("team_id", "team_name")
 
 
 # ---------------------------------------------------------------- full loads
@@ -136,32 +134,27 @@ class Warehouse:
 
     def players(self, before: int | None = None) -> DataFrame:
         """The latest complete players snapshot below ``before``."""
-        snaps = tables.read_parts(self.spark, self.path("players"), schemas.PLAYERS, before)
+        snaps = tables.read_parts(self.spark, self.path("players"), schemas.PLAYERS, before) \
+            .where(F.col("load_id") >= 0)
         latest = snaps.agg(F.max("load_id")).first()[0]
         if latest is not None:
             return snaps.where(F.col("load_id") == latest).drop("load_id")
         base = self._base("players")
         return base if base is not None else schemas.empty(self.spark, schemas.PLAYERS)
 
-    def replace(self, name: str, df: DataFrame) -> None:
-        """Replace a whole table with ``df`` (written as part 0)."""
-        (schemas.conform(df, schemas.WAREHOUSE[name]).withColumn("load_id", F.lit(0).cast("bigint"))
-         .write.mode("overwrite").partitionBy("load_id").parquet(self.path(name)))
+    def replace(self, name: str, df: DataFrame) -> int:
+        """Replace a whole table with ``df`` (written as part 0); return its row count."""
+        rows = schemas.conform(df, schemas.WAREHOUSE[name]).withColumn("load_id", F.lit(0).cast("bigint"))
+        return tables.write_counted(rows, self.path(name), partition_by="load_id")
 
-    def write_part(self, name: str, df: DataFrame, load_id: int) -> None:
-        """Write part ``load_id`` of a table (appended rows, or a players snapshot)."""
-        tables.write_part(schemas.conform(df, schemas.WAREHOUSE[name]), self.path(name), load_id)
+    def write_part(self, name: str, df: DataFrame, load_id: int) -> int:
+        """Write part ``load_id`` of a table (appended rows, or a players snapshot); return its rows."""
+        return tables.write_part(schemas.conform(df, schemas.WAREHOUSE[name]), self.path(name), load_id)
 
     def next_load_id(self) -> int:
-        top = 0
-        for name in WAREHOUSE_TABLES:
-            try:
-                got = self.spark.read.parquet(self.path(name)).agg(F.max("load_id")).first()[0]
-            except AnalysisException:
-                got = None
-            if got is not None:
-                top = max(top, int(got))
-        return top + 1
+        """The part number the next incremental load writes (1 for a new warehouse)."""
+        return max(tables.next_part(self.spark, self.path(name), schemas.WAREHOUSE[name])
+                   for name in WAREHOUSE_TABLES)
 
     def counts(self) -> dict[str, int]:
         return {name: self.read(name).count() for name in WAREHOUSE_TABLES}
@@ -187,17 +180,16 @@ def build_warehouse_batch(landed: DataFrame, powerplay_defaults: DataFrame, root
     steps.update(staging.refresh_staging(raw, powerplay_defaults, stg_root, staging.BATCH))
     stg = staging.read_staging(spark, stg_root)
     wh = Warehouse(spark, f"{root}/dw")
-    wh.replace("teams", load_teams_full(stg["stg_teams"]))
+    steps["teams"] = wh.replace("teams", load_teams_full(stg["stg_teams"]))
     teams = wh.read("teams")
-    wh.replace("players", load_players_full(stg["stg_players"], teams))
+    steps["players"] = wh.replace("players", load_players_full(stg["stg_players"], teams))
     players = wh.read("players")
-    wh.replace("match_info", load_matches_full(stg["stg_match_info"], teams, players))
+    steps["match_info"] = wh.replace("match_info", load_matches_full(stg["stg_match_info"], teams, players))
     matches = wh.read("match_info")
-    wh.replace("match_innings", load_deliveries_full(stg["stg_match_innings"], matches, teams))
-    steps.update(wh.counts())
+    steps["match_innings"] = wh.replace("match_innings",
+                                        load_deliveries_full(stg["stg_match_innings"], matches, teams))
     return steps
 
-
 # ---------------------------------------------------------- incremental loads
 
 def load_teams_incremental(stg_teams: DataFrame, teams: DataFrame) -> DataFrame:
@@ -264,36 +256,29 @@ def apply_batch(wh: Warehouse, staged: dict[str, DataFrame], load_id: int) -> di
     parts.  Returns, per table, the rows after the load and the rows added.
     """
     prior = load_id
+    before = {name: wh.read(name, prior).count() for name in WAREHOUSE_TABLES}
+    added = {}
     teams0 = wh.read("teams", prior)
-    new_teams = load_teams_incremental(staged["stg_teams"], teams0)
-    wh.write_part("teams", new_teams, load_id)
+    added["teams"] = wh.write_part("teams", load_teams_incremental(staged["stg_teams"], teams0), load_id)
     teams = wh.read("teams", prior + 1)
 
     players0 = wh.players(prior)
-    wh.write_part("players", merge_players(staged["stg_players"], teams, players0), load_id)
+    snapshot = wh.write_part("players", merge_players(staged["stg_players"], teams, players0), load_id)
+    added["players"] = snapshot - before["players"]
     players = wh.players(prior + 1)
 
     matches0 = wh.read("match_info", prior)
-    wh.write_part("match_info", load_matches_incremental(staged["stg_match_info"], teams, players, matches0),
-                  load_id)
+    added["match_info"] = wh.write_part(
+        "match_info", load_matches_incremental(staged["stg_match_info"], teams, players, matches0), load_id)
     matches = wh.read("match_info", prior + 1)
 
     fact0 = wh.read("match_innings", prior)
-    wh.write_part("match_innings",
-                  load_deliveries_incremental(staged["stg_match_innings"], matches, teams, fact0), load_id)
-
-    out = {}
-    for name, before in (("teams", teams0), ("players", players0), ("match_info", matches0),
-                         ("match_innings", fact0)):
-        after = wh.read(name, prior + 1)
-        n_after = after.count()
-        if name == "players":
-            added = after.join(before.select("player_name"), "player_name", "left_anti").count()
-        else:
-            added = n_after - before.count()
-        out[name] = {"row_count": n_after, "added_rows": added}
-    return out
+    added["match_innings"] = wh.write_part(
+        "match_innings", load_deliveries_incremental(staged["stg_match_innings"], matches, teams, fact0), load_id)
 
+    # Every existing player is kept by the merge, so the snapshot grows by the new names only.
+    return {name: {"row_count": before[name] + added[name], "added_rows": added[name]}
+            for name in WAREHOUSE_TABLES}
 
 def warehouse_incremental_load(wh: Warehouse, raw_batch: DataFrame, powerplay_defaults: DataFrame,
                                staging_root: str, load_id: int | None = None) -> dict[str, dict[str, int]]:

@@ -11,7 +11,7 @@ from __future__ import annotations
 import json
 
 import pandas as pd
-from pyspark.sql import Column, DataFrame, SparkSession, functions as F
+from pyspark.sql import Column, DataFrame, Observation, SparkSession, functions as F
 from pyspark.sql.types import StringType
 
 from stumpline import schemas
@@ -119,8 +119,11 @@ def documents_of(landed: DataFrame, json_names_only: bool = False) -> DataFrame:
     if json_names_only:
         landed = landed.where(is_json_name("filename"))
     firsts = first_landings(landed)
-    return (firsts.select("filename", parse_document("raw_file").alias("raw_file"))
-            .where(F.col("raw_file").isNotNull()))
+    # Exploding a zero-or-one element array drops invalid texts without a
+    # separate filter, which the optimizer would otherwise fill with a second
+    # copy of the parse.
+    parsed = F.array_compact(F.array(parse_document("raw_file")))
+    return firsts.select("filename", F.explode(parsed).alias("raw_file"))
 
 
 def read_raw(spark: SparkSession, raw_path: str, before: int | None = None) -> DataFrame:
@@ -139,16 +142,13 @@ def bulk_load_raw(landed: DataFrame, raw_path: str) -> dict:
     load_id = tables.next_part(spark, raw_path, schemas.RAW_DATA)
     known = read_raw(spark, raw_path).select("filename")
     firsts = first_landings(landed).join(known, "filename", "left_anti")
-    tagged = firsts.select("filename", parse_document("raw_file").alias("raw_file")).persist()
-    try:
-        counts = tagged.agg(F.count(F.lit(1)).alias("names"),
-                            F.count("raw_file").alias("documents")).first()
-        tables.write_part(tagged.where(F.col("raw_file").isNotNull()), raw_path, load_id)
-    finally:
-        tagged.unpersist()
-    return {"load_id": load_id, "loaded": counts["documents"],
-            "malformed": counts["names"] - counts["documents"]}
-
+    tagged = firsts.select("filename", parse_document("raw_file").alias("raw_file"))
+    obs = Observation()
+    tagged = tagged.observe(obs, F.count(F.lit(1)).alias("names"), F.count("raw_file").alias("documents"))
+    # The filter sits after the observation, so the parse is not repeated inside it.
+    loaded = tables.write_part(tagged.where(F.col("raw_file").isNotNull()), raw_path, load_id)
+    counts = obs.get
+    return {"load_id": load_id, "loaded": loaded, "malformed": counts["names"] - counts["documents"]}
 
 def inspect_match_info(raw: DataFrame) -> DataFrame:
     """Each document's ``info`` subtree as JSON text, NULL when absent."""

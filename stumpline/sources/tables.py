@@ -7,8 +7,7 @@ A *table folder* holds one Parquet file or folder per table, named
 
 from __future__ import annotations
 
-from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession, functions as F
+from pyspark.sql import DataFrame, Observation, SparkSession, functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
 from stumpline import schemas
@@ -25,32 +24,49 @@ def read_landed(spark: SparkSession, folder: str) -> DataFrame:
     return schemas.conform(read_table(spark, folder, "match_docs"), schemas.LANDED)
 
 
+# The part number of the empty part that marks a created table; real parts are 0 and up.
+EMPTY_PART = -1
+
+
 def read_parts(spark: SparkSession, path: str, schema: StructType, before: int | None = None,
                part_col: str = "load_id") -> DataFrame:
     """Read a table written in ``<part_col>=N`` parts, keeping parts below ``before``.
 
-    A missing folder reads as an empty table.  The part column is kept.
+    A table that does not exist yet is created empty first: an empty part
+    ``EMPTY_PART`` is written with mode ``ignore``, so readers never fail on a
+    first run.  The part column is kept.
     """
     full = StructType(schema.fields + [StructField(part_col, LongType(), True)])
-    try:
-        df = spark.read.schema(full).parquet(path)
-    except AnalysisException:
-        return spark.createDataFrame([], full)
+    spark.createDataFrame([], schema).write.mode("ignore").parquet(f"{path.rstrip('/')}/{part_col}={EMPTY_PART}")
+    df = spark.read.schema(full).parquet(path)
     if before is not None:
         df = df.where(F.col(part_col) < F.lit(before))
     return df
 
 
-def write_part(df: DataFrame, path: str, part: int, part_col: str = "load_id") -> None:
+def write_counted(df: DataFrame, path: str, partition_by: str | None = None) -> int:
+    """Replace the table at ``path`` with ``df``; return the rows written.
+
+    The count is observed while writing, so it costs no second job.
+    """
+    obs = Observation()
+    writer = df.observe(obs, F.count(F.lit(1)).alias("rows")).write.mode("overwrite")
+    if partition_by:
+        writer = writer.partitionBy(partition_by)
+    writer.parquet(path)
+    return int(obs.get["rows"])
+
+
+def write_part(df: DataFrame, path: str, part: int, part_col: str = "load_id") -> int:
     """Write ``df`` as part ``part`` of the table at ``path``, replacing that part only.
 
     Rewriting the same part (a replayed batch) replaces it, so a retried load
-    never duplicates rows.
+    never duplicates rows.  Returns the rows written.
     """
-    df.write.mode("overwrite").parquet(f"{path.rstrip('/')}/{part_col}={part}")
+    return write_counted(df, f"{path.rstrip('/')}/{part_col}={part}")
 
 
 def next_part(spark: SparkSession, path: str, schema: StructType, part_col: str = "load_id") -> int:
     """The number after the highest part already written (1 for a new table)."""
     top = read_parts(spark, path, schema, part_col=part_col).agg(F.max(part_col)).first()[0]
-    return 1 if top is None else int(top) + 1
+    return 1 if top is None or top < 1 else int(top) + 1
