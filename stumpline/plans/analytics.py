@@ -143,20 +143,59 @@ FROM b FULL OUTER JOIN w
 """
 
 
+# Spark SQL body of the published statistics view: the same rules as
+# player_statistics, pre-aggregated per (match, player) before the join.
+PLAYER_STATISTICS_VIEW_BODY = """
+WITH bat AS (
+  SELECT match_id, batter AS player_name, SUM(runs_batter) AS runs,
+         COUNT_IF(extra_type IS NULL OR extra_type <> 'wides') AS balls,
+         COUNT_IF(out_player = batter) AS outs
+  FROM parquet.`{fact}` GROUP BY match_id, batter),
+bowl AS (
+  SELECT match_id, bowler AS player_name,
+         SUM(CASE WHEN extra_type IN ('byes', 'legbyes') THEN runs_total - COALESCE(runs_extras, 0)
+                  ELSE runs_total END) AS conceded,
+         COUNT_IF(extra_type IS NULL OR extra_type NOT IN ('wides', 'noballs')) AS legal,
+         COUNT_IF(dismissal_kind IS NOT NULL AND lower(dismissal_kind) NOT IN
+                  ('run out', 'retired hurt', 'retired out', 'obstructing the field', 'timed out')) AS wickets
+  FROM parquet.`{fact}` GROUP BY match_id, bowler),
+m AS (SELECT match_id, match_type, gender, event_type FROM parquet.`{matches}`),
+b AS (
+  SELECT player_name, match_type AS format, gender, event_type AS format_type, SUM(runs) AS total_runs,
+         SUM(balls) AS balls_faced, SUM(outs) AS dismissals
+  FROM bat JOIN m USING (match_id) GROUP BY 1, 2, 3, 4),
+w AS (
+  SELECT player_name, match_type AS format, gender, event_type AS format_type, SUM(conceded) AS runs_conceded,
+         SUM(legal) AS legal_balls, SUM(wickets) AS total_wickets
+  FROM bowl JOIN m USING (match_id) GROUP BY 1, 2, 3, 4),
+j AS (
+  SELECT COALESCE(b.player_name, w.player_name) AS player_name, COALESCE(b.format, w.format) AS format,
+         COALESCE(b.gender, w.gender) AS gender, COALESCE(b.format_type, w.format_type) AS format_type,
+         COALESCE(b.total_runs, 0) AS runs, COALESCE(b.dismissals, 0) AS outs, COALESCE(b.balls_faced, 0) AS faced,
+         COALESCE(w.runs_conceded, 0) AS conceded, COALESCE(w.total_wickets, 0) AS wkts,
+         COALESCE(w.legal_balls, 0) AS legal
+  FROM b FULL OUTER JOIN w ON b.player_name = w.player_name AND b.format = w.format
+   AND b.gender = w.gender AND b.format_type = w.format_type)
+SELECT player_name, format, gender, format_type, CAST(runs AS BIGINT) AS total_runs,
+       CAST(wkts AS BIGINT) AS total_wickets,
+       CASE WHEN outs = 0 THEN 0.0D ELSE CAST(runs AS DOUBLE) / outs END AS batting_average,
+       CASE WHEN wkts = 0 THEN 0.0D ELSE CAST(conceded AS DOUBLE) / wkts END AS bowling_average,
+       CASE WHEN faced = 0 THEN 0.0D ELSE CAST(100 * runs AS DOUBLE) / faced END AS batting_strike_rate,
+       CASE WHEN legal = 0 THEN 0.0D ELSE CAST(6 * conceded AS DOUBLE) / legal END AS bowling_strike_rate
+FROM j
+"""
+
+
 def player_statistics_view(spark, fact_path: str, match_info_path: str,
                            view_name: str = "player_statistics") -> DataFrame:
-    """Publish player statistics as a named view over the stored tables and read it.
+    """Publish player statistics as a named view over the stored table files and read it.
 
-    The view is defined over the table files themselves, so every read
-    recomputes from their current contents; nothing needs republishing when
+    The view is stored as SQL text over the files themselves, so every read
+    lists and reads their current contents: nothing needs republishing when
     the tables change.
     """
-    spark.sql(f"CREATE OR REPLACE TEMPORARY VIEW {view_name}_fact USING parquet "
-              f"OPTIONS (path '{fact_path}')")
-    spark.sql(f"CREATE OR REPLACE TEMPORARY VIEW {view_name}_matches USING parquet "
-              f"OPTIONS (path '{match_info_path}')")
-    stats = player_statistics(spark.table(f"{view_name}_fact"), spark.table(f"{view_name}_matches"))
-    stats.createOrReplaceTempView(view_name)
+    body = PLAYER_STATISTICS_VIEW_BODY.format(fact=fact_path, matches=match_info_path)
+    spark.sql(f"CREATE OR REPLACE TEMPORARY VIEW {view_name} AS {body}")
     return spark.table(view_name)
 
 
