@@ -15,7 +15,7 @@ under their own names; the tests compare both.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, functions as F
+from pyspark.sql import Column, DataFrame, Window, functions as F
 
 from stumpline.functions.cricket import (
     count_where,
@@ -435,9 +435,10 @@ def player_team_history(players: DataFrame, teams: DataFrame) -> DataFrame:
     bridge = players.select("player_id", "player_name", F.explode("teams").alias("team_id")) \
         .dropDuplicates(["player_id", "team_id"])
     joined = bridge.join(teams.select("team_id", "team_name", "team_type"), "team_id")
-    n = joined.groupBy("player_id").agg(F.count_distinct("team_id").alias("n_teams"))
-    return joined.join(n, "player_id").select("player_id", "player_name", "team_id", "team_name",
-                                              "team_type", "n_teams")
+    # Rows are distinct per (player, team) here, and a player's window is only its own teams.
+    n_teams = F.count(F.lit(1)).over(Window.partitionBy("player_id"))
+    return joined.select("player_id", "player_name", "team_id", "team_name", "team_type",
+                         n_teams.alias("n_teams"))
 
 
 PLAYER_TEAM_HISTORY_SQL = """
