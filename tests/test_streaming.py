@@ -93,3 +93,21 @@ def test_warehouse_stream_equals_one_batch(spark, data_root, tmp_path):
     warehouse.warehouse_incremental_load(one, documents.documents_of(tables.read_landed(spark, folder), True),
                                          defaults, str(tmp_path / "stg1"))
     assert streamed.counts() == one.counts()
+
+
+def test_ingest_from_json_files(spark, tmp_path):
+    # Made-up match files, including a malformed one and a later rewrite of a loaded name.
+    root = tmp_path / "landing"
+    (root / "matches").mkdir(parents=True)
+    (root / "matches" / "1.json").write_text('{"info": {"teams": ["X", "Y"]}}')
+    (root / "matches" / "2.json").write_text('{"info": ')
+    (root / "matches" / "3.JSON").write_text('{"info": {}}')
+    raw_path, ckpt = str(tmp_path / "raw"), str(tmp_path / "ckpt")
+    ingest.run_raw_ingest(spark, str(root), raw_path, ckpt, source="files")
+    assert set(_raw_rows(spark, raw_path)) == {"matches/1.json"}
+    (root / "matches" / "4 b+c.json").write_text('{"info": {"teams": ["Z"]}}')
+    (root / "matches" / "1.json").write_text('{"info": {"teams": ["rewritten"]}}')
+    ingest.run_raw_ingest(spark, str(root), raw_path, ckpt, source="files")
+    rows = _raw_rows(spark, raw_path)
+    assert set(rows) == {"matches/1.json", "matches/4 b+c.json"}
+    assert rows["matches/1.json"] == {"info": {"teams": ["X", "Y"]}}
