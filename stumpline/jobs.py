@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from stumpline import schemas
 from stumpline.plans import analytics, quality, staging, warehouse
-from stumpline.session import scratch_folder
+from stumpline.session import scratch_folder, shared_root
 from stumpline.sources import documents, landing, tables
 from stumpline.streaming import ingest
 
@@ -298,14 +298,20 @@ def staging_stream_refresh(spark: SparkSession, folder: str) -> DataFrame:
 
 def schema_conformance(spark: SparkSession, folder: str) -> DataFrame:
     """Staged values longer than their declared column widths."""
-    raw = _raw_docs(spark, folder)
+    raw = _parsed_once(spark, folder)
     return staging.schema_conformance(staging.stage_all(raw, _defaults(spark, folder), staging.BATCH))
 
 
 # -------------------------------------------------------------- warehouse
 
+def _parsed_once(spark, folder, json_names_only=False):
+    """Documents parsed once and checkpointed, for jobs that stage several tables from them."""
+    shared_root(spark)
+    return _raw_docs(spark, folder, json_names_only).checkpoint(eager=True)
+
+
 def _staged_batch(spark, folder):
-    return staging.stage_all(_raw_docs(spark, folder), _defaults(spark, folder), staging.BATCH)
+    return staging.stage_all(_parsed_once(spark, folder), _defaults(spark, folder), staging.BATCH)
 
 
 def load_teams_full(spark: SparkSession, folder: str) -> DataFrame:
@@ -375,7 +381,7 @@ def _existing(spark, folder):
 
 
 def _staged_incremental(spark, folder):
-    return staging.stage_all(_raw_docs(spark, folder, True), _defaults(spark, folder), staging.INCREMENTAL)
+    return staging.stage_all(_parsed_once(spark, folder, True), _defaults(spark, folder), staging.INCREMENTAL)
 
 
 def load_teams_incremental(spark: SparkSession, folder: str) -> DataFrame:
