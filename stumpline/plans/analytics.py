@@ -204,6 +204,14 @@ def top_players_by_runs(stats: DataFrame, k: int = 20) -> DataFrame:
     return top_k(stats, [F.col("total_runs").desc(), *[F.col(c).asc_nulls_last() for c in STAT_KEYS]], k)
 
 
+TOP_PLAYERS_BY_RUNS_SQL = f"""
+SELECT * FROM ({PLAYER_STATISTICS_SQL}) s
+ORDER BY total_runs DESC, player_name ASC NULLS LAST, format ASC NULLS LAST, gender ASC NULLS LAST,
+         format_type ASC NULLS LAST
+LIMIT 20
+"""
+
+
 def event_run_leaders(fact: DataFrame, match_info: DataFrame) -> DataFrame:
     """Each event's top run scorer(s), ties kept, pooling all seasons, genders and formats."""
     part = _per_match(fact, match_info, "batter", [F.sum("runs_batter").alias("runs")], ["event_name"],
@@ -256,6 +264,21 @@ def powerplay_strike_rate(fact: DataFrame, match_info: DataFrame, min_balls: int
     return top_k(per, [F.col("strike_rate").desc(), F.col("player_name").asc_nulls_last()], k)
 
 
+POWERPLAY_STRIKE_RATE_SQL = """
+WITH p AS (
+  SELECT d.batter AS player_name, SUM(d.runs_batter) AS powerplay_runs,
+         COUNT(*) FILTER (WHERE d.extra_type IS NULL OR d.extra_type <> 'wides') AS balls_faced
+  FROM match_innings d JOIN match_info m ON d.match_id = m.match_id
+  WHERE upper(m.match_type) = 'T20' AND d.is_powerplay = 1
+  GROUP BY 1)
+SELECT player_name, powerplay_runs, balls_faced,
+       CASE WHEN balls_faced = 0 THEN 0.0 ELSE CAST(100 * powerplay_runs AS DOUBLE) / balls_faced END AS strike_rate
+FROM p WHERE balls_faced >= 10
+ORDER BY strike_rate DESC, player_name ASC NULLS LAST
+LIMIT 10
+"""
+
+
 def death_over_sixes(fact: DataFrame, match_info: DataFrame, first_over: int = 17, last_over: int = 20,
                      k: int = 10) -> DataFrame:
     """Most sixes in overs ``first_over``-``last_over`` of T20 matches."""
@@ -266,6 +289,14 @@ def death_over_sixes(fact: DataFrame, match_info: DataFrame, first_over: int = 1
     return top_k(per, [F.col("sixes").desc(), F.col("player_name").asc_nulls_last()], k)
 
 
+DEATH_OVER_SIXES_SQL = """
+SELECT d.batter AS player_name, COUNT(*) AS sixes
+FROM match_innings d JOIN match_info m ON d.match_id = m.match_id
+WHERE upper(m.match_type) = 'T20' AND d.over BETWEEN 17 AND 20 AND d.runs_batter = 6
+GROUP BY 1 ORDER BY sixes DESC, player_name ASC NULLS LAST LIMIT 10
+"""
+
+
 def batter_innings_scores(fact: DataFrame) -> DataFrame:
     """Each batter's score in each innings, with balls faced, fours, sixes and whether out."""
     return (fact.groupBy("match_id", "inning_id", F.col("batter").alias("player_name"))
@@ -320,6 +351,14 @@ def womens_odi_top_scorers(fact: DataFrame, match_info: DataFrame, k: int = 5) -
     return top_k(per, [F.col("total_runs").desc_nulls_last(), F.col("player_name").asc_nulls_last()], k)
 
 
+WOMENS_ODI_TOP_SCORERS_SQL = """
+SELECT d.batter AS player_name, SUM(d.runs_batter) AS total_runs
+FROM match_innings d JOIN match_info m ON d.match_id = m.match_id
+WHERE upper(m.match_type) = 'ODI' AND lower(m.gender) IN ('female', 'women')
+GROUP BY 1 ORDER BY total_runs DESC NULLS LAST, player_name ASC NULLS LAST LIMIT 5
+"""
+
+
 def womens_odi_top_wicket_takers(fact: DataFrame, match_info: DataFrame, k: int = 5) -> DataFrame:
     """The ``k`` leading wicket takers in women's ODI matches (bowler's wickets only)."""
     part = _per_match(fact, match_info, "bowler", [F.count(F.lit(1)).alias("n")], [],
@@ -328,6 +367,14 @@ def womens_odi_top_wicket_takers(fact: DataFrame, match_info: DataFrame, k: int
     return top_k(per, [F.col("total_wickets").desc(), F.col("player_name").asc_nulls_last()], k)
 
 
+WOMENS_ODI_TOP_WICKET_TAKERS_SQL = f"""
+SELECT d.bowler AS player_name, COUNT(*) AS total_wickets
+FROM match_innings d JOIN match_info m ON d.match_id = m.match_id
+WHERE upper(m.match_type) = 'ODI' AND lower(m.gender) IN ('female', 'women') AND {_BOWLER_WICKET_SQL}
+GROUP BY 1 ORDER BY total_wickets DESC, player_name ASC NULLS LAST LIMIT 5
+"""
+
+
 def innings_scorecard(fact: DataFrame) -> DataFrame:
     """One line per innings: batting team, runs, wickets, legal balls, extras and deliveries."""
     return (fact.groupBy("match_id", "inning_id")
