@@ -112,6 +112,16 @@ def batter_innings_scores(spark: SparkSession, folder: str) -> DataFrame:
     return analytics.batter_innings_scores(_fact(spark, folder))
 
 
+def bowler_innings_figures(spark: SparkSession, folder: str) -> DataFrame:
+    """Each bowler's figures in each innings."""
+    return analytics.bowler_innings_figures(_fact(spark, folder))
+
+
+def partnership_runs(spark: SparkSession, folder: str) -> DataFrame:
+    """Runs per batting pair in each innings."""
+    return analytics.partnership_runs(_fact(spark, folder))
+
+
 def team_win_record(spark: SparkSession, folder: str) -> DataFrame:
     """Played, won, lost and no-winner counts per team and format."""
     return analytics.team_win_record(_matches(spark, folder), tables.read_table(spark, folder, "teams"))

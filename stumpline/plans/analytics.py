@@ -494,3 +494,61 @@ j AS (SELECT b.player_id, b.player_name, b.team_id, t.team_name, t.team_type
       FROM b JOIN teams t ON b.team_id = t.team_id)
 SELECT j.*, COUNT(*) OVER (PARTITION BY player_id) AS n_teams FROM j
 """
+
+
+def bowler_innings_figures(fact: DataFrame, balls_per_over: int = 6) -> DataFrame:
+    """Each bowler's figures in each innings: legal balls, runs conceded, wickets, maidens, economy.
+
+    A maiden is an over of at least ``balls_per_over`` legal balls from one
+    bowler that concedes no run.  Overs are aggregated first, then innings, so
+    both steps combine map-side.
+    """
+    per_over = (fact.groupBy("match_id", "inning_id", "over", F.col("bowler").alias("player_name"))
+                .agg(count_where(is_legal_ball()).alias("legal"),
+                     F.sum(runs_conceded()).alias("conceded"),
+                     count_where(is_bowler_wicket()).alias("wkts")))
+    maiden = (F.col("legal") >= balls_per_over) & (F.coalesce(F.col("conceded"), F.lit(0)) == 0)
+    out = (per_over.groupBy("match_id", "inning_id", "player_name")
+           .agg(F.sum("legal").alias("legal_balls"), F.sum("conceded").alias("runs_conceded"),
+                F.sum("wkts").alias("wickets"), count_where(maiden).alias("maidens")))
+    return out.withColumn("economy", div0(6 * F.coalesce(F.col("runs_conceded"), F.lit(0)), F.col("legal_balls")))
+
+
+BOWLER_INNINGS_FIGURES_SQL = f"""
+WITH o AS (
+  SELECT match_id, inning_id, "over", bowler AS player_name,
+         COUNT(*) FILTER (WHERE extra_type IS NULL OR extra_type NOT IN ('wides', 'noballs')) AS legal,
+         SUM(CASE WHEN extra_type IN ('byes', 'legbyes') THEN runs_total - COALESCE(runs_extras, 0)
+                  ELSE runs_total END) AS conceded,
+         COUNT(*) FILTER (WHERE {_BOWLER_WICKET_SQL.replace("d.", "")}) AS wkts
+  FROM match_innings GROUP BY ALL)
+SELECT match_id, inning_id, player_name, SUM(legal) AS legal_balls, SUM(conceded) AS runs_conceded,
+       SUM(wkts) AS wickets, COUNT(*) FILTER (WHERE legal >= 6 AND COALESCE(conceded, 0) = 0) AS maidens,
+       CASE WHEN SUM(legal) = 0 THEN 0.0
+            ELSE CAST(6 * COALESCE(SUM(conceded), 0) AS DOUBLE) / SUM(legal) END AS economy
+FROM o GROUP BY ALL
+"""
+
+
+def partnership_runs(fact: DataFrame) -> DataFrame:
+    """Runs and legal balls per batting pair at the crease in each innings.
+
+    The pair is unordered (the two names in binary order), so it does not
+    matter who faces.  A delivery without both names belongs to no pair.
+    """
+    first = F.least("batter", "non_striker")
+    second = F.greatest("batter", "non_striker")
+    paired = fact.where(F.col("batter").isNotNull() & F.col("non_striker").isNotNull())
+    return (paired.groupBy("match_id", "inning_id", first.alias("batter_1"), second.alias("batter_2"))
+            .agg(F.sum("runs_total").alias("runs"), count_where(is_legal_ball()).alias("legal_balls"),
+                 F.count(F.lit(1)).alias("deliveries")))
+
+
+PARTNERSHIP_RUNS_SQL = """
+SELECT match_id, inning_id, least(batter, non_striker) AS batter_1, greatest(batter, non_striker) AS batter_2,
+       SUM(runs_total) AS runs,
+       COUNT(*) FILTER (WHERE extra_type IS NULL OR extra_type NOT IN ('wides', 'noballs')) AS legal_balls,
+       COUNT(*) AS deliveries
+FROM match_innings WHERE batter IS NOT NULL AND non_striker IS NOT NULL
+GROUP BY ALL
+"""
