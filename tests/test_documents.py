@@ -151,3 +151,23 @@ def test_landing_folder_reader(spark, tmp_path):
     assert names == ["matches/a+b.json", "matches/broken.json", "matches/late arrivals/c d.json"]
     docs = documents.documents_of(landed)
     assert sorted(r.filename for r in docs.collect()) == ["matches/a+b.json", "matches/late arrivals/c d.json"]
+
+
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_inspect_match_info(spark, data_root, scale):
+    folder = f"{data_root}/{scale}"
+    want = {name: doc.get("info") for name, doc in brute.documents(_landed(spark, folder)).items()}
+    got = {r.filename: r.match_info for r in jobs.inspect_match_info(spark, folder).collect()}
+    assert set(got) == set(want)
+    for name, text in got.items():
+        expected = want[name]
+        assert (None if text is None else json.loads(text)) == \
+            (None if expected is None else json.loads(json.dumps(expected, default=float)))
+
+
+def test_stream_ingest_equals_batch_rule(spark, data_root):
+    folder = f"{data_root}/sf0.01"
+    got = {r.filename for r in jobs.raw_stream_ingest(spark, folder).select("filename").collect()}
+    assert got == set(brute.documents(_landed(spark, folder), json_only=True))
+    fed = [r.filename for r in jobs.raw_change_feed(spark, folder).select("filename").collect()]
+    assert sorted(fed) == sorted(got)
