@@ -120,9 +120,16 @@ def test_incremental_replay_and_split(spark, tmp_path):
     assert all(v["added_rows"] == 0 for v in again.values())
 
     split = warehouse.Warehouse(spark, str(tmp_path / "split"))
+    ids_seen = {}
     for name in sorted(docs):
         part = raw.where(F.col("filename") == name)
         warehouse.warehouse_incremental_load(split, part, defaults, str(tmp_path / "s2"))
+        # Ids given by earlier loads never change.
+        now = {("team", r.team_name, r.team_type): r.team_id for r in split.read("teams").collect()}
+        now.update({("player", r.player_name): r.player_id for r in split.read("players").collect()})
+        now.update({("match", r.filename): r.match_id for r in split.read("match_info").collect()})
+        assert all(now[k] == v for k, v in ids_seen.items())
+        ids_seen = now
     # Replaying the last batch under its own load id rewrites the same parts.
     last = split.next_load_id() - 1
     warehouse.warehouse_incremental_load(split, raw.where(F.col("filename") == "m/3.json"), defaults,
