@@ -15,10 +15,13 @@ def group_leaders(df: DataFrame, group_cols: list[str], value_col: str) -> DataF
     rows stay spread by value.
     """
     v = F.col(value_col)
+    # max() and a NULL flag hash-aggregate map-side; the target is then the
+    # NULL value when the group has one, else the maximum.
     best = (df.groupBy(*group_cols)
-            .agg(F.max(F.struct(v.isNull().alias("is_null"), v.alias("value"))).alias("_best"))
+            .agg(F.max(v).alias("_max"), F.max(v.isNull().cast("int")).alias("_has_null"))
             .select(*[F.col(c).alias(f"_g{i}") for i, c in enumerate(group_cols)],
-                    F.col("_best.is_null").alias("_best_null"), F.col("_best.value").alias("_best_value")))
+                    (F.col("_has_null") == 1).alias("_best_null"),
+                    F.when(F.col("_has_null") == 0, F.col("_max")).alias("_best_value")))
     cond = [F.col(c).eqNullSafe(F.col(f"_g{i}")) for i, c in enumerate(group_cols)]
     cond.append(v.isNull() == F.col("_best_null"))
     cond.append(v.eqNullSafe(F.col("_best_value")))

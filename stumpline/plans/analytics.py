@@ -376,14 +376,22 @@ GROUP BY 1 ORDER BY total_wickets DESC, player_name ASC NULLS LAST LIMIT 5
 
 
 def innings_scorecard(fact: DataFrame) -> DataFrame:
-    """One line per innings: batting team, runs, wickets, legal balls, extras and deliveries."""
-    return (fact.groupBy("match_id", "inning_id")
-            .agg(F.min("batting_team").alias("batting_team"),
-                 F.sum("runs_total").alias("runs"),
-                 count_where(F.col("dismissal_kind").isNotNull()).alias("wickets"),
-                 count_where(is_legal_ball()).alias("legal_balls"),
-                 F.sum("runs_extras").alias("extras"),
-                 F.count(F.lit(1)).alias("deliveries")))
+    """One line per innings: batting team, runs, wickets, legal balls, extras and deliveries.
+
+    Totals are first combined per (innings, batting team) with hash
+    aggregation; the smallest team name is then taken over those few rows,
+    so no sort over all deliveries is needed.
+    """
+    per_team = (fact.groupBy("match_id", "inning_id", "batting_team")
+                .agg(F.sum("runs_total").alias("r"),
+                     count_where(F.col("dismissal_kind").isNotNull()).alias("w"),
+                     count_where(is_legal_ball()).alias("b"),
+                     F.sum("runs_extras").alias("x"),
+                     F.count(F.lit(1)).alias("n")))
+    return (per_team.groupBy("match_id", "inning_id")
+            .agg(F.min("batting_team").alias("batting_team"), F.sum("r").alias("runs"),
+                 F.sum("w").alias("wickets"), F.sum("b").alias("legal_balls"), F.sum("x").alias("extras"),
+                 F.sum("n").alias("deliveries")))
 
 
 INNINGS_SCORECARD_SQL = """
@@ -479,8 +487,7 @@ FROM match_info GROUP BY 1, 2
 
 def player_team_history(players: DataFrame, teams: DataFrame) -> DataFrame:
     """Each player's teams with names and types, and how many distinct teams they played for."""
-    bridge = players.select("player_id", "player_name", F.explode("teams").alias("team_id")) \
-        .dropDuplicates(["player_id", "team_id"])
+    bridge = players.select("player_id", "player_name", F.explode("teams").alias("team_id")).distinct()
     joined = bridge.join(teams.select("team_id", "team_name", "team_type"), "team_id")
     # Rows are distinct per (player, team) here, and a player's window is only its own teams.
     n_teams = F.count(F.lit(1)).over(Window.partitionBy("player_id"))
