@@ -162,11 +162,12 @@ class Warehouse:
 
 # --------------------------------------------------------------- batch build
 
-def build_warehouse_batch(landed: DataFrame, powerplay_defaults: DataFrame, root: str) -> dict:
+def build_warehouse_batch(landed: DataFrame, powerplay_defaults: DataFrame, root: str,
+                          rules: str = staging.BATCH) -> dict:
     """The batch pipeline end to end: raw, staging, then the four tables.
 
     Raw documents are appended (each file name once), staging is rebuilt from
-    the whole raw table under batch rules, and teams, players, matches and
+    the whole raw table (batch rules unless ``rules`` says otherwise), and teams, players, matches and
     deliveries replace the warehouse in that order.  Running it again on the
     same input gives the same tables (ids may differ).  Returns the row count
     of every table in load order.
@@ -177,7 +178,7 @@ def build_warehouse_batch(landed: DataFrame, powerplay_defaults: DataFrame, root
     documents.bulk_load_raw(landed, raw_path)
     raw = documents.read_raw(spark, raw_path)
     steps = {"raw_data": raw.count()}
-    steps.update(staging.refresh_staging(raw, powerplay_defaults, stg_root, staging.BATCH))
+    steps.update(staging.refresh_staging(raw, powerplay_defaults, stg_root, rules))
     stg = staging.read_staging(spark, stg_root)
     wh = Warehouse(spark, f"{root}/dw")
     steps["teams"] = wh.replace("teams", load_teams_full(stg["stg_teams"]))

@@ -111,3 +111,37 @@ def test_ingest_from_json_files(spark, tmp_path):
     rows = _raw_rows(spark, raw_path)
     assert set(rows) == {"matches/1.json", "matches/4 b+c.json"}
     assert rows["matches/1.json"] == {"info": {"teams": ["X", "Y"]}}
+
+
+def test_warehouse_stream_survives_a_failed_batch(spark, data_root, tmp_path, monkeypatch):
+    folder = f"{data_root}/sf0.001"
+    rows = sorted((tuple(r) for r in tables.read_landed(spark, folder).collect()), key=lambda r: (r[2], r[0]))
+    defaults = tables.read_table(spark, folder, "powerplay_defaults")
+    landing_dir = str(tmp_path / "landing")
+    _land(spark, rows, landing_dir, chunks=2)
+    raw_path = str(tmp_path / "raw")
+    ingest.run_raw_ingest(spark, landing_dir, raw_path, str(tmp_path / "c1"), max_files_per_trigger=1)
+
+    # Fail once, after teams and players of the first batch are written but before its matches.
+    original = warehouse.Warehouse.write_part
+    failed = []
+
+    def flaky(self, name, df, load_id):
+        if name == "match_info" and not failed:
+            failed.append(load_id)
+            raise RuntimeError("simulated task failure")
+        return original(self, name, df, load_id)
+
+    monkeypatch.setattr(warehouse.Warehouse, "write_part", flaky)
+    wh = warehouse.Warehouse(spark, str(tmp_path / "dw"), base=folder)
+    try:
+        ingest.run_warehouse_refresh(spark, raw_path, defaults, wh, str(tmp_path / "stg"), str(tmp_path / "c2"))
+    except Exception:
+        pass
+    assert failed
+    ingest.run_warehouse_refresh(spark, raw_path, defaults, wh, str(tmp_path / "stg"), str(tmp_path / "c2"))
+
+    clean = warehouse.Warehouse(spark, str(tmp_path / "dw1"), base=folder)
+    warehouse.warehouse_incremental_load(clean, documents.documents_of(tables.read_landed(spark, folder), True),
+                                         defaults, str(tmp_path / "stg1"))
+    assert wh.counts() == clean.counts()
