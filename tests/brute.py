@@ -116,7 +116,8 @@ def margin(d, batch=True):
 def stage_match_info(docs, batch=True):
     rows = set()
     for name, d in docs.items():
-        g = lambda *k: text(path(d, "info", *k))
+        def g(*k, d=d):
+            return text(path(d, "info", *k))
         rows.add((g("match_type"), g("gender"), g("season"), g("city"), g("venue"),
                   _date(path(d, "info", "dates", 0)), g("teams", 0), g("teams", 1), g("toss", "winner"),
                   g("toss", "decision"), g("outcome", "winner"), margin(d, batch), g("event", "name"),
