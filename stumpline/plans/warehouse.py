@@ -24,6 +24,7 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from stumpline import schemas
 from stumpline.operators.keys import assign_surrogate_keys, max_id
+from stumpline.operators.lookups import small_lookup
 from stumpline.plans import staging
 from stumpline.sources import documents, tables
 
@@ -62,12 +63,32 @@ def load_players_full(stg_players: DataFrame, teams: DataFrame, start_after: int
                                                  start_after), schemas.PLAYERS)
 
 
-def resolve_match_names(stg_match_info: DataFrame, teams: DataFrame, players: DataFrame) -> DataFrame:
+class AmbiguousTeamNames(ValueError):
+    """Raised when team names that resolve to several ids would multiply matches."""
+
+
+def check_unambiguous(teams: DataFrame, sample: int = 20) -> None:
+    """Fail, naming up to ``sample`` of them, if any team name is held by two or more ids."""
+    names = (teams.groupBy("team_name").agg(F.count_distinct("team_id").alias("n"))
+             .where(F.col("n") > 1).select("team_name").limit(sample).collect())
+    if names:
+        raise AmbiguousTeamNames("team names with several ids: " + ", ".join(r.team_name for r in names))
+
+
+def resolve_match_names(stg_match_info: DataFrame, teams: DataFrame, players: DataFrame,
+                        on_ambiguous: str = "fanout") -> DataFrame:
     """Staged matches with team and player names replaced by ids.
 
     Both teams and the toss winner are required (a match missing one is
-    dropped); the winner and the player of the match are optional.
+    dropped); the winner and the player of the match are optional.  A name
+    held by several team ids gives one row per combination
+    (``on_ambiguous="fanout"``, the warehouse's historical behaviour) or
+    stops the load (``"fail"``).
     """
+    if on_ambiguous == "fail":
+        check_unambiguous(teams)
+    elif on_ambiguous != "fanout":
+        raise ValueError(f"on_ambiguous must be 'fanout' or 'fail', not {on_ambiguous!r}")
     t = _team_lookup(teams)
     p = players.select(F.col("player_id").alias("pom_id"), F.col("player_name").alias("pom"))
     m = stg_match_info
@@ -80,9 +101,9 @@ def resolve_match_names(stg_match_info: DataFrame, teams: DataFrame, players: Da
 
 
 def load_matches_full(stg_match_info: DataFrame, teams: DataFrame, players: DataFrame,
-                      start_after: int = 0) -> DataFrame:
+                      start_after: int = 0, on_ambiguous: str = "fanout") -> DataFrame:
     """The match dimension: resolved staged matches, each with a new match id."""
-    resolved = resolve_match_names(stg_match_info, teams, players)
+    resolved = resolve_match_names(stg_match_info, teams, players, on_ambiguous)
     return schemas.conform(assign_surrogate_keys(resolved, "match_id", start_after), schemas.MATCH_INFO)
 
 
@@ -163,7 +184,7 @@ class Warehouse:
 # --------------------------------------------------------------- batch build
 
 def build_warehouse_batch(landed: DataFrame, powerplay_defaults: DataFrame, root: str,
-                          rules: str = staging.BATCH) -> dict:
+                          rules: str = staging.BATCH, on_ambiguous: str = "fanout") -> dict:
     """The batch pipeline end to end: raw, staging, then the four tables.
 
     Raw documents are appended (each file name once), staging is rebuilt from
@@ -185,7 +206,8 @@ def build_warehouse_batch(landed: DataFrame, powerplay_defaults: DataFrame, root
     teams = wh.read("teams")
     steps["players"] = wh.replace("players", load_players_full(stg["stg_players"], teams))
     players = wh.read("players")
-    steps["match_info"] = wh.replace("match_info", load_matches_full(stg["stg_match_info"], teams, players))
+    steps["match_info"] = wh.replace("match_info", load_matches_full(stg["stg_match_info"], teams, players,
+                                                                    on_ambiguous=on_ambiguous))
     matches = wh.read("match_info")
     steps["match_innings"] = wh.replace("match_innings",
                                         load_deliveries_full(stg["stg_match_innings"], matches, teams))
@@ -241,12 +263,23 @@ def load_matches_incremental(stg_match_info: DataFrame, teams: DataFrame, player
                            schemas.MATCH_INFO)
 
 
+# A batch's candidate match ids up to this many are broadcast to filter the fact scan.
+CANDIDATE_BROADCAST_ROWS = 1_000_000
+
+
 def load_deliveries_incremental(stg_innings: DataFrame, match_info: DataFrame, teams: DataFrame,
                                 match_innings: DataFrame) -> DataFrame:
-    """Staged deliveries of matches that have no delivery rows yet."""
-    loaded = match_innings.select("match_id").distinct()
-    return resolve_deliveries(stg_innings, match_info, teams).join(loaded, "match_id", "left_anti") \
-        .select(*schemas.MATCH_INNINGS.fieldNames())
+    """Staged deliveries of matches that have no delivery rows yet.
+
+    Only the batch's own candidate match ids are looked up in the fact: they
+    filter the fact's ``match_id`` column map-side (broadcast when their
+    count is checked small), so the history of the fact is scanned but never
+    shuffled.
+    """
+    resolved = resolve_deliveries(stg_innings, match_info, teams)
+    candidates = small_lookup(resolved.select("match_id").distinct(), CANDIDATE_BROADCAST_ROWS)
+    loaded = match_innings.select("match_id").join(candidates, "match_id", "left_semi").distinct()
+    return resolved.join(loaded, "match_id", "left_anti").select(*schemas.MATCH_INNINGS.fieldNames())
 
 
 def apply_batch(wh: Warehouse, staged: dict[str, DataFrame], load_id: int) -> dict[str, dict[str, int]]:
