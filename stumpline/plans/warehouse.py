@@ -271,13 +271,15 @@ def load_deliveries_incremental(stg_innings: DataFrame, match_info: DataFrame, t
                                 match_innings: DataFrame) -> DataFrame:
     """Staged deliveries of matches that have no delivery rows yet.
 
-    Only the batch's own candidate match ids are looked up in the fact: they
+    Only the match ids of the batch's files are looked up in the fact: they
     filter the fact's ``match_id`` column map-side (broadcast when their
     count is checked small), so the history of the fact is scanned but never
     shuffled.
     """
     resolved = resolve_deliveries(stg_innings, match_info, teams)
-    candidates = small_lookup(resolved.select("match_id").distinct(), CANDIDATE_BROADCAST_ROWS)
+    batch_files = stg_innings.select("filename").distinct()
+    candidates = small_lookup(match_info.join(batch_files, "filename", "left_semi").select("match_id"),
+                              CANDIDATE_BROADCAST_ROWS)
     loaded = match_innings.select("match_id").join(candidates, "match_id", "left_semi").distinct()
     return resolved.join(loaded, "match_id", "left_anti").select(*schemas.MATCH_INNINGS.fieldNames())
 
