@@ -150,6 +150,7 @@ def bulk_load_raw(landed: DataFrame, raw_path: str) -> dict:
     counts = obs.get
     return {"load_id": load_id, "loaded": loaded, "malformed": counts["names"] - counts["documents"]}
 
+
 def inspect_match_info(raw: DataFrame) -> DataFrame:
     """Each document's ``info`` subtree as JSON text, NULL when absent."""
     info = F.try_variant_get("raw_file", "$.info", "variant")
