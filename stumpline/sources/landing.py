@@ -47,6 +47,23 @@ def read_landing_folder(spark: SparkSession, root: str, glob: str | None = None)
     return _landed_projection(df, root)
 
 
+def folder_manifest(spark: SparkSession, root: str, glob: str | None = None) -> DataFrame:
+    """The files now under ``root``: relative name, size in bytes and modification time.
+
+    Lists the folder through the binary-file source without reading any file
+    content, so the listing costs no more than the file system's metadata.
+    Spark's file sources make no split for a zero-byte file, so empty files
+    are not listed (they hold no document either).
+    """
+    reader = spark.read.format("binaryFile").option("recursiveFileLookup", "true")
+    if glob:
+        reader = reader.option("pathGlobFilter", glob)
+    files = reader.load(root)
+    return files.select(_relative_name(F.col("path"), root).alias("filename"),
+                        F.col("length").alias("size"),
+                        F.col("modificationTime").cast("timestamp_ntz").alias("modified"))
+
+
 def stream_landing_folder(spark: SparkSession, root: str, glob: str | None = None,
                           max_files_per_trigger: int | None = None) -> DataFrame:
     """Files landing under ``root`` as a stream; a file is read once, when first seen."""
