@@ -19,6 +19,18 @@ from stumpline.sources import tables
 from stumpline.sources.landing import first_landings, is_json_name
 
 
+def _document_from(text: Column, as_list: Column) -> Column:
+    first = F.try_variant_get(as_list, "$[0]", "variant")
+    one_value = first.isNotNull() & F.try_variant_get(as_list, "$[1]", "variant").isNull()
+    is_object = F.regexp_like(text, F.lit(r"^[ \t\r\n]*\{"))
+    closed = F.try_parse_json(F.concat(F.lit('{"d":'), text, F.lit("}"))).isNotNull()
+    return F.when(one_value & is_object, F.when(closed, first))
+
+
+def _as_list(text: Column) -> Column:
+    return F.try_parse_json(F.concat(F.lit("["), text, F.lit("]")))
+
+
 def parse_document(raw: str | Column = "raw_file") -> Column:
     """The parsed document as a variant, or NULL when the text is not one JSON object.
 
@@ -26,15 +38,24 @@ def parse_document(raw: str | Column = "raw_file") -> Column:
     parsed inside two different wrappers: ``[text]`` must hold exactly one
     element, and ``{"d": text}`` must parse too.  Text that closes either
     wrapper early cannot satisfy both.  Repeated keys make the parser return
-    NULL.  All of it runs in the JVM.
+    NULL.  All of it runs in the JVM.  As a single column expression the
+    ``[text]`` parse is referenced several times; :func:`parse_documents`
+    evaluates it once per row and is the form the jobs use.
     """
     text = F.col(raw) if isinstance(raw, str) else raw
-    as_list = F.try_parse_json(F.concat(F.lit("["), text, F.lit("]")))
-    first = F.try_variant_get(as_list, "$[0]", "variant")
-    one_value = first.isNotNull() & F.try_variant_get(as_list, "$[1]", "variant").isNull()
-    is_object = F.regexp_like(text, F.lit(r"^[ \t\r\n]*\{"))
-    closed = F.try_parse_json(F.concat(F.lit('{"d":'), text, F.lit("}"))).isNotNull()
-    return F.when(one_value & is_object, F.when(closed, first))
+    return _document_from(text, _as_list(text))
+
+
+def parse_documents(df: DataFrame, text_col: str = "raw_file", out_col: str = "raw_file") -> DataFrame:
+    """``df`` with ``text_col`` parsed into the variant column ``out_col`` (NULL when invalid).
+
+    The ``[text]`` parse is computed in its own projection; the optimizer
+    keeps it there because it is expensive and used more than once, so each
+    text is parsed once plus once more in the ``{"d": text}`` check.
+    """
+    keep = [F.col(f"`{c}`") for c in df.columns if c not in (text_col, out_col)]
+    staged = df.select(*keep, F.col(text_col).alias("_text"), _as_list(F.col(text_col)).alias("_as_list"))
+    return staged.select(*keep, _document_from(F.col("_text"), F.col("_as_list")).alias(out_col))
 
 
 def _text_classifier():
@@ -94,8 +115,9 @@ def bad_landings(landed: DataFrame) -> DataFrame:
     Validity is decided in the JVM; only the rejected texts, normally few,
     go through Python to name the reason.
     """
-    rejected = (landed.select("filename", "landed_at", "raw_file").distinct()
-                .where(parse_document("raw_file").isNull()))
+    distinct = landed.select("filename", "landed_at", "raw_file").distinct()
+    checked = parse_documents(distinct.withColumn("text", F.col("raw_file")), "text", "doc")
+    rejected = checked.where(F.col("doc").isNull()).select("filename", "landed_at", "raw_file")
     return (rejected.select("filename", "landed_at", _reason_udf()("raw_file").alias("reason"))
             .groupBy("filename", "landed_at").agg(F.min("reason").alias("reason")))
 
@@ -118,12 +140,10 @@ def documents_of(landed: DataFrame, json_names_only: bool = False) -> DataFrame:
     """
     if json_names_only:
         landed = landed.where(is_json_name("filename"))
-    firsts = first_landings(landed)
+    parsed = parse_documents(first_landings(landed).select("filename", "raw_file"))
     # Exploding a zero-or-one element array drops invalid texts without a
-    # separate filter, which the optimizer would otherwise fill with a second
-    # copy of the parse.
-    parsed = F.array_compact(F.array(parse_document("raw_file")))
-    return firsts.select("filename", F.explode(parsed).alias("raw_file"))
+    # filter, which the optimizer would otherwise fill with a copy of the check.
+    return parsed.select("filename", F.explode(F.array_compact(F.array("raw_file"))).alias("raw_file"))
 
 
 def read_raw(spark: SparkSession, raw_path: str, before: int | None = None) -> DataFrame:
@@ -142,7 +162,7 @@ def bulk_load_raw(landed: DataFrame, raw_path: str) -> dict:
     load_id = tables.next_part(spark, raw_path, schemas.RAW_DATA)
     known = read_raw(spark, raw_path).select("filename")
     firsts = first_landings(landed).join(known, "filename", "left_anti")
-    tagged = firsts.select("filename", parse_document("raw_file").alias("raw_file"))
+    tagged = parse_documents(firsts.select("filename", "raw_file"))
     obs = Observation()
     tagged = tagged.observe(obs, F.count(F.lit(1)).alias("names"), F.count("raw_file").alias("documents"))
     # The filter sits after the observation, so the parse is not repeated inside it.

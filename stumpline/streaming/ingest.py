@@ -55,8 +55,7 @@ def ingest_batch(batch: DataFrame, batch_id: int, raw_path: str, log_path: str)
         return
     seen = tables.read_parts(spark, log_path, INGEST_LOG, before=part).select("filename")
     firsts = landing.first_landings(candidates).join(seen, "filename", "left_anti")
-    tagged = firsts.select("filename", "landed_at", documents.parse_document("raw_file").alias("raw_file")) \
-        .persist()
+    tagged = documents.parse_documents(firsts.select("filename", "landed_at", "raw_file")).persist()
     try:
         tables.write_part(tagged.where(F.col("raw_file").isNotNull()).select("filename", "raw_file"),
                           raw_path, part)

@@ -6,6 +6,8 @@ import json
 
 from hypothesis import HealthCheck, given, settings, strategies as st
 
+from pyspark.sql import functions as F
+
 from stumpline.sources import documents
 
 keys = st.text(alphabet="abcé\"\\ ", min_size=0, max_size=3)
@@ -44,5 +46,8 @@ def _variant(value, how: str) -> str:
 def test_parse_document_agrees_with_python(spark, cases):
     texts = [_variant(v, how) for v, how in cases]
     df = spark.createDataFrame([(t,) for t in texts], "t string")
+    want = [documents.classify_text(t) is None for t in texts]
     got = [r.ok for r in df.select(documents.parse_document("t").isNotNull().alias("ok")).collect()]
-    assert got == [documents.classify_text(t) is None for t in texts]
+    assert got == want
+    both = documents.parse_documents(df.withColumn("i", F.monotonically_increasing_id()), "t", "doc")
+    assert [r.doc is not None for r in both.orderBy("i").collect()] == want
