@@ -1,4 +1,4 @@
-"""Plain-Python versions of the document jobs, used as brute-force references on small inputs."""
+"""Plain-Python versions of the document jobs, used as brute-force checks on small inputs."""
 
 from __future__ import annotations
 
