@@ -28,6 +28,7 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 from pyspark.sql.types import BooleanType, LongType, StringType, TimestampNTZType
 
 from stumpline import schemas
+from stumpline.operators.lookups import small_lookup
 from stumpline.plans import staging, warehouse
 from stumpline.sources import documents, landing, tables
 
@@ -37,6 +38,21 @@ DELIVERED_LOG = schemas.struct(("filename", StringType()))
 RAW_STREAM = schemas.struct(*[(f.name, f.dataType) for f in schemas.RAW_DATA.fields], ("load_id", LongType()))
 
 
+# A micro-batch's distinct file names up to this many are broadcast to filter a log.
+BATCH_NAMES_BROADCAST_ROWS = 1_000_000
+
+
+def _known_among(log: DataFrame, batch: DataFrame) -> DataFrame:
+    """File names of ``log`` that also occur in ``batch``.
+
+    The log grows with every file ever seen; filtering it by the batch's own
+    names (broadcast when their count is checked small) keeps it from being
+    shuffled on every trigger.
+    """
+    names = small_lookup(batch.select("filename").distinct(), BATCH_NAMES_BROADCAST_ROWS)
+    return log.select("filename").join(names, "filename", "left_semi")
+
+
 def _trigger(writer, available_now: bool, interval: str):
     return writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime=interval)
 
@@ -53,7 +69,7 @@ def ingest_batch(batch: DataFrame, batch_id: int, raw_path: str, log_path: str)
     candidates = batch.where(landing.is_json_name("filename"))
     if candidates.isEmpty():
         return
-    seen = tables.read_parts(spark, log_path, INGEST_LOG, before=part).select("filename")
+    seen = _known_among(tables.read_parts(spark, log_path, INGEST_LOG, before=part), candidates)
     firsts = landing.first_landings(candidates).join(seen, "filename", "left_anti")
     tagged = documents.parse_documents(firsts.select("filename", "landed_at", "raw_file")).persist()
     try:
@@ -114,7 +130,7 @@ def start_change_feed(spark: SparkSession, raw_path: str, checkpoint: str, deliv
         done = tables.read_parts(spark, delivered_path, DELIVERED_LOG).where(F.col("load_id") == part)
         if done.limit(1).count():
             return
-        delivered = tables.read_parts(spark, delivered_path, DELIVERED_LOG, before=part).select("filename")
+        delivered = _known_among(tables.read_parts(spark, delivered_path, DELIVERED_LOG, before=part), batch)
         rows = (batch.select("filename", "raw_file").join(delivered, "filename", "left_anti")
                 .dropDuplicates(["filename"]).persist())
         try:
