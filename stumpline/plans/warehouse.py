@@ -30,6 +30,10 @@ from stumpline.sources import documents, tables
 
 WAREHOUSE_TABLES = ("teams", "players", "match_info", "match_innings")
 
+# A batch's file names or candidate match ids up to this many are broadcast to
+# narrow a history table before an incremental guard.
+CANDIDATE_BROADCAST_ROWS = 1_000_000
+
 
 def _team_lookup(teams: DataFrame) -> DataFrame:
     # No hint: the planner broadcasts the team dimension when its file statistics
@@ -256,17 +260,20 @@ def new_player_keys(stg_players: DataFrame, players: DataFrame) -> DataFrame:
 
 def load_matches_incremental(stg_match_info: DataFrame, teams: DataFrame, players: DataFrame,
                              match_info: DataFrame) -> DataFrame:
-    """Staged matches whose file name is not yet loaded, resolved, with new match ids."""
-    fresh = stg_match_info.join(match_info.select("filename").distinct(), "filename", "left_anti")
+    """Staged matches whose file name is not yet loaded, resolved, with new match ids.
+
+    The match dimension is first narrowed to the batch's own file names
+    (broadcast when their count is checked small), so it is scanned but not
+    shuffled for the guard.
+    """
+    batch_files = small_lookup(stg_match_info.select("filename").distinct(), CANDIDATE_BROADCAST_ROWS)
+    loaded = match_info.select("filename").join(batch_files, "filename", "left_semi").distinct()
+    fresh = stg_match_info.join(loaded, "filename", "left_anti")
     resolved = resolve_match_names(fresh, teams, players)
     return schemas.conform(assign_surrogate_keys(resolved, "match_id", max_id(match_info, "match_id")),
                            schemas.MATCH_INFO)
 
 
-# A batch's candidate match ids up to this many are broadcast to filter the fact scan.
-CANDIDATE_BROADCAST_ROWS = 1_000_000
-
-
 def load_deliveries_incremental(stg_innings: DataFrame, match_info: DataFrame, teams: DataFrame,
                                 match_innings: DataFrame) -> DataFrame:
     """Staged deliveries of matches that have no delivery rows yet.
