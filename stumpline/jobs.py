@@ -217,13 +217,13 @@ def raw_bulk_load(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def raw_preview(spark: SparkSession, folder: str) -> DataFrame:
-    """Ten rows of the raw table."""
-    return documents.raw_preview(raw_bulk_load(spark, folder), 10)
+    """Ten rows of the raw documents (the rows a bulk load of the folder holds)."""
+    return documents.raw_preview(_raw_docs(spark, folder), 10)
 
 
 def inspect_match_info(spark: SparkSession, folder: str) -> DataFrame:
     """Each loaded document's ``info`` subtree as JSON text."""
-    return documents.inspect_match_info(raw_bulk_load(spark, folder))
+    return documents.inspect_match_info(_raw_docs(spark, folder))
 
 
 def raw_stream_ingest(spark: SparkSession, folder: str) -> DataFrame:
