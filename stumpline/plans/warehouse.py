@@ -177,9 +177,12 @@ class Warehouse:
         return tables.write_part(schemas.conform(df, schemas.WAREHOUSE[name]), self.path(name), load_id)
 
     def next_load_id(self) -> int:
-        """The part number the next incremental load writes (1 for a new warehouse)."""
-        return max(tables.next_part(self.spark, self.path(name), schemas.WAREHOUSE[name])
-                   for name in WAREHOUSE_TABLES)
+        """The part number the next incremental load writes (1 for a new warehouse).
+
+        Every load writes its teams part first, so the teams table carries the
+        highest load number.
+        """
+        return tables.next_part(self.spark, self.path("teams"), schemas.TEAMS)
 
     def counts(self) -> dict[str, int]:
         return {name: self.read(name).count() for name in WAREHOUSE_TABLES}
