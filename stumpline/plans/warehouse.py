@@ -179,10 +179,12 @@ class Warehouse:
     def next_load_id(self) -> int:
         """The part number the next incremental load writes (1 for a new warehouse).
 
-        Every load writes its teams part first, so the teams table carries the
-        highest load number.
+        A part with no rows leaves no data file, so the highest number is taken
+        over all four tables (every load writes a players snapshot, and most
+        add to the other tables too).
         """
-        return tables.next_part(self.spark, self.path("teams"), schemas.TEAMS)
+        return max(tables.next_part(self.spark, self.path(name), schemas.WAREHOUSE[name])
+                   for name in WAREHOUSE_TABLES)
 
     def counts(self) -> dict[str, int]:
         return {name: self.read(name).count() for name in WAREHOUSE_TABLES}
