@@ -179,7 +179,12 @@ def run_staging_refresh(spark: SparkSession, raw_path: str, powerplay_defaults:
 def run_warehouse_refresh(spark: SparkSession, raw_path: str, powerplay_defaults: DataFrame,
                           wh: warehouse.Warehouse, staging_root: str, checkpoint: str,
                           available_now: bool = True) -> None:
-    """Each micro-batch of new raw rows is staged and loaded into ``wh`` as load ``part``."""
+    """Each micro-batch of new raw rows is staged and loaded into ``wh`` as load ``part``.
+
+    The warehouse's load numbers are the stream's batch ids plus one, so a
+    replayed batch rewrites exactly its own parts.  A warehouse kept by a
+    stream should therefore not also take loads numbered by other means.
+    """
 
     def load(rows: DataFrame, part: int) -> None:
         staging.refresh_staging(rows, powerplay_defaults, staging_root, staging.INCREMENTAL)
