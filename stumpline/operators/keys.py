@@ -23,6 +23,7 @@ def assign_surrogate_keys(df: DataFrame, id_col: str, start_after: int = 0) -> D
     tagged = base.select(*cols, F.spark_partition_id().alias("_part"),
                          F.monotonically_increasing_id().alias("_mono"))
     counts = tagged.groupBy("_part").agg(F.count(F.lit(1)).alias("_n"))
+    # This window sees one row per partition (a few thousand at most), never data rows.
     before = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
     offsets = counts.select("_part", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_offset"))
     position = F.col("_mono") - F.shiftleft(F.col("_part").cast("bigint"), 33)
