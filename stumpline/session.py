@@ -16,12 +16,17 @@ from pyspark.sql import SparkSession
 CHECKPOINT_CONF = "spark.checkpoint.dir"
 
 
-def build_session(master: str = "local[*]", app_name: str = "stumpline",
+def build_session(master: str | None = "local[*]", app_name: str = "stumpline",
                   shuffle_partitions: int = 8, extra: dict | None = None) -> SparkSession:
-    """A session tuned for these jobs: AQE on, skew-join splitting on, UI off."""
+    """A session tuned for these jobs: AQE on, skew-join splitting on, UI off.
+
+    ``master=None`` leaves the master to ``spark-submit``.
+    """
+    builder = SparkSession.builder
+    if master:
+        builder = builder.master(master)
     builder = (
-        SparkSession.builder.master(master)
-        .appName(app_name)
+        builder.appName(app_name)
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
         .config("spark.sql.shuffle.partitions", str(shuffle_partitions))
