@@ -2,8 +2,8 @@
 
 Jobs that must cut lineage (surrogate keys) or keep tables between steps write
 under the folder the cluster names in ``spark.checkpoint.dir``.  That folder is
-read from the session; :func:`build_session` sets one only when it is unset,
-which is the case for local runs and tests.
+read from the session; only a local session without one gets a folder of its
+own.
 """
 
 from __future__ import annotations
@@ -17,10 +17,12 @@ CHECKPOINT_CONF = "spark.checkpoint.dir"
 
 
 def build_session(master: str | None = "local[*]", app_name: str = "stumpline",
-                  shuffle_partitions: int = 8, extra: dict | None = None) -> SparkSession:
+                  shuffle_partitions: int | None = None, extra: dict | None = None) -> SparkSession:
     """A session tuned for these jobs: AQE on, skew-join splitting on, UI off.
 
-    ``master=None`` leaves the master to ``spark-submit``.
+    ``master=None`` leaves the master to ``spark-submit``.  The number of
+    shuffle partitions stays as the cluster or ``spark-submit`` sets it unless
+    ``shuffle_partitions`` is given.
     """
     builder = SparkSession.builder
     if master:
@@ -29,7 +31,6 @@ def build_session(master: str | None = "local[*]", app_name: str = "stumpline",
         builder.appName(app_name)
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
-        .config("spark.sql.shuffle.partitions", str(shuffle_partitions))
         .config("spark.sql.adaptive.enabled", "true")
         .config("spark.sql.adaptive.coalescePartitions.enabled", "true")
         .config("spark.sql.adaptive.skewJoin.enabled", "true")
@@ -37,6 +38,8 @@ def build_session(master: str | None = "local[*]", app_name: str = "stumpline",
         .config("spark.sql.execution.arrow.pyspark.enabled", "true")
         .config("spark.cleaner.referenceTracking.cleanCheckpoints", "true")
     )
+    if shuffle_partitions is not None:
+        builder = builder.config("spark.sql.shuffle.partitions", str(shuffle_partitions))
     for key, value in (extra or {}).items():
         builder = builder.config(key, value)
     spark = builder.getOrCreate()
@@ -48,16 +51,21 @@ def build_session(master: str | None = "local[*]", app_name: str = "stumpline",
 def shared_root(spark: SparkSession) -> str:
     """The shared folder for checkpoints and intermediate tables.
 
-    Uses ``spark.checkpoint.dir`` when the cluster names one; otherwise makes a
-    private local folder and records it in the session (local runs only).
+    Uses ``spark.checkpoint.dir`` when the cluster names one.  A local session
+    without it gets a private folder on first use; on a cluster that would be
+    a folder the executors cannot see, so there it is an error.
     """
+    context = spark.sparkContext
     root = spark.conf.get(CHECKPOINT_CONF, None)
-    if not root:
-        root = tempfile.mkdtemp(prefix="stumpline-")
-        spark.conf.set(CHECKPOINT_CONF, root)
-    if spark.sparkContext.getCheckpointDir() is None:
-        spark.sparkContext.setCheckpointDir(root.rstrip("/") + "/rdd")
-    return root.rstrip("/")
+    if root:
+        if context.getCheckpointDir() is None:
+            context.setCheckpointDir(root.rstrip("/") + "/rdd")
+        return root.rstrip("/")
+    if context.getCheckpointDir() is None:
+        if not context.master.startswith("local") or context.master.startswith("local-cluster"):
+            raise ValueError(f"set {CHECKPOINT_CONF} to a folder that the driver and all executors share")
+        context.setCheckpointDir(tempfile.mkdtemp(prefix="stumpline-"))
+    return context.getCheckpointDir().rstrip("/")
 
 
 def scratch_folder(spark: SparkSession, purpose: str) -> str:
