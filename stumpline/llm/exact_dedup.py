@@ -18,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, functions as F
 from pyspark.sql.types import BinaryType, BooleanType, LongType, StringType, StructField, StructType
 
-from stumpline.llm.tables import read, stored
+from stumpline.llm.tables import numbered, read, stored
 from stumpline.llm.texts import LOWER, column_bytes
 
 _UPPER, _LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
@@ -61,7 +61,7 @@ class _Neighbours:
         first[1:] = (value[1:] != value[:-1]) | (known[1:] != known[:-1]) | (which[1:] != which[:-1])
         new = {
             "_sha": pa.array([s for s, _ in self.runs]).take(pa.array(which)),
-            "_keep": ids.take(pa.array(starts[which])), "_size": pa.array(sizes[which]), "_first": pa.array(first),
+            "_keep": ids.take(pa.array(starts[which])), "_size": pa.array(sizes[which]), "_own": ids, "_first": pa.array(first),
             "_open": pa.array(np.full(len(which), self.first_key or last)),
         }
         out = pa.table({c: rows.column(c) for c in self.carried} | new)
@@ -94,21 +94,11 @@ class _Neighbours:
         yield from self.flush(last=True)
 
 
-def mark_duplicates(df: DataFrame, id_col: str = "doc_id", text_col: str = "text",
-                    carry: list[str] | None = None) -> DataFrame:
-    """Finds rows whose texts are identical after lower-casing A-Z.
-
-    Returns one row per input row: the columns named in ``carry`` (the id
-    alone by default), then ``_keep`` (the group's largest id), ``_size`` (its
-    rows), ``_kept`` (true for exactly one row of each group, one that has the
-    largest id) and ``_sha`` (hex SHA-256 of the lower-cased text).  A null text
-    counts as empty.  Rows without an id come last: one stays only if no row of
-    its group has an id.
-    """
-    carried = carry or [id_col]
+def _marked(df: DataFrame, id_col: str, text_col: str, carried: list[str]) -> DataFrame:
+    """The carried columns as ``c0, c1, ...``, then ``keep_id, group_size, kept, text_sha256``."""
     text = F.coalesce(F.col(f"`{text_col}`"), F.lit(""))
-    names = {c: f"c{i}" for i, c in enumerate(carried)}
-    rows = df.select(*(F.col(f"`{c}`").alias(n) for c, n in names.items()), F.col(f"`{id_col}`").cast("long").alias("_id"),
+    columns, fields, _ = numbered(df, carried)
+    rows = df.select(*columns, F.col(f"`{id_col}`").cast("long").alias("_id"),
                      F.translate(F.substring(text, 1, 24), _UPPER, _LOWER).alias("_head"),
                      F.octet_length(text).alias("_length"), text.alias("_text"))
     parts = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
@@ -116,29 +106,36 @@ def mark_duplicates(df: DataFrame, id_col: str = "doc_id", text_col: str = "text
     lower = StructType([f if f.name != "_text" else StructField("_text", BinaryType()) for f in ranged.schema])
     ordered = (ranged.mapInArrow(_lower_case, lower)
                .sortWithinPartitions("_head", "_length", "_text", F.desc_nulls_last("_id")))
-    found = StructType([*(StructField(n, df.schema[c].dataType) for c, n in names.items()),
-                        StructField("_sha", StringType()), StructField("_keep", LongType()),
-                        StructField("_size", LongType()), StructField("_first", BooleanType()),
-                        StructField("_open", BooleanType())])
-    cols = list(names.values())
-    marked = stored(ordered.mapInArrow(lambda batches: _Neighbours(cols)(batches), found), "duplicates")
+    names = [f.name for f in fields]
+    found = StructType([*fields, StructField("_sha", StringType()), StructField("_keep", LongType()), StructField("_size", LongType()),
+                        StructField("_own", LongType()), StructField("_first", BooleanType()), StructField("_open", BooleanType())])
+    marked = stored(ordered.mapInArrow(lambda batches: _Neighbours(names)(batches), found), "duplicates")
     # Texts at a partition's edge may go on in the next one: add up their parts.
     edges = (marked.where("_open").groupBy("_sha")
              .agg(F.max("_keep").alias("_most"), F.count("*").alias("_rows")))
     joined = marked.where("_open").join(edges, "_sha").withColumns({"_keep": F.col("_most"), "_size": F.col("_rows")})
-    out = marked.where("not _open").unionByName(joined.drop("_most", "_rows"))
-    stays = F.col("_first") & F.col(names[id_col]).cast("long").eqNullSafe(F.col("_keep"))
-    return out.select(*(F.col(n).alias(c) for c, n in names.items()), "_keep", "_size", stays.alias("_kept"), "_sha")
+    return marked.where("not _open").unionByName(joined.drop("_most", "_rows")).select(
+        *names, F.col("_keep").alias("keep_id"), F.col("_size").alias("group_size"),
+        (F.col("_first") & F.col("_own").eqNullSafe(F.col("_keep"))).alias("kept"), F.col("_sha").alias("text_sha256"))
+
+
+def mark_duplicates(df: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+    """Finds rows whose texts are identical after lower-casing A-Z.
+
+    Returns one row per input row: ``id``, ``keep_id`` (the group's largest
+    id), ``group_size`` (its rows), ``kept`` (true for exactly one row of each
+    group, one that has the largest id) and ``text_sha256`` (hex digest of the
+    lower-cased text).  A null text counts as empty.  Rows without an id come
+    last: one stays only if no row of its group has an id.
+    """
+    return _marked(df, id_col, text_col, [id_col]).withColumnRenamed("c0", "id")
 
 
 def without_duplicates(df: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """One whole row of each group of equal texts, that with the largest id."""
-    return mark_duplicates(df, id_col, text_col, df.columns).where("_kept").select(
-        *(F.col(f"`{c}`") for c in df.columns))
+    return _marked(df, id_col, text_col, df.columns).where("kept").select(*numbered(df, df.columns)[2])
 
 
 def document_duplicates(spark: SparkSession, folder: str) -> DataFrame:
     """Every document with the one that stays for its text, the group's size and the text's digest."""
-    return mark_duplicates(read(spark, folder, "documents")).select(
-        "doc_id", F.col("_keep").alias("keep_id"), F.col("_size").alias("group_size"), F.col("_kept").alias("kept"),
-        F.col("_sha").alias("text_sha256"))
+    return mark_duplicates(read(spark, folder, "documents")).withColumnRenamed("id", "doc_id")

@@ -18,7 +18,7 @@ import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window, functions as F
 
-from stumpline.llm.tables import read, stored
+from stumpline.llm.tables import numbered, read, stored
 from stumpline.llm.texts import chunks, spans, uniform, SPACES
 
 LEAF_ROWS = 20_000
@@ -146,12 +146,12 @@ def mixed_rows(documents: DataFrame, **options) -> DataFrame:
     """The mix itself: every document as many times as it is taken, with its own columns."""
     taken = mix(documents, **options).where("copies > 0").select(
         *(F.col(c).alias(f"_{c}") for c in _UNIT), F.col("copies").alias("_copies"))
-    crc = F.crc32(F.coalesce(documents["text"], F.lit("")).cast("binary"))
-    same = (documents["doc_id"].eqNullSafe(F.col("_doc_id")) & documents["source"].eqNullSafe(F.col("_source"))
-            & (crc == F.col("_text_crc32")))
-    return (documents.join(taken, same)
-            .withColumn("_copy", F.explode(F.sequence(F.lit(1), F.col("_copies"))))
-            .select(*(documents[c] for c in documents.columns)))
+    columns, _, back = numbered(documents, documents.columns)
+    rows = documents.select(*columns, F.col("doc_id").alias("_id"), F.col("source").alias("_from"),
+                            F.crc32(F.coalesce("text", F.lit("")).cast("binary")).alias("_crc"))
+    same = (F.col("_id").eqNullSafe(F.col("_doc_id")) & F.col("_from").eqNullSafe(F.col("_source"))
+            & (F.col("_crc") == F.col("_text_crc32")))
+    return rows.join(taken, same).withColumn("_copy", F.explode(F.sequence(F.lit(1), F.col("_copies")))).select(*back)
 
 
 def document_mix(spark: SparkSession, folder: str) -> DataFrame:

@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, functions as F
+from pyspark.sql.types import StructField
 
 from stumpline.session import scratch_folder
 
@@ -20,3 +21,13 @@ def stored(df: DataFrame, purpose: str) -> DataFrame:
     path = f"{scratch_folder(df.sparkSession, purpose)}/table"
     df.write.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+def numbered(df: DataFrame, names: list[str]) -> tuple[list[Column], list[StructField], list[Column]]:
+    """Columns under neutral names while a step adds its own: to number them, their fields, and to name them back.
+
+    A table may have columns of any names, those of an operator's results included.
+    """
+    return ([F.col(f"`{c}`").alias(f"c{i}") for i, c in enumerate(names)],
+            [StructField(f"c{i}", df.schema[c].dataType) for i, c in enumerate(names)],
+            [F.col(f"c{i}").alias(c) for i, c in enumerate(names)])
