@@ -18,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, functions as F
 from pyspark.sql.types import BinaryType, BooleanType, LongType, StringType, StructField, StructType
 
-from stumpline.llm.tables import numbered, read, stored
+from stumpline.llm.tables import numbered, read, small_batches, stored
 from stumpline.llm.texts import LOWER, column_bytes
 
 _UPPER, _LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
@@ -96,6 +96,7 @@ class _Neighbours:
 
 def _marked(df: DataFrame, id_col: str, text_col: str, carried: list[str]) -> DataFrame:
     """The carried columns as ``c0, c1, ...``, then ``keep_id, group_size, kept, text_sha256``."""
+    small_batches(df.sparkSession)
     text = F.coalesce(F.col(f"`{text_col}`"), F.lit(""))
     columns, fields, _ = numbered(df, carried)
     rows = df.select(*columns, F.col(f"`{id_col}`").cast("long").alias("_id"),

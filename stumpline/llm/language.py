@@ -19,7 +19,7 @@ from pyspark.sql.types import DoubleType, StringType, StructField, StructType
 
 from stumpline.llm.lattice import BLOCK_WORDS, Vocabulary, expected_counts, forward
 from stumpline.llm.segmentation import model_path
-from stumpline.llm.tables import numbered, read
+from stumpline.llm.tables import numbered, read, small_batches
 from stumpline.llm.texts import LOWER, NON_LETTERS, Words, chunks, words
 
 UNKNOWN = "und"
@@ -126,6 +126,7 @@ class _WordScores:
 
 def _predicted(documents: DataFrame, vocabulary: Vocabulary, model: LanguageModel, text_col: str, carried: list[str]) -> DataFrame:
     """The carried columns as ``c0, c1, ...``, then ``lang_pred`` and ``lang_score``."""
+    small_batches(documents.sparkSession)
     shared = documents.sparkSession.sparkContext.broadcast((vocabulary, model))  # pieces x languages numbers
     columns, fields, _ = numbered(documents, carried)
 

@@ -26,7 +26,7 @@ from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
 from stumpline.llm.language import held_out
-from stumpline.llm.tables import read, stored
+from stumpline.llm.tables import read, small_batches, stored
 from stumpline.llm.texts import Words, chunks, mix, words
 
 CONTEXTS = 1024
@@ -336,6 +336,7 @@ def score_texts(documents: DataFrame, train: Column, id_col: str = "doc_id", tex
     the model's log10 probability of all tokens; all words that training lacks
     are one further word.  ``base_score`` is that of add-one unigrams.
     """
+    small_batches(documents.sparkSession)
     ids = documents.schema[id_col].dataType.simpleString()
     rows = documents.select(F.col(f"`{id_col}`").cast("long").alias("row"), train.alias("train"), F.col(f"`{text_col}`").alias("text"))
     parts = int(documents.sparkSession.conf.get("spark.sql.shuffle.partitions"))

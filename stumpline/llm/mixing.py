@@ -18,7 +18,7 @@ import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window, functions as F
 
-from stumpline.llm.tables import numbered, read, stored
+from stumpline.llm.tables import numbered, read, small_batches, stored
 from stumpline.llm.texts import chunks, spans, uniform, SPACES
 
 LEAF_ROWS = 20_000
@@ -108,6 +108,7 @@ def mix(documents: DataFrame, weights: tuple[float, ...] = (5, 2, 1), share: flo
     text's words (null: 0).  A document without words is taken as its source's
     whole share says.  The same rows and seed give the same mix, in any order.
     """
+    small_batches(documents.sparkSession)
     slim = documents.select("doc_id", "source", F.crc32(F.coalesce("text", F.lit("")).cast("binary")).alias("text_crc32"),
                             F.col("text").cast("string").alias("text"))
     counted = slim.mapInArrow(_word_counts, f"doc_id {slim.schema['doc_id'].dataType.simpleString()}, "

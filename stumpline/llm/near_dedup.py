@@ -25,7 +25,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from stumpline.llm.components import connected_components
-from stumpline.llm.tables import read, stored
+from stumpline.llm.tables import read, small_batches, stored
 from stumpline.llm.texts import chunks, mix, shingles, words
 
 BAND_ROWS = 6
@@ -160,6 +160,7 @@ def near_groups(documents: DataFrame, id_col: str = "doc_id", text_col: str = "t
     share an id count as one document with all their links.  A row without an
     id has a null component and links with nothing.
     """
+    small_batches(documents.sparkSession)
     bands = band_count(percent / 100)
     rows = documents.select(F.col(f"`{id_col}`").cast("long").alias("id"), F.col(f"`{text_col}`").alias("text"))
     sketches = stored(rows.mapInArrow(_sketches(size, bands, BAND_ROWS),

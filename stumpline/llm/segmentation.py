@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from stumpline.llm.lattice import BLOCK_WORDS, Vocabulary, forward
-from stumpline.llm.tables import read
+from stumpline.llm.tables import read, small_batches
 from stumpline.llm.texts import chunks, column_bytes, mix, uniform
 
 MODEL_FILE = "piece_bpe_32k.model"
@@ -111,6 +111,7 @@ def encode_documents(documents: DataFrame, model: str, id_col: str = "doc_id", t
     An empty or null text has no pieces.  Rows with equal key and text are
     segmented alike.
     """
+    small_batches(documents.sparkSession)
     vocabulary = Vocabulary.load(model)
     prob = piece_probabilities(vocabulary, sharpness)
     shared = documents.sparkSession.sparkContext.broadcast((vocabulary, prob))  # one vocabulary: a few megabytes

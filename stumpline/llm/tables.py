@@ -23,6 +23,18 @@ def stored(df: DataFrame, purpose: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def small_batches(spark: SparkSession, rows: int = 1000) -> None:
+    """Makes Spark hand whole texts to Python in batches of a few megabytes.
+
+    Spark's default of 10,000 rows a batch suits numbers; that many web texts
+    take tens of megabytes several times over.  A setting of the session's own
+    stays.
+    """
+    setting = "spark.sql.execution.arrow.maxRecordsPerBatch"
+    if spark.conf.get(setting) == "10000":
+        spark.conf.set(setting, str(rows))
+
+
 def numbered(df: DataFrame, names: list[str]) -> tuple[list[Column], list[StructField], list[Column]]:
     """Columns under neutral names while a step adds its own: to number them, their fields, and to name them back.
 

@@ -19,7 +19,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from stumpline.llm.language import held_out
-from stumpline.llm.tables import read, stored
+from stumpline.llm.tables import read, small_batches, stored
 from stumpline.llm.texts import LOWER, NON_LETTERS, Words, chunks, words
 
 #: About how many labelled texts the model is fitted to.
@@ -114,6 +114,7 @@ def _scale(score: np.ndarray, share: np.ndarray, other: float) -> float:
 
 def fit(labelled: DataFrame, texts: int = FIT_TEXTS) -> ToxicityModel:
     """A model from ``text`` and ``toxic`` (0 or 1), at most about ``texts`` rows; equal texts count once."""
+    small_batches(labelled.sparkSession)
     sample = stored(labelled.where("toxic in (0, 1)").select(F.coalesce("text", F.lit("")).alias("text"), F.col("toxic").cast("int").alias("toxic"))
                     .withColumn("_key", F.xxhash64("text")).dropDuplicates(["_key", "toxic"]), "toxicity")
     sizes = {r["toxic"]: r["count"] for r in sample.groupBy("toxic").count().collect()}
@@ -165,6 +166,7 @@ def score(documents: DataFrame, model: ToxicityModel, id_col: str = "doc_id", te
     A text without a telling word, an empty and a null one get the share of
     toxic texts among labelled texts of that kind.
     """
+    small_batches(documents.sparkSession)
     shared = documents.sparkSession.sparkContext.broadcast(model)  # bounded by the sample it was fitted to
     kind = pa.list_(pa.struct([("first", pa.int32()), ("last", pa.int32()), ("score", pa.float64())]))
 
