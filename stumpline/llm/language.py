@@ -25,7 +25,7 @@ from stumpline.llm.texts import LOWER, NON_LETTERS, Words, chunks, words
 UNKNOWN = "und"
 #: About how many labelled texts each language is fitted to.
 TEXTS_PER_LANGUAGE = 600
-_KEPT_WORDS = 400_000
+_KEPT_WORDS = 150_000
 
 
 def spaced_words(found: Words, which: np.ndarray) -> tuple[np.ndarray, np.ndarray]:

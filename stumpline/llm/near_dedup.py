@@ -32,7 +32,7 @@ BAND_ROWS = 6
 #: Chance that a pair of exactly the threshold's similarity shares no band.
 MISS = 1e-4
 #: Shingles that one comparing task takes from each side.
-BLOCK_SHINGLES = 2_000_000
+BLOCK_SHINGLES = 1_000_000
 
 
 def band_count(threshold: float, rows: int = BAND_ROWS, miss: float = MISS) -> int:

@@ -23,7 +23,7 @@ def stored(df: DataFrame, purpose: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
-def small_batches(spark: SparkSession, rows: int = 1000) -> None:
+def small_batches(spark: SparkSession, rows: int = 500) -> None:
     """Makes Spark hand whole texts to Python in batches of a few megabytes.
 
     Spark's default of 10,000 rows a batch suits numbers; that many web texts

@@ -26,7 +26,7 @@ NON_LETTERS[[*range(65, 91), *range(97, 123), *range(128, 256)]] = False
 
 _BASE = np.uint64(0x9E3779B97F4A7C15)
 _BYTES = np.random.Generator(np.random.PCG64(20_240_117)).integers(1, 2**63, 256, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
-_CHUNK_BYTES = 2 << 20
+_CHUNK_BYTES = 512 << 10
 
 
 def mix(x: np.ndarray) -> np.ndarray:
@@ -123,6 +123,7 @@ def chunks(batch: pa.RecordBatch, text: str, most_bytes: int = _CHUNK_BYTES) ->
         to = max(at + 1, int(np.searchsorted(offsets, offsets[at] + most_bytes, side="right")) - 1)
         yield batch.slice(at, to - at), data[offsets[at] : offsets[to]], offsets[at : to + 1] - offsets[at]
         at = to
+    pa.default_memory_pool().release_unused()
 
 
 def shingles(found: Words, size: int) -> tuple[np.ndarray, np.ndarray]:
