@@ -31,7 +31,7 @@ from stumpline.llm.texts import Words, chunks, mix, words
 
 CONTEXTS = 1024
 #: Tokens and documents that a block sends out together.
-BLOCK_TOKENS, BLOCK_DOCS = 2_000_000, 1 << 16
+BLOCK_TOKENS, BLOCK_DOCS = 1_000_000, 1 << 16
 #: A word with this share of all tokens is dealt out by context; at most 200 words can have it.
 COMMON = 0.005
 #: Counts up to here have their tables drawn exactly.
@@ -86,6 +86,7 @@ def _blocks(parts: int, common: np.ndarray):
         word, context, row, ids, train, size = (np.concatenate(x) for x in zip(*held))
         code = context | (row.astype(np.uint32) << np.uint32(10)) | (train[row].astype(np.uint32) << np.uint32(26))
         part = _parts_of(word, context, common, parts)
+        del context, row, held[:]
         order = np.argsort(word, kind="stable")
         order = order[np.argsort(part[order], kind="stable")] if len(common) else order
         word, code, part = word[order], code[order], part[order]
@@ -339,7 +340,7 @@ def score_texts(documents: DataFrame, train: Column, id_col: str = "doc_id", tex
     small_batches(documents.sparkSession)
     ids = documents.schema[id_col].dataType.simpleString()
     rows = documents.select(F.col(f"`{id_col}`").cast("long").alias("row"), train.alias("train"), F.col(f"`{text_col}`").alias("text"))
-    parts = int(documents.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    parts = 4 * int(documents.sparkSession.conf.get("spark.sql.shuffle.partitions"))  # a task takes one part at a time
     common = common_words(rows.select("text").sample(0.02, seed))
     state = stored(rows.mapInArrow(_blocks(parts, common), _MESSAGE).groupBy("part").applyInArrow(_merge(common), _STATE), "lm-state")
     words_ = state.where("part >= 0")
