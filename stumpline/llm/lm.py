@@ -135,9 +135,13 @@ def _merge(common: np.ndarray):
         word = [np.frombuffer(r["words"], np.uint64) for r in rows]
         code = np.concatenate([np.frombuffer(r["codes"], np.uint32) for r in rows])
         vocabulary, at = np.unique(np.concatenate(word), return_inverse=True)
-        key = np.repeat(at, np.concatenate([np.frombuffer(r["runs"], np.uint32) for r in rows])) * CONTEXTS + (code & np.uint32(1023))
-        place = np.repeat(np.arange(len(rows)), [len(r["codes"]) // 4 for r in rows])
-        doc = place.astype(np.uint64) << np.uint64(16) | (code >> np.uint32(10) & np.uint32(65535))
+        wide = np.uint32 if len(rows) < 1 << 16 else np.uint64
+        narrow = np.int32 if len(vocabulary) < 1 << 21 else np.int64
+        key = np.repeat(at.astype(narrow), np.concatenate([np.frombuffer(r["runs"], np.uint32) for r in rows]))
+        key = key * narrow(CONTEXTS) + (code & np.uint32(1023)).astype(narrow)
+        place = np.repeat(np.arange(len(rows), dtype=wide), [len(r["codes"]) // 4 for r in rows])
+        doc = place << wide(16) | (code >> np.uint32(10) & np.uint32(65535)).astype(wide)
+        del place, at, word
         order = np.argsort(key, kind="stable")
         key, train = key[order], (code >> np.uint32(26))[order]
         first = np.flatnonzero(np.concatenate([[True], key[1:] != key[:-1]]))
@@ -152,11 +156,10 @@ def _merge(common: np.ndarray):
             [seen.sum(), (own & (count > 0)).sum(), (seen == 1).sum(), (seen == 2).sum(), (own & (types == 1)).sum(), (own & (types == 2)).sum()],
             np.bincount(context, seen, CONTEXTS), np.bincount(context, seen > 0, CONTEXTS),
             np.bincount(hot[~own], count[~own], len(common)), np.bincount(hot[~own], types[~own], len(common))])
-        wide = np.uint32 if len(rows) < 1 << 16 else np.uint64
         return pa.Table.from_pylist([{
             "part": rows[0]["part"], "blocks": [r["block"] for r in rows], "pairs": np.bincount(pair_word).astype(np.uint32).tobytes(),
             "contexts": context.astype(np.uint16).tobytes(), "seen": seen.astype(np.uint32).tobytes(), "common": hot.astype(np.int16).tobytes(),
-            "tokens": np.diff(np.append(first, len(key))).astype(np.uint32).tobytes(), "docs": doc[order].astype(wide).tobytes(),
+            "tokens": np.diff(np.append(first, len(key))).astype(np.uint32).tobytes(), "docs": doc[order].tobytes(),
             "stats": stats.astype(float)}], _SCHEMA)
 
     return run
@@ -243,6 +246,7 @@ def _totals_of(totals: Totals, seed: int):
     """A task function: the sums of tables that each sweep ends with."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total: np.ndarray | None = None
         for batch in batches:
             for row in batch.to_pylist():
                 context, hot = np.frombuffer(row["contexts"], np.uint16), np.frombuffer(row["common"], np.int16)
@@ -251,11 +255,18 @@ def _totals_of(totals: Totals, seed: int):
                     local = np.add.reduceat(tables, np.cumsum(pairs, dtype=np.int64) - pairs)
                     out += [[tables0[hot < 0].sum()], np.bincount(context, tables, CONTEXTS),
                             np.bincount(hot[hot >= 0], local[hot >= 0], len(totals.common_count))]
-                yield pa.RecordBatch.from_arrays([pa.array([np.concatenate(out).astype(float)], pa.list_(pa.float64()))], ["stats"])
+                out = np.concatenate(out).astype(float)
+                total = out if total is None else total + out
+        if total is not None:
+            yield pa.RecordBatch.from_arrays([pa.array([total], pa.list_(pa.float64()))], ["stats"])
 
     return run
 
 
+#: What parts send back for each document: sums over its few words there lose nothing that matters in four bytes.
+_SUMS = {"score": np.float32, "base": np.float32, "known": np.uint32}
+
+
 def _scores(totals: Totals, sweeps: list[Totals], seed: int):
     """A task function: for each block, its documents' sums over the words of one part."""
 
@@ -282,6 +293,7 @@ def _scores(totals: Totals, sweeps: list[Totals], seed: int):
                 keys, at = np.unique(docs, return_inverse=True)
                 sums = [np.bincount(at, np.repeat(x, times), len(keys))
                         for x in (np.log10(chance / len(sweeps)), np.log10(count[word] + 1), count[word] > 0)]
+                sums = [x.astype(kind) for x, kind in zip(sums, _SUMS.values())]
                 edges = np.searchsorted(keys >> np.array(16, keys.dtype), np.arange(len(row["blocks"]) + 1))
                 cut = lambda x: pa.array([x[a:b].tobytes() for a, b in zip(edges, edges[1:])], pa.binary())
                 yield pa.RecordBatch.from_arrays([pa.array(row["blocks"], pa.int64()), cut((keys & np.array(65535, keys.dtype)).astype(np.uint16)),
@@ -298,14 +310,21 @@ def _by_document(table: pa.Table) -> pa.Table:
     for r in rows:
         if r["ids"] is None:
             at = np.frombuffer(r["docs"], np.uint16)
-            for k, name in enumerate(("score", "base", "known")):
-                out[k, at] += np.frombuffer(r[name])  # a document is named once a row
+            for k, (name, kind) in enumerate(_SUMS.items()):
+                out[k, at] += np.frombuffer(r[name], kind)  # a document is named once a row
     return pa.table({"row": pa.array(about["ids"], pa.int64()), "n_tokens": np.frombuffer(about["sizes"], np.int64),
                      "score": out[0], "base": out[1], "n_known": out[2].astype(np.int64)})
 
 
 def _sums(df: DataFrame) -> np.ndarray:
     """The sums of the arrays in ``stats``, place by place; their length is fixed."""
+
+    def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        found = [np.stack(batch.column(0).to_numpy(zero_copy_only=False)).sum(axis=0) for batch in batches if batch.num_rows]
+        if found:
+            yield pa.RecordBatch.from_arrays([pa.array([sum(found)], pa.list_(pa.float64()))], ["stats"])
+
+    df = df.mapInArrow(add, "stats array<double>")
     rows = df.select(F.posexplode("stats")).groupBy("pos").agg(F.sum("col")).collect()
     return np.array([v for _, v in sorted(rows)], float)
 
@@ -340,7 +359,7 @@ def score_texts(documents: DataFrame, train: Column, id_col: str = "doc_id", tex
     small_batches(documents.sparkSession)
     ids = documents.schema[id_col].dataType.simpleString()
     rows = documents.select(F.col(f"`{id_col}`").cast("long").alias("row"), train.alias("train"), F.col(f"`{text_col}`").alias("text"))
-    parts = 4 * int(documents.sparkSession.conf.get("spark.sql.shuffle.partitions"))  # a task takes one part at a time
+    parts = int(documents.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     common = common_words(rows.select("text").sample(0.02, seed))
     state = stored(rows.mapInArrow(_blocks(parts, common), _MESSAGE).groupBy("part").applyInArrow(_merge(common), _STATE), "lm-state")
     words_ = state.where("part >= 0")
