@@ -83,15 +83,17 @@ def _blocks(parts: int, common: np.ndarray):
     """A task function: packed tokens of blocks of documents for each part, and a row about each block."""
 
     def send(block: int, held: list) -> Iterator[pa.RecordBatch]:
-        word, context, row, ids, train, size = (np.concatenate(x) for x in zip(*held))
+        *columns, keys = zip(*held)
+        ids = pa.concat_arrays(keys)  # may hold nulls
+        word, context, row, train, size = map(np.concatenate, columns)
         code = context | (row.astype(np.uint32) << np.uint32(10)) | (train[row].astype(np.uint32) << np.uint32(26))
         part = _parts_of(word, context, common, parts)
-        del context, row, held[:]
+        del context, row, columns, held[:]
         order = np.argsort(word, kind="stable")
         order = order[np.argsort(part[order], kind="stable")] if len(common) else order
         word, code, part = word[order], code[order], part[order]
         edges = np.flatnonzero(np.concatenate([[True], part[1:] != part[:-1]])).tolist() + [len(part)]
-        rows = [{"part": -1 - block, "block": block, "ids": pa.array(ids), "sizes": size.astype(np.int64).tobytes()}]
+        rows = [{"part": -1 - block, "block": block, "ids": ids, "sizes": size.astype(np.int64).tobytes()}]
         for a, b in zip(edges, edges[1:]):
             first = np.flatnonzero(np.concatenate([[True], word[a + 1 : b] != word[a : b - 1]]))
             rows.append({"part": int(part[a]), "block": block, "words": word[a:b][first].tobytes(),
@@ -111,8 +113,8 @@ def _blocks(parts: int, common: np.ndarray):
                 if held and (docs + whole.num_rows > BLOCK_DOCS or tokens + len(word) > BLOCK_TOKENS):
                     yield from send(block, held)
                     block, held, docs, tokens = block + 1, [], 0, 0
-                held.append((word, context, row + docs, np.asarray(whole.column("row")), np.asarray(whole.column("train").cast(pa.uint8())),
-                             found.counts() + 1))
+                held.append((word, context, row + docs, np.asarray(whole.column("train").cast(pa.uint8())),
+                             found.counts() + 1, whole.column("row")))
                 docs, tokens = docs + whole.num_rows, tokens + len(word)
         if held:
             yield from send(block, held)
