@@ -7,15 +7,29 @@ A *table folder* holds one Parquet file or folder per table, named
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, Observation, SparkSession, functions as F
-from pyspark.sql.types import LongType, StructField, StructType
+from pyspark.sql.types import LongType, StringType, StructField, StructType
 
 from stumpline import schemas
 
 
 def read_table(spark: SparkSession, folder: str, name: str, columns: list[str] | None = None) -> DataFrame:
-    """Read table ``name`` from ``folder`` (``<name>.parquet``), optionally pruned to ``columns``."""
-    df = spark.read.parquet(f"{folder.rstrip('/')}/{name}.parquet")
+    """Read table ``name`` from ``folder``, optionally pruned to ``columns``.
+
+    The table is ``<name>.parquet`` or, in a warehouse that these jobs built,
+    the folder ``<name>`` with all its loads.  Players are kept there as
+    snapshots: read them through ``warehouse.Warehouse``.
+    """
+    root = folder.rstrip("/")
+    try:
+        df = spark.read.parquet(f"{root}/{name}.parquet")
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        df = spark.read.parquet(f"{root}/{name}")
+        if "load_id" in df.columns:
+            df = df.where(F.col("load_id") > EMPTY_PART).drop("load_id")
     return df.select(*columns) if columns else df
 
 
@@ -70,3 +84,23 @@ def next_part(spark: SparkSession, path: str, schema: StructType, part_col: str
     """The number after the highest part already written (1 for a new table)."""
     top = read_parts(spark, path, schema, part_col=part_col).agg(F.max(part_col)).first()[0]
     return 1 if top is None or top < 1 else int(top) + 1
+
+
+CLAIMS = StructType([StructField("owner", StringType()), StructField("batch_id", LongType())])
+
+
+def claim_part(spark: SparkSession, path: str, owner: str, batch_id: int, free: int) -> int:
+    """The part that a stream's micro-batch writes to, the same one each time the batch runs again.
+
+    ``owner`` names the stream's checkpoint.  A batch seen for the first time
+    gets the first number that is neither below ``free`` nor claimed at
+    ``path``, so it never touches what other loads have written.
+    """
+    claims = read_parts(spark, path, CLAIMS)
+    top = claims.agg(F.max("load_id"), F.max(F.when((F.col("owner") == owner) & (F.col("batch_id") == batch_id),
+                                                    F.col("load_id")))).first()
+    if top[1] is not None:
+        return int(top[1])
+    part = max(free, int(top[0] or 0) + 1)
+    write_part(spark.createDataFrame([(owner, batch_id)], CLAIMS), path, part)
+    return part

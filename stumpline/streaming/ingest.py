@@ -15,9 +15,10 @@
   consumers: one replaces the staging tables with each micro-batch, the other
   also loads it into the warehouse.
 
-Every micro-batch writes ``load_id=N`` parts (N = batch id + 1) with
-overwrite, and reads only parts below N, so a replayed batch rewrites the
-same parts.  Triggers with no new rows write nothing.
+Every micro-batch claims a free ``load_id=N`` part under its checkpoint's own id
+and writes it with overwrite.  A replayed batch finds its claim and rewrites
+the same part; bulk loads, other streams and a stream that starts again with a
+new checkpoint have parts of their own.  Triggers with no new rows write nothing.
 """
 
 from __future__ import annotations
@@ -42,6 +43,11 @@ RAW_STREAM = schemas.struct(*[(f.name, f.dataType) for f in schemas.RAW_DATA.fie
 BATCH_NAMES_BROADCAST_ROWS = 1_000_000
 
 
+def _owner(spark: SparkSession) -> str:
+    """The id that a checkpoint keeps for its stream; empty outside a stream."""
+    return spark.sparkContext.getLocalProperty("sql.streaming.queryId") or ""
+
+
 def _known_among(log: DataFrame, batch: DataFrame) -> DataFrame:
     """File names of ``log`` that also occur in ``batch``.
 
@@ -62,14 +68,17 @@ def _trigger(writer, available_now: bool, interval: str):
 def ingest_batch(batch: DataFrame, batch_id: int, raw_path: str, log_path: str) -> None:
     """Append one micro-batch of landings to the raw table (idempotent per batch id)."""
     spark = batch.sparkSession
-    part = batch_id + 1
-    done = tables.read_parts(spark, log_path, INGEST_LOG).where(F.col("load_id") == part).limit(1).count()
-    if done:
-        return
     candidates = batch.where(landing.is_json_name("filename"))
     if candidates.isEmpty():
         return
-    seen = _known_among(tables.read_parts(spark, log_path, INGEST_LOG, before=part), candidates)
+    log, raw = tables.read_parts(spark, log_path, INGEST_LOG), tables.read_parts(spark, raw_path, schemas.RAW_DATA)
+    free = max(tables.next_part(spark, log_path, INGEST_LOG), tables.next_part(spark, raw_path, schemas.RAW_DATA))
+    part = tables.claim_part(spark, f"{log_path}_claims", _owner(spark), batch_id, free)
+    if log.where(F.col("load_id") == part).limit(1).count():
+        return
+    # Names that a bulk load brought in are known too; this batch's own part may be left from a failed attempt.
+    known = log.select("filename").union(raw.where(F.col("load_id") != part).select("filename")).distinct()
+    seen = _known_among(known, candidates)
     firsts = landing.first_landings(candidates).join(seen, "filename", "left_anti")
     tagged = documents.parse_documents(firsts.select("filename", "landed_at", "raw_file")).persist()
     try:
@@ -122,15 +131,20 @@ def pending_rows(spark: SparkSession, raw_path: str, delivered_path: str) -> Dat
 
 def start_change_feed(spark: SparkSession, raw_path: str, checkpoint: str, delivered_path: str,
                       consumer: Callable[[DataFrame, int], None], available_now: bool = True,
-                      interval: str = "1 minute"):
-    """Stream new raw rows to ``consumer(rows, part)``, each row exactly once."""
+                      interval: str = "1 minute", next_free: Callable[[], int] | None = None,
+                      max_files_per_trigger: int | None = None):
+    """Stream new raw rows to ``consumer(rows, part)``, each row exactly once.
+
+    ``next_free`` says which part numbers the consumer's own tables leave free.
+    """
 
     def deliver(batch: DataFrame, batch_id: int) -> None:
-        part = batch_id + 1
-        done = tables.read_parts(spark, delivered_path, DELIVERED_LOG).where(F.col("load_id") == part)
-        if done.limit(1).count():
+        log = tables.read_parts(spark, delivered_path, DELIVERED_LOG)
+        free = max(tables.next_part(spark, delivered_path, DELIVERED_LOG), next_free() if next_free else 1)
+        part = tables.claim_part(spark, f"{delivered_path}_claims", _owner(spark), batch_id, free)
+        if log.where(F.col("load_id") == part).limit(1).count():
             return
-        delivered = _known_among(tables.read_parts(spark, delivered_path, DELIVERED_LOG, before=part), batch)
+        delivered = _known_among(log, batch)
         rows = (batch.select("filename", "raw_file").join(delivered, "filename", "left_anti")
                 .dropDuplicates(["filename"]).persist())
         try:
@@ -141,7 +155,10 @@ def start_change_feed(spark: SparkSession, raw_path: str, checkpoint: str, deliv
         finally:
             rows.unpersist()
 
-    stream = spark.readStream.schema(RAW_STREAM).parquet(raw_path)
+    reader = spark.readStream.schema(RAW_STREAM)
+    if max_files_per_trigger is not None:
+        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
+    stream = reader.parquet(raw_path)
     writer = stream.writeStream.option("checkpointLocation", checkpoint).foreachBatch(deliver)
     return _trigger(writer, available_now, interval).start()
 
@@ -151,7 +168,8 @@ def consume_change_feed(spark: SparkSession, raw_path: str, checkpoint: str, sin
     def keep(rows: DataFrame, part: int) -> None:
         tables.write_part(rows, sink_path, part)
 
-    start_change_feed(spark, raw_path, checkpoint, f"{sink_path}_delivered", keep).awaitTermination()
+    start_change_feed(spark, raw_path, checkpoint, f"{sink_path}_delivered", keep,
+                      next_free=lambda: tables.next_part(spark, sink_path, schemas.RAW_DATA)).awaitTermination()
     return tables.read_parts(spark, sink_path, schemas.RAW_DATA).select("filename", "raw_file")
 
 
@@ -181,9 +199,8 @@ def run_warehouse_refresh(spark: SparkSession, raw_path: str, powerplay_defaults
                           available_now: bool = True) -> None:
     """Each micro-batch of new raw rows is staged and loaded into ``wh`` as load ``part``.
 
-    The warehouse's load numbers are the stream's batch ids plus one, so a
-    replayed batch rewrites exactly its own parts.  A warehouse kept by a
-    stream should therefore not also take loads numbered by other means.
+    A micro-batch takes the next free load number of the warehouse and keeps it
+    when it is replayed, so incremental loads by other means stay untouched.
     """
 
     def load(rows: DataFrame, part: int) -> None:
@@ -191,6 +208,6 @@ def run_warehouse_refresh(spark: SparkSession, raw_path: str, powerplay_defaults
         warehouse.apply_batch(wh, staging.read_staging(spark, staging_root), part)
 
     query = start_change_feed(spark, raw_path, checkpoint, f"{wh.root.rstrip('/')}_delivered", load,
-                              available_now)
+                              available_now, next_free=wh.next_load_id)
     if available_now:
         query.awaitTermination()

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime
 import json
 
 from pyspark.sql import functions as F
@@ -145,3 +146,26 @@ def test_warehouse_stream_survives_a_failed_batch(spark, data_root, tmp_path, mo
     warehouse.warehouse_incremental_load(clean, documents.documents_of(tables.read_landed(spark, folder), True),
                                          defaults, str(tmp_path / "stg1"))
     assert wh.counts() == clean.counts()
+
+
+def _small_document(spark, names):
+    rows = [(n, '{"info": {"teams": []}}', datetime.datetime(2026, 1, 1)) for n in names]
+    return spark.createDataFrame(rows, "filename string, raw_file string, landed_at timestamp_ntz")
+
+
+def _names(spark, raw_path):
+    return sorted(r.filename for r in documents.read_raw(spark, raw_path).collect())
+
+
+def test_bulk_load_stream_and_new_checkpoint_keep_every_row_once(spark, tmp_path):
+    raw, sink, landing_dir = (str(tmp_path / x) for x in ("raw", "sink", "landing"))
+    documents.bulk_load_raw(_small_document(spark, ["a.json", "b.json"]), raw)
+    _small_document(spark, ["a.json", "c.json"]).write.parquet(landing_dir)
+    ingest.run_raw_ingest(spark, landing_dir, raw, str(tmp_path / "first"))
+    assert _names(spark, raw) == ["a.json", "b.json", "c.json"]
+    assert ingest.consume_change_feed(spark, raw, str(tmp_path / "feed1"), sink).count() == 3
+    _small_document(spark, ["c.json", "d.json"]).write.mode("append").parquet(landing_dir)
+    ingest.run_raw_ingest(spark, landing_dir, raw, str(tmp_path / "second"))
+    assert _names(spark, raw) == ["a.json", "b.json", "c.json", "d.json"]
+    delivered = ingest.consume_change_feed(spark, raw, str(tmp_path / "feed2"), sink)
+    assert sorted(r.filename for r in delivered.collect()) == ["a.json", "b.json", "c.json", "d.json"]
