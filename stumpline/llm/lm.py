@@ -361,7 +361,7 @@ def score_texts(documents: DataFrame, train: Column, id_col: str = "doc_id", tex
     small_batches(documents.sparkSession)
     ids = documents.schema[id_col].dataType.simpleString()
     rows = documents.select(F.col(f"`{id_col}`").cast("long").alias("row"), train.alias("train"), F.col(f"`{text_col}`").alias("text"))
-    parts = 2 * int(documents.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    parts = 4 * int(documents.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     common = common_words(rows.select("text").sample(0.02, seed))
     state = stored(rows.mapInArrow(_blocks(parts, common), _MESSAGE).groupBy("part").applyInArrow(_merge(common), _STATE), "lm-state")
     words_ = state.where("part >= 0")
