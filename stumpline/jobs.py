@@ -308,8 +308,7 @@ def staging_stream_refresh(spark: SparkSession, folder: str) -> DataFrame:
 
 def schema_conformance(spark: SparkSession, folder: str) -> DataFrame:
     """Staged values longer than their declared column widths."""
-    raw = _parsed_once(spark, folder)
-    return staging.schema_conformance(staging.stage_all(raw, _defaults(spark, folder), staging.BATCH))
+    return staging.schema_conformance(_staged_batch(spark, folder))
 
 
 # -------------------------------------------------------------- warehouse
@@ -320,8 +319,14 @@ def _parsed_once(spark, folder, json_names_only=False):
     return _raw_docs(spark, folder, json_names_only).checkpoint(eager=True)
 
 
+def _staged(spark, folder, rules, json_names_only=False):
+    raw = _parsed_once(spark, folder, json_names_only)
+    heads = staging.without_innings(raw).checkpoint(eager=True)
+    return staging.stage_all(raw, _defaults(spark, folder), rules, heads)
+
+
 def _staged_batch(spark, folder):
-    return staging.stage_all(_parsed_once(spark, folder), _defaults(spark, folder), staging.BATCH)
+    return _staged(spark, folder, staging.BATCH)
 
 
 def load_teams_full(spark: SparkSession, folder: str) -> DataFrame:
@@ -391,7 +396,7 @@ def _existing(spark, folder):
 
 
 def _staged_incremental(spark, folder):
-    return staging.stage_all(_parsed_once(spark, folder, True), _defaults(spark, folder), staging.INCREMENTAL)
+    return _staged(spark, folder, staging.INCREMENTAL, json_names_only=True)
 
 
 def load_teams_incremental(spark: SparkSession, folder: str) -> DataFrame:

@@ -33,13 +33,18 @@ MATCH_KEYS = ["match_type", "gender", "event_type"]
 def _per_match(fact: DataFrame, match_info: DataFrame, player_col: str, aggs: list[Column],
                match_cols: list[str], where: Column | None = None,
                match_where: Column | None = None) -> DataFrame:
-    """Per-(match, player) partial aggregates joined to the match attributes."""
+    """Per-(match, player) partial aggregates joined to the match attributes.
+
+    With ``match_where``, deliveries of other matches are left out before
+    anything is aggregated.
+    """
     if where is not None:
         fact = fact.where(where)
+    if match_where is not None:
+        match_info = match_info.where(match_where)
+        fact = fact.join(match_info.select("match_id"), "match_id", "left_semi")
     partial = fact.groupBy("match_id", F.col(player_col).alias("player_name")).agg(*aggs)
     matches = match_info.select("match_id", *match_cols)
-    if match_where is not None:
-        matches = matches.where(match_where)
     return partial.join(matches, "match_id")
 
 
@@ -321,7 +326,8 @@ def international_centurions(fact: DataFrame, match_info: DataFrame, threshold:
     """Innings of ``threshold`` or more per player in international Test, ODI and T20 matches."""
     matches = match_info.where((F.lower("event_type") == "international")
                                & F.upper("match_type").isin("TEST", "ODI", "T20"))
-    innings = (fact.groupBy("match_id", "inning_id", F.col("batter").alias("player_name"))
+    innings = (fact.join(matches.select("match_id"), "match_id", "left_semi")
+               .groupBy("match_id", "inning_id", F.col("batter").alias("player_name"))
                .agg(F.sum("runs_batter").alias("score"))
                .where(F.col("score") >= threshold))
     hundreds = innings.join(matches.select("match_id", "match_type", "gender"), "match_id")

@@ -139,8 +139,7 @@ def stage_deliveries(raw: DataFrame, powerplay_defaults: DataFrame, rules: str =
     _check(rules)
     defaults = small_lookup(
         powerplay_defaults.select(F.col("match_type").alias("pp_match_type"),
-                                  F.col("start_over").alias("pp_start"), F.col("end_over").alias("pp_end")),
-        max_rows=10_000)
+                                  F.col("start_over").alias("pp_start"), F.col("end_over").alias("pp_end")))
     docs = raw.select("filename", doc_path("$.info.match_type").alias("match_type"),
                       doc_path("$.innings", INNINGS_SHAPE).alias("innings"))
     docs = docs.join(defaults, docs.match_type == defaults.pp_match_type, "left").drop("pp_match_type")
@@ -190,12 +189,24 @@ def stage_deliveries(raw: DataFrame, powerplay_defaults: DataFrame, rules: str =
     )
 
 
-def stage_all(raw: DataFrame, powerplay_defaults: DataFrame, rules: str = BATCH) -> dict[str, DataFrame]:
-    """The four staging tables of one set of raw documents, by table name."""
+def without_innings(raw: DataFrame) -> DataFrame:
+    """The documents with their ``info`` only: a small part of each, and all that three of the tables need."""
+    info = F.try_variant_get("raw_file", "$.info", "variant")
+    return raw.select(F.to_variant_object(F.struct(info.alias("info"))).alias("raw_file"), "filename")
+
+
+def stage_all(raw: DataFrame, powerplay_defaults: DataFrame, rules: str = BATCH,
+              heads: DataFrame | None = None) -> dict[str, DataFrame]:
+    """The four staging tables of one set of raw documents, by table name.
+
+    With ``heads``, the stored result of :func:`without_innings`, only the
+    deliveries read whole documents.
+    """
+    heads = raw if heads is None else heads
     return {
-        "stg_teams": stage_teams(raw, rules),
-        "stg_players": stage_players(raw, rules),
-        "stg_match_info": stage_match_info(raw, rules),
+        "stg_teams": stage_teams(heads, rules),
+        "stg_players": stage_players(heads, rules),
+        "stg_match_info": stage_match_info(heads, rules),
         "stg_match_innings": stage_deliveries(raw, powerplay_defaults, rules),
     }
 
@@ -204,18 +215,22 @@ def refresh_staging(raw: DataFrame, powerplay_defaults: DataFrame, staging_root:
                     rules: str = BATCH) -> dict[str, int]:
     """Replace the staging snapshot and the four staging tables; return their row counts.
 
-    The raw rows are written once as ``stg_raw_data`` and every transform
-    reads that snapshot, so the raw table is scanned once per refresh.
+    The raw rows are written once as ``stg_raw_data``, so the raw table is
+    scanned once per refresh.  Their ``info`` is kept apart as well, so only
+    the deliveries are staged from whole documents.
     Staging is replaced on every run, never appended.
     """
     spark = raw.sparkSession
     root = staging_root.rstrip("/")
     counts = {"stg_raw_data": tables.write_counted(raw.select("raw_file", "filename"), f"{root}/stg_raw_data")}
     snapshot = spark.read.parquet(f"{root}/stg_raw_data")
-    for name, df in stage_all(snapshot, powerplay_defaults, rules).items():
+    without_innings(snapshot).write.mode("overwrite").parquet(f"{root}/stg_raw_info")
+    heads = spark.read.parquet(f"{root}/stg_raw_info")
+    for name, df in stage_all(snapshot, powerplay_defaults, rules, heads).items():
         counts[name] = tables.write_counted(schemas.conform(df, schemas.STAGING_TABLES[name]), f"{root}/{name}")
     return counts
 
+
 def read_staging(spark, staging_root: str) -> dict[str, DataFrame]:
     """The staging tables written by :func:`refresh_staging`."""
     root = staging_root.rstrip("/")

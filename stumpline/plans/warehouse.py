@@ -30,10 +30,6 @@ from stumpline.sources import documents, tables
 
 WAREHOUSE_TABLES = ("teams", "players", "match_info", "match_innings")
 
-# A batch's file names or candidate match ids up to this many are broadcast to
-# narrow a history table before an incremental guard.
-CANDIDATE_BROADCAST_ROWS = 1_000_000
-
 
 def _team_lookup(teams: DataFrame) -> DataFrame:
     # No hint: the planner broadcasts the team dimension when its file statistics
@@ -112,8 +108,12 @@ def load_matches_full(stg_match_info: DataFrame, teams: DataFrame, players: Data
 
 
 def resolve_deliveries(stg_innings: DataFrame, match_info: DataFrame, teams: DataFrame) -> DataFrame:
-    """Staged deliveries with file name swapped for match id and batting team for its id (as text)."""
-    matches = match_info.select("match_id", "filename")
+    """Staged deliveries with file name swapped for match id and batting team for its id (as text).
+
+    The map from file names to match ids is broadcast while it is small, so
+    that deliveries are not shuffled to find theirs.
+    """
+    matches = small_lookup(match_info.select("match_id", "filename"))
     t = _team_lookup(teams).select(F.col("team_id").alias("batting_team_id"),
                                    F.col("team_name").alias("batting_team"))
     joined = stg_innings.join(matches, "filename").join(t, "batting_team")
@@ -222,6 +222,7 @@ def build_warehouse_batch(landed: DataFrame, powerplay_defaults: DataFrame, root
                                         load_deliveries_full(stg["stg_match_innings"], matches, teams))
     return steps
 
+
 # ---------------------------------------------------------- incremental loads
 
 def load_teams_incremental(stg_teams: DataFrame, teams: DataFrame) -> DataFrame:
@@ -268,10 +269,10 @@ def load_matches_incremental(stg_match_info: DataFrame, teams: DataFrame, player
     """Staged matches whose file name is not yet loaded, resolved, with new match ids.
 
     The match dimension is first narrowed to the batch's own file names
-    (broadcast when their count is checked small), so it is scanned but not
+    (broadcast when they are checked to be small), so it is scanned but not
     shuffled for the guard.
     """
-    batch_files = small_lookup(stg_match_info.select("filename").distinct(), CANDIDATE_BROADCAST_ROWS)
+    batch_files = small_lookup(stg_match_info.select("filename").distinct())
     loaded = match_info.select("filename").join(batch_files, "filename", "left_semi").distinct()
     fresh = stg_match_info.join(loaded, "filename", "left_anti")
     resolved = resolve_match_names(fresh, teams, players)
@@ -283,16 +284,17 @@ def load_deliveries_incremental(stg_innings: DataFrame, match_info: DataFrame, t
                                 match_innings: DataFrame) -> DataFrame:
     """Staged deliveries of matches that have no delivery rows yet.
 
-    Only the match ids of the batch's files are looked up in the fact: they
-    filter the fact's ``match_id`` column map-side (broadcast when their
-    count is checked small), so the history of the fact is scanned but never
-    shuffled.
+    Only the match ids of the batch's files are looked up in the fact, and
+    only between the smallest and the largest of them.  New matches have ids
+    above all earlier ones, so for a batch of new files the scan skips what
+    earlier loads wrote.
     """
-    resolved = resolve_deliveries(stg_innings, match_info, teams)
-    batch_files = stg_innings.select("filename").distinct()
-    candidates = small_lookup(match_info.join(batch_files, "filename", "left_semi").select("match_id"),
-                              CANDIDATE_BROADCAST_ROWS)
-    loaded = match_innings.select("match_id").join(candidates, "match_id", "left_semi").distinct()
+    batch_files = small_lookup(stg_innings.select("filename").distinct())
+    matches = match_info.select("match_id", "filename").join(batch_files, "filename", "left_semi")
+    resolved = resolve_deliveries(stg_innings, matches, teams)
+    first, last = matches.agg(F.min("match_id"), F.max("match_id")).first()
+    loaded = (match_innings.select("match_id").where(F.col("match_id").between(F.lit(first), F.lit(last)))
+              .join(small_lookup(matches.select("match_id")), "match_id", "left_semi").distinct())
     return resolved.join(loaded, "match_id", "left_anti").select(*schemas.MATCH_INNINGS.fieldNames())
 
 
@@ -328,6 +330,7 @@ def apply_batch(wh: Warehouse, staged: dict[str, DataFrame], load_id: int) -> di
     return {name: {"row_count": before[name] + added[name], "added_rows": added[name]}
             for name in WAREHOUSE_TABLES}
 
+
 def warehouse_incremental_load(wh: Warehouse, raw_batch: DataFrame, powerplay_defaults: DataFrame,
                                staging_root: str, load_id: int | None = None) -> dict[str, dict[str, int]]:
     """Stage one batch of new raw documents under incremental rules and load it into ``wh``."""

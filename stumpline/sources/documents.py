@@ -160,8 +160,7 @@ def bulk_load_raw(landed: DataFrame, raw_path: str) -> dict:
     """
     spark = landed.sparkSession
     load_id = tables.next_part(spark, raw_path, schemas.RAW_DATA)
-    known = read_raw(spark, raw_path).select("filename")
-    firsts = first_landings(landed).join(known, "filename", "left_anti")
+    firsts = first_landings(landed, known=read_raw(spark, raw_path))
     tagged = parse_documents(firsts.select("filename", "raw_file"))
     obs = Observation()
     tagged = tagged.observe(obs, F.count(F.lit(1)).alias("names"), F.count("raw_file").alias("documents"))

@@ -13,6 +13,7 @@ from urllib.parse import urlparse
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
 from stumpline import schemas
+from stumpline.operators.lookups import small_lookup
 
 
 def _relative_name(file_path: Column, root: str) -> Column:
@@ -85,17 +86,27 @@ def stream_landed_records(spark: SparkSession, folder: str, glob: str = "*.parqu
     return reader.parquet(folder)
 
 
-def first_landings(landed: DataFrame) -> DataFrame:
-    """One row per file name: its earliest landing.
+def first_landings(landed: DataFrame, known: DataFrame | None = None) -> DataFrame:
+    """One row per file name not in ``known``: its earliest landing.
 
     Earliest means smallest ``landed_at``; distinct rows landed at the same
-    time are ordered by text in binary order.  The minimum is taken map-side
-    first, so a name delivered very many times is reduced before the shuffle.
+    time are ordered by text in binary order.  Names are counted first, without
+    their texts.  A name that landed once passes as it is; only texts of names
+    that landed again are shuffled, after a map-side minimum.
     """
-    return (landed.groupBy("filename")
-            .agg(F.min(F.struct("landed_at", "raw_file")).alias("first"))
-            .select("filename", F.col("first.landed_at").alias("landed_at"),
-                    F.col("first.raw_file").alias("raw_file")))
+    names = landed.groupBy("filename").agg(F.count(F.lit(1)).alias("landings"))
+    loaded = F.lit(False)
+    if known is not None:
+        names = names.join(known.select("filename").distinct().withColumn("known", F.lit(True)), "filename", "left")
+        loaded = F.col("known").isNotNull()
+    special = small_lookup(names.where(loaded | (F.col("landings") > 1))
+                           .select(F.col("filename").alias("name"), loaded.alias("loaded")))
+    rows = landed.select("filename", "landed_at", "raw_file")
+    same_name = F.col("filename").eqNullSafe(F.col("name"))
+    again = (rows.join(special.where(~F.col("loaded")), same_name, "left_semi").groupBy("filename")
+             .agg(F.min(F.struct("landed_at", "raw_file")).alias("first"))
+             .select("filename", "first.landed_at", "first.raw_file"))
+    return rows.join(special, same_name, "left_anti").unionByName(again)
 
 
 def stage_manifest(landed: DataFrame) -> DataFrame:

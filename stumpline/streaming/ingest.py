@@ -11,9 +11,10 @@
   rows already delivered (recorded in the consumer's own log) are removed
   from a batch before the consumer sees it, so a replayed batch or a
   rewritten raw part is never delivered twice.
-* :func:`run_staging_refresh` and :func:`run_warehouse_refresh` are the two
+* :func:`start_staging_refresh` and :func:`start_warehouse_refresh` are the two
   consumers: one replaces the staging tables with each micro-batch, the other
-  also loads it into the warehouse.
+  also loads it into the warehouse.  The ``run_`` forms stop when all pending
+  rows are through.
 
 Every micro-batch claims a free ``load_id=N`` part under its checkpoint's own id
 and writes it with overwrite.  A replayed batch finds its claim and rewrites
@@ -39,10 +40,6 @@ DELIVERED_LOG = schemas.struct(("filename", StringType()))
 RAW_STREAM = schemas.struct(*[(f.name, f.dataType) for f in schemas.RAW_DATA.fields], ("load_id", LongType()))
 
 
-# A micro-batch's distinct file names up to this many are broadcast to filter a log.
-BATCH_NAMES_BROADCAST_ROWS = 1_000_000
-
-
 def _owner(spark: SparkSession) -> str:
     """The id that a checkpoint keeps for its stream; empty outside a stream."""
     return spark.sparkContext.getLocalProperty("sql.streaming.queryId") or ""
@@ -52,10 +49,10 @@ def _known_among(log: DataFrame, batch: DataFrame) -> DataFrame:
     """File names of ``log`` that also occur in ``batch``.
 
     The log grows with every file ever seen; filtering it by the batch's own
-    names (broadcast when their count is checked small) keeps it from being
+    names (broadcast when they are checked to be small) keeps it from being
     shuffled on every trigger.
     """
-    names = small_lookup(batch.select("filename").distinct(), BATCH_NAMES_BROADCAST_ROWS)
+    names = small_lookup(batch.select("filename").distinct())
     return log.select("filename").join(names, "filename", "left_semi")
 
 
@@ -79,8 +76,7 @@ def ingest_batch(batch: DataFrame, batch_id: int, raw_path: str, log_path: str)
     # Names that a bulk load brought in are known too; this batch's own part may be left from a failed attempt.
     known = log.select("filename").union(raw.where(F.col("load_id") != part).select("filename")).distinct()
     seen = _known_among(known, candidates)
-    firsts = landing.first_landings(candidates).join(seen, "filename", "left_anti")
-    tagged = documents.parse_documents(firsts.select("filename", "landed_at", "raw_file")).persist()
+    tagged = documents.parse_documents(landing.first_landings(candidates, known=seen)).persist()
     try:
         tables.write_part(tagged.where(F.col("raw_file").isNotNull()).select("filename", "raw_file"),
                           raw_path, part)
@@ -175,29 +171,38 @@ def consume_change_feed(spark: SparkSession, raw_path: str, checkpoint: str, sin
 
 # -------------------------------------------------------------- consumers
 
-def run_staging_refresh(spark: SparkSession, raw_path: str, powerplay_defaults: DataFrame, staging_root: str,
-                        checkpoint: str, available_now: bool = True) -> dict[str, int]:
-    """Each micro-batch of new raw rows replaces the staging tables (incremental rules).
+def start_staging_refresh(spark: SparkSession, raw_path: str, powerplay_defaults: DataFrame, staging_root: str,
+                          checkpoint: str, on_refresh: Callable[[dict[str, int]], None] | None = None,
+                          available_now: bool = False, interval: str = "1 minute",
+                          max_files_per_trigger: int | None = None):
+    """Each micro-batch of new raw rows replaces the staging tables (incremental rules); returns the running query.
 
-    Returns the staged row counts of the last micro-batch processed.
+    ``on_refresh`` gets the staged row counts of every micro-batch.
     """
-    last: dict[str, int] = {}
 
     def refresh(rows: DataFrame, part: int) -> None:
-        last.clear()
-        last.update(staging.refresh_staging(rows, powerplay_defaults, staging_root, staging.INCREMENTAL))
+        counts = staging.refresh_staging(rows, powerplay_defaults, staging_root, staging.INCREMENTAL)
+        if on_refresh:
+            on_refresh(counts)
+
+    return start_change_feed(spark, raw_path, checkpoint, f"{staging_root.rstrip('/')}_delivered", refresh,
+                             available_now, interval, max_files_per_trigger=max_files_per_trigger)
+
 
-    query = start_change_feed(spark, raw_path, checkpoint, f"{staging_root.rstrip('/')}_delivered", refresh,
-                              available_now)
-    if available_now:
-        query.awaitTermination()
+def run_staging_refresh(spark: SparkSession, raw_path: str, powerplay_defaults: DataFrame, staging_root: str,
+                        checkpoint: str) -> dict[str, int]:
+    """Stage all pending raw rows, then stop; the staged row counts of the last micro-batch."""
+    last: dict[str, int] = {}
+    start_staging_refresh(spark, raw_path, powerplay_defaults, staging_root, checkpoint, last.update,
+                          available_now=True).awaitTermination()
     return last
 
 
-def run_warehouse_refresh(spark: SparkSession, raw_path: str, powerplay_defaults: DataFrame,
-                          wh: warehouse.Warehouse, staging_root: str, checkpoint: str,
-                          available_now: bool = True) -> None:
-    """Each micro-batch of new raw rows is staged and loaded into ``wh`` as load ``part``.
+def start_warehouse_refresh(spark: SparkSession, raw_path: str, powerplay_defaults: DataFrame,
+                            wh: warehouse.Warehouse, staging_root: str, checkpoint: str,
+                            available_now: bool = False, interval: str = "1 minute",
+                            max_files_per_trigger: int | None = None):
+    """Each micro-batch of new raw rows is staged and loaded into ``wh``; returns the running query.
 
     A micro-batch takes the next free load number of the warehouse and keeps it
     when it is replayed, so incremental loads by other means stay untouched.
@@ -207,7 +212,12 @@ def run_warehouse_refresh(spark: SparkSession, raw_path: str, powerplay_defaults
         staging.refresh_staging(rows, powerplay_defaults, staging_root, staging.INCREMENTAL)
         warehouse.apply_batch(wh, staging.read_staging(spark, staging_root), part)
 
-    query = start_change_feed(spark, raw_path, checkpoint, f"{wh.root.rstrip('/')}_delivered", load,
-                              available_now, next_free=wh.next_load_id)
-    if available_now:
-        query.awaitTermination()
+    return start_change_feed(spark, raw_path, checkpoint, f"{wh.root.rstrip('/')}_delivered", load, available_now,
+                             interval, wh.next_load_id, max_files_per_trigger)
+
+
+def run_warehouse_refresh(spark: SparkSession, raw_path: str, powerplay_defaults: DataFrame,
+                          wh: warehouse.Warehouse, staging_root: str, checkpoint: str) -> None:
+    """Load all pending raw rows into ``wh``, then stop."""
+    start_warehouse_refresh(spark, raw_path, powerplay_defaults, wh, staging_root, checkpoint,
+                            available_now=True).awaitTermination()

@@ -5,6 +5,7 @@ from __future__ import annotations
 import datetime
 
 from stumpline import schemas
+from stumpline.operators import lookups
 from stumpline.sources import documents, landing
 
 T0 = datetime.datetime(2026, 3, 1, 8, 0, 0)
@@ -58,3 +59,18 @@ def test_quarantine_names_each_reason(spark, tmp_path):
            documents.quarantine_bad_documents(_landed(spark, rows), str(tmp_path / "q")).collect()}
     assert got == {"m/e.json": "empty", "m/t.json": "invalid_json", "m/two.json": "invalid_json",
                    "m/arr.json": "not_object", "m/dup.json": "repeated_key"}
+
+
+def test_known_names_are_left_out_whatever_their_landings(spark):
+    # Made-up names: landed once or twice, known or new, and rows without a name.
+    rows = [("m/1.json", "a", T0), ("m/2.json", "b", T0), ("m/3.json", "d", T1), ("m/3.json", "c", T0),
+            ("m/4.json", "e", T0), ("m/4.json", "f", T1), (None, "h", T1), (None, "g", T0)]
+    known = spark.createDataFrame([("m/1.json",), ("m/3.json",), ("m/9.json",)], "filename string")
+    got = landing.first_landings(_landed(spark, rows), known).collect()
+    assert sorted((r.filename or "", r.raw_file) for r in got) == [("", "g"), ("m/2.json", "b"), ("m/4.json", "e")]
+
+
+def test_lookups_are_broadcast_by_their_size(spark):
+    names = spark.createDataFrame([("m/1.json", 1), (None, None)], "name string, id int")
+    hinted = [lookups.small_lookup(names, most)._jdf.queryExecution().logical().toString() for most in (73, 72)]
+    assert ["ResolvedHint" in plan or "UnresolvedHint" in plan for plan in hinted] == [True, False]

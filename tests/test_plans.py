@@ -5,7 +5,7 @@ from __future__ import annotations
 import re
 
 from stumpline import jobs
-from stumpline.sources import documents, tables
+from stumpline.sources import documents, landing, tables
 
 
 def _plan(df) -> str:
@@ -32,15 +32,27 @@ def test_leaders_avoid_a_window_over_the_event(spark, data_root):
 def test_documents_are_parsed_once_per_row(spark, data_root):
     docs = documents.documents_of(tables.read_landed(spark, f"{data_root}/sf0.001"))
     plan = _plan(docs)
+    # Names landed once and names landed again are parsed in branches of their own.
     assert "Filter" not in plan.split("Generate")[0]
-    assert plan.count("parseJson(concat([") == 1
-    assert plan.count("parseJson(concat({") == 1
+    assert plan.count("parseJson(concat([") == 2
+    assert plan.count("parseJson(concat({") == 2
 
 
-def test_earliest_landing_is_combined_before_the_shuffle(spark, data_root):
-    plan = _plan(documents.documents_of(tables.read_landed(spark, f"{data_root}/sf0.001")))
-    assert "partial_min(struct(landed_at" in plan
-    assert plan.index("Exchange") < plan.index("partial_min(struct(landed_at")
+def test_texts_of_names_landed_once_are_not_shuffled(spark, data_root):
+    plan = _plan(landing.first_landings(tables.read_landed(spark, f"{data_root}/sf0.001")))
+    once, again = plan.split("partial_min(struct(landed_at")[0], plan.split("LeftSemi")[1]
+    assert re.search(r"BroadcastHashJoin [^\n]*LeftAnti", once)
+    # Whatever is shuffled before the anti-join's lookup side holds names only.
+    texts = once.split("LeftAnti")[1].split("BroadcastExchange")[0]
+    assert "raw_file" in texts and "Exchange" not in texts
+    assert "raw_file" in again
+
+
+def test_matches_are_filtered_before_deliveries_are_aggregated(spark, data_root):
+    for job in (jobs.womens_odi_top_scorers, jobs.womens_odi_top_wicket_takers, jobs.international_centurions):
+        plan = _plan(job(spark, f"{data_root}/sf0.001"))
+        # Plans list an operator's inputs below it.
+        assert plan.index("LeftSemi") > plan.index("keys=[match_id")
 
 
 def test_no_python_in_statistics(spark, data_root):

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import datetime
 import json
+import time
 
 from pyspark.sql import functions as F
 
@@ -169,3 +170,30 @@ def test_bulk_load_stream_and_new_checkpoint_keep_every_row_once(spark, tmp_path
     assert _names(spark, raw) == ["a.json", "b.json", "c.json", "d.json"]
     delivered = ingest.consume_change_feed(spark, raw, str(tmp_path / "feed2"), sink)
     assert sorted(r.filename for r in delivered.collect()) == ["a.json", "b.json", "c.json", "d.json"]
+
+
+def test_standing_refresh_loads_what_lands_and_stops(spark, tmp_path):
+    raw_path, staging_root = str(tmp_path / "raw"), str(tmp_path / "stg")
+    at = datetime.datetime(2026, 3, 1)
+    defaults = schemas.empty(spark, schemas.POWERPLAY_DEFAULTS)
+
+    def load(name, teams):
+        text = json.dumps({"info": {"teams": teams, "team_type": "club"}})
+        documents.bulk_load_raw(spark.createDataFrame([(name, text, at)], schemas.LANDED), raw_path)
+
+    # Made-up matches: one is there at the start, one lands while the refresh runs.
+    load("m/1.json", ["Reds", "Blues"])
+    seen = []
+    query = ingest.start_staging_refresh(spark, raw_path, defaults, staging_root, str(tmp_path / "c"), seen.append,
+                                         interval="1 second", max_files_per_trigger=10)
+    try:
+        for count, name in ((1, "m/2.json"), (2, None)):
+            end = time.monotonic() + 90
+            while len(seen) < count and query.isActive and time.monotonic() < end:
+                time.sleep(0.2)
+            if name:
+                load(name, ["Greens", "Reds", "Greys"])
+    finally:
+        query.stop()
+    assert [c["stg_teams"] for c in seen] == [2, 3]
+    assert not query.isActive
