@@ -53,6 +53,23 @@ def _contexts(found: Words) -> np.ndarray:
     return (mix(out) % np.uint64(CONTEXTS - 1) + np.uint64(1)).astype(np.uint32)
 
 
+def packed(values: np.ndarray) -> bytes:
+    """A compressed array: its length in bytes, then first bytes of all values, second bytes, and so on.
+
+    Sorted words and numbers of documents differ little in their upper bytes,
+    which shrink to almost nothing when they lie together.
+    """
+    planes = np.ascontiguousarray(values).view(np.uint8).reshape(-1, values.itemsize).T
+    return values.nbytes.to_bytes(8, "little") + pa.compress(planes.tobytes(), "zstd", asbytes=True)
+
+
+def unpacked(data: bytes, kind: type) -> np.ndarray:
+    """The array that :func:`packed` made these bytes from."""
+    size, width = int.from_bytes(data[:8], "little"), np.dtype(kind).itemsize
+    planes = np.frombuffer(pa.decompress(data[8:], size, "zstd"), np.uint8) if size else np.zeros(0, np.uint8)
+    return np.ascontiguousarray(planes.reshape(width, -1).T).reshape(-1).view(kind)
+
+
 def _tokens(found: Words) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Word, context and row of every token, one end for each row included; a text begins in context 0."""
     count = found.counts()
@@ -93,11 +110,11 @@ def _blocks(parts: int, common: np.ndarray):
         order = order[np.argsort(part[order], kind="stable")] if len(common) else order
         word, code, part = word[order], code[order], part[order]
         edges = np.flatnonzero(np.concatenate([[True], part[1:] != part[:-1]])).tolist() + [len(part)]
-        rows = [{"part": -1 - block, "block": block, "ids": ids, "sizes": size.astype(np.int64).tobytes()}]
+        rows = [{"part": -1 - block, "block": block, "ids": ids, "sizes": packed(size.astype(np.int64))}]
         for a, b in zip(edges, edges[1:]):
             first = np.flatnonzero(np.concatenate([[True], word[a + 1 : b] != word[a : b - 1]]))
-            rows.append({"part": int(part[a]), "block": block, "words": word[a:b][first].tobytes(),
-                         "runs": np.diff(np.append(first, b - a)).astype(np.uint32).tobytes(), "codes": code[a:b].tobytes()})
+            rows.append({"part": int(part[a]), "block": block, "words": packed(word[a:b][first]),
+                         "runs": packed(np.diff(np.append(first, b - a)).astype(np.uint32)), "codes": packed(code[a:b])})
         col = lambda name, kind: pa.array([r.get(name) for r in rows], kind)
         lists = pa.ListArray.from_arrays(pa.array([0] + [len(ids)] * len(rows), pa.int32()), rows[0]["ids"])
         yield pa.RecordBatch.from_arrays(
@@ -134,14 +151,16 @@ def _merge(common: np.ndarray):
         if rows[0]["part"] < 0:  # about a block
             out = {"part": rows[0]["part"], "blocks": [rows[0]["block"]], "ids": rows[0]["ids"], "sizes": rows[0]["sizes"]}
             return pa.Table.from_pylist([out], _SCHEMA)
-        word = [np.frombuffer(r["words"], np.uint64) for r in rows]
-        code = np.concatenate([np.frombuffer(r["codes"], np.uint32) for r in rows])
+        word = [unpacked(r["words"], np.uint64) for r in rows]
+        codes = [unpacked(r["codes"], np.uint32) for r in rows]
+        length, code = [len(x) for x in codes], np.concatenate(codes)
+        del codes
         vocabulary, at = np.unique(np.concatenate(word), return_inverse=True)
         wide = np.uint32 if len(rows) < 1 << 16 else np.uint64
         narrow = np.int32 if len(vocabulary) < 1 << 21 else np.int64
-        key = np.repeat(at.astype(narrow), np.concatenate([np.frombuffer(r["runs"], np.uint32) for r in rows]))
+        key = np.repeat(at.astype(narrow), np.concatenate([unpacked(r["runs"], np.uint32) for r in rows]))
         key = key * narrow(CONTEXTS) + (code & np.uint32(1023)).astype(narrow)
-        place = np.repeat(np.arange(len(rows), dtype=wide), [len(r["codes"]) // 4 for r in rows])
+        place = np.repeat(np.arange(len(rows), dtype=wide), length)
         doc = place << wide(16) | (code >> np.uint32(10) & np.uint32(65535)).astype(wide)
         del place, at, word
         order = np.argsort(key, kind="stable")
@@ -159,9 +178,9 @@ def _merge(common: np.ndarray):
             np.bincount(context, seen, CONTEXTS), np.bincount(context, seen > 0, CONTEXTS),
             np.bincount(hot[~own], count[~own], len(common)), np.bincount(hot[~own], types[~own], len(common))])
         return pa.Table.from_pylist([{
-            "part": rows[0]["part"], "blocks": [r["block"] for r in rows], "pairs": np.bincount(pair_word).astype(np.uint32).tobytes(),
-            "contexts": context.astype(np.uint16).tobytes(), "seen": seen.astype(np.uint32).tobytes(), "common": hot.astype(np.int16).tobytes(),
-            "tokens": np.diff(np.append(first, len(key))).astype(np.uint32).tobytes(), "docs": doc[order].tobytes(),
+            "part": rows[0]["part"], "blocks": [r["block"] for r in rows], "pairs": packed(np.bincount(pair_word).astype(np.uint32)),
+            "contexts": packed(context.astype(np.uint16)), "seen": packed(seen.astype(np.uint32)), "common": packed(hot.astype(np.int16)),
+            "tokens": packed(np.diff(np.append(first, len(key))).astype(np.uint32)), "docs": packed(doc[order]),
             "stats": stats.astype(float)}], _SCHEMA)
 
     return run
@@ -227,9 +246,9 @@ def draw_tables(count: np.ndarray, mass: np.ndarray, discount: float, draw: np.r
 
 def _seatings(row: dict, totals: Totals, seed: int) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
     """Gibbs sweeps over one part: tables of each pair, and the parent's customers and tables of each word."""
-    pairs = np.frombuffer(row["pairs"], np.uint32)
-    word, context = np.repeat(np.arange(len(pairs)), pairs), np.frombuffer(row["contexts"], np.uint16)
-    seen, hot = np.frombuffer(row["seen"], np.uint32).astype(np.int64), np.frombuffer(row["common"], np.int16)
+    pairs = unpacked(row["pairs"], np.uint32)
+    word, context = np.repeat(np.arange(len(pairs)), pairs), unpacked(row["contexts"], np.uint16)
+    seen, hot = unpacked(row["seen"], np.uint32).astype(np.int64), unpacked(row["common"], np.int16)
     gather = lambda tables: np.where(hot >= 0, totals.common_tables[hot] if len(totals.common_tables) else 0, np.bincount(word, tables, len(pairs)))
     customers, tables0 = gather(seen > 0), None
     room = STRENGTH + totals.discount * totals.tables
@@ -251,8 +270,8 @@ def _totals_of(totals: Totals, seed: int):
         total: np.ndarray | None = None
         for batch in batches:
             for row in batch.to_pylist():
-                context, hot = np.frombuffer(row["contexts"], np.uint16), np.frombuffer(row["common"], np.int16)
-                pairs, out = np.frombuffer(row["pairs"], np.uint32), []
+                context, hot = unpacked(row["contexts"], np.uint16), unpacked(row["common"], np.int16)
+                pairs, out = unpacked(row["pairs"], np.uint32), []
                 for tables, customers, tables0 in _seatings(row, totals, seed):
                     local = np.add.reduceat(tables, np.cumsum(pairs, dtype=np.int64) - pairs)
                     out += [[tables0[hot < 0].sum()], np.bincount(context, tables, CONTEXTS),
@@ -275,9 +294,9 @@ def _scores(totals: Totals, sweeps: list[Totals], seed: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for row in batch.to_pylist():
-                pairs = np.frombuffer(row["pairs"], np.uint32)
-                word, context = np.repeat(np.arange(len(pairs)), pairs), np.frombuffer(row["contexts"], np.uint16)
-                seen, hot = np.frombuffer(row["seen"], np.uint32).astype(float), np.frombuffer(row["common"], np.int16)
+                pairs = unpacked(row["pairs"], np.uint32)
+                word, context = np.repeat(np.arange(len(pairs)), pairs), unpacked(row["contexts"], np.uint16)
+                seen, hot = unpacked(row["seen"], np.uint32).astype(float), unpacked(row["common"], np.int16)
                 count = np.bincount(word, seen, len(pairs))
                 if len(totals.common_count):
                     count = np.where(hot >= 0, totals.common_count[hot], count)
@@ -290,14 +309,14 @@ def _scores(totals: Totals, sweeps: list[Totals], seed: int):
                     base = np.where(count > 0, known, room * NOVEL) / (STRENGTH + now.parent_customers)
                     chance += (seen - now.discount * tables + (STRENGTH + now.discount * now.tables[context]) * base[word]) / (
                         STRENGTH + now.customers[context])
-                times = np.frombuffer(row["tokens"], np.uint32)
-                docs = np.frombuffer(row["docs"], np.uint32 if len(row["blocks"]) < 1 << 16 else np.uint64)
+                times = unpacked(row["tokens"], np.uint32)
+                docs = unpacked(row["docs"], np.uint32 if len(row["blocks"]) < 1 << 16 else np.uint64)
                 keys, at = np.unique(docs, return_inverse=True)
                 sums = [np.bincount(at, np.repeat(x, times), len(keys))
                         for x in (np.log10(chance / len(sweeps)), np.log10(count[word] + 1), count[word] > 0)]
                 sums = [x.astype(kind) for x, kind in zip(sums, _SUMS.values())]
                 edges = np.searchsorted(keys >> np.array(16, keys.dtype), np.arange(len(row["blocks"]) + 1))
-                cut = lambda x: pa.array([x[a:b].tobytes() for a, b in zip(edges, edges[1:])], pa.binary())
+                cut = lambda x: pa.array([packed(x[a:b]) for a, b in zip(edges, edges[1:])], pa.binary())
                 yield pa.RecordBatch.from_arrays([pa.array(row["blocks"], pa.int64()), cut((keys & np.array(65535, keys.dtype)).astype(np.uint16)),
                                                   *map(cut, sums)], ["block", "docs", "score", "base", "known"])
 
@@ -311,10 +330,10 @@ def _by_document(table: pa.Table) -> pa.Table:
     out = np.zeros((3, len(about["ids"])))
     for r in rows:
         if r["ids"] is None:
-            at = np.frombuffer(r["docs"], np.uint16)
+            at = unpacked(r["docs"], np.uint16)
             for k, (name, kind) in enumerate(_SUMS.items()):
-                out[k, at] += np.frombuffer(r[name], kind)  # a document is named once a row
-    return pa.table({"row": pa.array(about["ids"], pa.int64()), "n_tokens": np.frombuffer(about["sizes"], np.int64),
+                out[k, at] += unpacked(r[name], kind)  # a document is named once a row
+    return pa.table({"row": pa.array(about["ids"], pa.int64()), "n_tokens": unpacked(about["sizes"], np.int64),
                      "score": out[0], "base": out[1], "n_known": out[2].astype(np.int64)})
 
 

@@ -223,6 +223,13 @@ def test_language_model_beats_unigrams_on_new_texts(docs, rows, empty):
     assert lm.score_texts(docs, F.lit(False)).agg(F.max("train_tokens")).first()[0] == 0
 
 
+def test_packed_arrays_round_trip():
+    for kind in (np.uint16, np.uint32, np.uint64, np.float32):
+        for values in (np.array([], kind), np.array([7], kind), np.arange(1000).astype(kind)[::3]):
+            again = lm.unpacked(lm.packed(values), kind)
+            assert again.dtype == kind and again.tolist() == values.tolist()
+
+
 def test_tables_of_customers():
     draw = np.random.default_rng(0)
     tables = lm.draw_tables(np.repeat([0, 1, 2, 500], 20_000), np.full(80_000, 0.5), 0.4, draw).reshape(4, -1)
