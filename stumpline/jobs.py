@@ -19,10 +19,6 @@ from stumpline.sources import documents, landing, tables
 from stumpline.streaming import ingest
 
 
-# The landed-records file in a folder of stored tables.
-LANDED_FILES = "match_docs.parquet"
-
-
 def _fact(spark, folder):
     return tables.read_table(spark, folder, "match_innings")
 
@@ -39,6 +35,12 @@ def _raw_docs(spark, folder, json_names_only=False):
     return documents.documents_of(tables.read_landed(spark, folder), json_names_only)
 
 
+def _ingest_all(spark, folder, root):
+    """Stream the landed records, be they one file or a folder of parts, into the raw table under ``root``."""
+    ingest.run_raw_ingest(spark, tables.table_path(spark, folder, "match_docs"), f"{root}/raw",
+                          f"{root}/ingest_checkpoint")
+
+
 # ------------------------------------------------------------- statistics
 
 def batting_summary(spark: SparkSession, folder: str) -> DataFrame:
@@ -58,8 +60,8 @@ def player_statistics(spark: SparkSession, folder: str) -> DataFrame:
 
 def player_statistics_view(spark: SparkSession, folder: str) -> DataFrame:
     """Player statistics published as the view ``player_statistics``, read once."""
-    root = folder.rstrip("/")
-    return analytics.player_statistics_view(spark, f"{root}/match_innings.parquet", f"{root}/match_info.parquet")
+    return analytics.player_statistics_view(spark, tables.table_path(spark, folder, "match_innings"),
+                                            tables.table_path(spark, folder, "match_info"))
 
 
 def top_players_by_runs(spark: SparkSession, folder: str) -> DataFrame:
@@ -229,7 +231,7 @@ def inspect_match_info(spark: SparkSession, folder: str) -> DataFrame:
 def raw_stream_ingest(spark: SparkSession, folder: str) -> DataFrame:
     """Continuous ingest of the landed files into a new raw table (run to completion)."""
     root = scratch_folder(spark, "stream")
-    ingest.run_raw_ingest(spark, folder, f"{root}/raw", f"{root}/ingest_checkpoint", glob=LANDED_FILES)
+    _ingest_all(spark, folder, root)
     return documents.read_raw(spark, f"{root}/raw")
 
 
@@ -241,7 +243,7 @@ def ingest_backlog(spark: SparkSession, folder: str) -> DataFrame:
 def raw_change_feed(spark: SparkSession, folder: str) -> DataFrame:
     """Every row the raw change feed delivers after a full continuous ingest."""
     root = scratch_folder(spark, "feed")
-    ingest.run_raw_ingest(spark, folder, f"{root}/raw", f"{root}/ingest_checkpoint", glob=LANDED_FILES)
+    _ingest_all(spark, folder, root)
     return ingest.consume_change_feed(spark, f"{root}/raw", f"{root}/feed_checkpoint", f"{root}/delivered")
 
 
@@ -300,7 +302,7 @@ def staging_batch_refresh(spark: SparkSession, folder: str) -> DataFrame:
 def staging_stream_refresh(spark: SparkSession, folder: str) -> DataFrame:
     """Stream-driven staging refresh; the staged row counts of the last micro-batch."""
     root = scratch_folder(spark, "stream-staging")
-    ingest.run_raw_ingest(spark, folder, f"{root}/raw", f"{root}/ingest_checkpoint", glob=LANDED_FILES)
+    _ingest_all(spark, folder, root)
     counts = ingest.run_staging_refresh(spark, f"{root}/raw", _defaults(spark, folder), f"{root}/staging",
                                         f"{root}/staging_checkpoint")
     return quality.counts_frame(spark, counts)
@@ -453,7 +455,7 @@ def warehouse_incremental_load(spark: SparkSession, folder: str) -> DataFrame:
 def warehouse_stream_refresh(spark: SparkSession, folder: str) -> DataFrame:
     """Keep the given warehouse current from the raw change feed; final table sizes."""
     root = scratch_folder(spark, "stream-warehouse")
-    ingest.run_raw_ingest(spark, folder, f"{root}/raw", f"{root}/ingest_checkpoint", glob=LANDED_FILES)
+    _ingest_all(spark, folder, root)
     wh = warehouse.Warehouse(spark, f"{root}/dw", base=folder)
     ingest.run_warehouse_refresh(spark, f"{root}/raw", _defaults(spark, folder), wh, f"{root}/staging",
                                  f"{root}/warehouse_checkpoint")

@@ -3,7 +3,8 @@
 A landed file is a *document* when its text is exactly one JSON value, that
 value is an object, and no object inside it repeats a key.  Everything else
 (empty files, truncated text, two documents in one file, a root array, a
-repeated key) is set aside, and the loads carry on without it.
+repeated key) is set aside, and the loads carry on without it.  A document that
+is too large to be stored is no such case: the load then fails and names it.
 """
 
 from __future__ import annotations
@@ -18,6 +19,13 @@ from stumpline import schemas
 from stumpline.sources import tables
 from stumpline.sources.landing import first_landings, is_json_name
 
+#: Texts of fewer bytes always fit into a variant; larger ones that Spark rejects may be valid all the same.
+LARGE_TEXT = 16 << 20
+
+
+class DocumentTooLarge(ValueError):
+    """Raised when valid documents exceed what a variant can hold."""
+
 
 def _document_from(text: Column, as_list: Column) -> Column:
     first = F.try_variant_get(as_list, "$[0]", "variant")
@@ -101,25 +109,44 @@ JSON value), ``not_object``, ``repeated_key``.
 
 
 def _reason_udf():
-    classify = _text_classifier()
+    """Names the reason for a rejected text; NULL for a document that is only too large."""
+    classify, large = _text_classifier(), LARGE_TEXT
 
     def reasons(texts: pd.Series) -> pd.Series:
-        return texts.map(lambda t: classify(t) or "invalid_json")
+        return texts.map(lambda t: classify(t) or (None if len(t.encode()) >= large else "invalid_json"))
 
     return F.pandas_udf(reasons, StringType())
 
 
+def _rejected(landed: DataFrame) -> DataFrame:
+    checked = parse_documents(landed.withColumn("text", F.col("raw_file")), "text", "doc")
+    return checked.where(F.col("doc").isNull()).drop("doc")
+
+
+def large_and_rejected() -> Column:
+    """Whether a parsed row, with its text's bytes in ``size``, may be a document too large to be stored."""
+    return F.col("raw_file").isNull() & (F.col("size") >= LARGE_TEXT)
+
+
+def check_large(landed: DataFrame, sample: int = 20) -> None:
+    """Fail, naming up to ``sample`` of them, if any landed text is a valid document too large to be stored."""
+    rejected = _rejected(landed.where(F.octet_length("raw_file") >= LARGE_TEXT).select("filename", "raw_file"))
+    names = (rejected.select("filename", _reason_udf()("raw_file").alias("reason"))
+             .where(F.col("reason").isNull()).limit(sample).collect())
+    if names:
+        raise DocumentTooLarge("valid documents too large to be stored: " + ", ".join(str(r.filename) for r in names))
+
+
 def bad_landings(landed: DataFrame) -> DataFrame:
     """Distinct (filename, landed_at) landings whose text is not a document, with the reason.
 
     Validity is decided in the JVM; only the rejected texts, normally few,
     go through Python to name the reason.
     """
-    distinct = landed.select("filename", "landed_at", "raw_file").distinct()
-    checked = parse_documents(distinct.withColumn("text", F.col("raw_file")), "text", "doc")
-    rejected = checked.where(F.col("doc").isNull()).select("filename", "landed_at", "raw_file")
+    rejected = _rejected(landed.select("filename", "landed_at", "raw_file").distinct())
     return (rejected.select("filename", "landed_at", _reason_udf()("raw_file").alias("reason"))
-            .groupBy("filename", "landed_at").agg(F.min("reason").alias("reason")))
+            .groupBy("filename", "landed_at").agg(F.min("reason").alias("reason"))
+            .where(F.col("reason").isNotNull()))
 
 
 def quarantine_bad_documents(landed: DataFrame, quarantine_path: str) -> DataFrame:
@@ -157,16 +184,21 @@ def bulk_load_raw(landed: DataFrame, raw_path: str) -> dict:
     Every file name is loaded at most once: names already in the table are
     skipped, and so are malformed files (counted, never failing the load).
     Each run writes one new ``load_id`` part.  Returns the counts of the run.
+    Raises :class:`DocumentTooLarge` after loading the rest if a valid document
+    cannot be stored.
     """
     spark = landed.sparkSession
     load_id = tables.next_part(spark, raw_path, schemas.RAW_DATA)
     firsts = first_landings(landed, known=read_raw(spark, raw_path))
-    tagged = parse_documents(firsts.select("filename", "raw_file"))
+    tagged = parse_documents(firsts.select("filename", "raw_file", F.octet_length("raw_file").alias("size")))
     obs = Observation()
-    tagged = tagged.observe(obs, F.count(F.lit(1)).alias("names"), F.count("raw_file").alias("documents"))
+    tagged = tagged.observe(obs, F.count(F.lit(1)).alias("names"), F.count("raw_file").alias("documents"),
+                            F.count_if(large_and_rejected()).alias("large"))
     # The filter sits after the observation, so the parse is not repeated inside it.
-    loaded = tables.write_part(tagged.where(F.col("raw_file").isNotNull()), raw_path, load_id)
+    loaded = tables.write_part(tagged.where(F.col("raw_file").isNotNull()).drop("size"), raw_path, load_id)
     counts = obs.get
+    if counts["large"]:
+        check_large(firsts)
     return {"load_id": load_id, "loaded": loaded, "malformed": counts["names"] - counts["documents"]}
 
 

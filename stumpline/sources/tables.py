@@ -14,22 +14,36 @@ from pyspark.sql.types import LongType, StringType, StructField, StructType
 from stumpline import schemas
 
 
-def read_table(spark: SparkSession, folder: str, name: str, columns: list[str] | None = None) -> DataFrame:
-    """Read table ``name`` from ``folder``, optionally pruned to ``columns``.
+#: Tables whose every load is complete: only the latest one counts.
+SNAPSHOTS = ("players",)
 
-    The table is ``<name>.parquet`` or, in a warehouse that these jobs built,
-    the folder ``<name>`` with all its loads.  Players are kept there as
-    snapshots: read them through ``warehouse.Warehouse``.
-    """
-    root = folder.rstrip("/")
+
+def _open(spark: SparkSession, folder: str, name: str) -> tuple[str, DataFrame]:
+    path = f"{folder.rstrip('/')}/{name}"
     try:
-        df = spark.read.parquet(f"{root}/{name}.parquet")
+        return f"{path}.parquet", spark.read.parquet(f"{path}.parquet")
     except AnalysisException as error:
         if error.getCondition() != "PATH_NOT_FOUND":
             raise
-        df = spark.read.parquet(f"{root}/{name}")
-        if "load_id" in df.columns:
-            df = df.where(F.col("load_id") > EMPTY_PART).drop("load_id")
+        return path, spark.read.parquet(path)
+
+
+def table_path(spark: SparkSession, folder: str, name: str) -> str:
+    """Where ``folder`` keeps table ``name``: ``<name>.parquet`` or, in a built warehouse, ``<name>``."""
+    return _open(spark, folder, name)[0]
+
+
+def read_table(spark: SparkSession, folder: str, name: str, columns: list[str] | None = None) -> DataFrame:
+    """Read table ``name`` from ``folder``, optionally pruned to ``columns``.
+
+    The table is ``<name>.parquet`` or, in a warehouse that these jobs built,
+    the folder ``<name>`` with all its loads; of players, which each load
+    writes anew, the latest load.
+    """
+    path, df = _open(spark, folder, name)
+    if not path.endswith(".parquet") and "load_id" in df.columns:
+        first = df.agg(F.max("load_id")).first()[0] if name in SNAPSHOTS else None
+        df = df.where(F.col("load_id") >= F.lit(EMPTY_PART + 1 if first is None else first)).drop("load_id")
     return df.select(*columns) if columns else df
 
 

@@ -76,10 +76,13 @@ def ingest_batch(batch: DataFrame, batch_id: int, raw_path: str, log_path: str)
     # Names that a bulk load brought in are known too; this batch's own part may be left from a failed attempt.
     known = log.select("filename").union(raw.where(F.col("load_id") != part).select("filename")).distinct()
     seen = _known_among(known, candidates)
-    tagged = documents.parse_documents(landing.first_landings(candidates, known=seen)).persist()
+    firsts = landing.first_landings(candidates, known=seen)
+    tagged = documents.parse_documents(firsts.withColumn("size", F.octet_length("raw_file"))).persist()
     try:
         tables.write_part(tagged.where(F.col("raw_file").isNotNull()).select("filename", "raw_file"),
                           raw_path, part)
+        if not tagged.where(documents.large_and_rejected()).isEmpty():
+            documents.check_large(firsts)
         tables.write_part(tagged.select("filename", "landed_at", F.col("raw_file").isNotNull().alias("valid")),
                           log_path, part)
     finally:
