@@ -3,9 +3,12 @@
 Each pass gives every vector a 64-bit key, the signs of 64 random projections,
 and sorts all vectors by it.  Similar vectors share long key prefixes and so
 end up close together; each vector is compared with a bounded window of those
-that follow it.  Pairs verified in any pass are united into components.  Every
-link lies inside a component, so each vector's links are then counted exactly
-by comparing the vectors of each component in blocks.
+that follow it.  Pairs verified in any pass are united into components.  Where
+more vectors share a key prefix than a window holds, all of them are compared
+in blocks, except within the component that most of them already belong to; so
+neither a vector's number of partners nor a crowded direction limits what is
+found.  Every link lies inside a component, so each vector's links are then
+counted exactly by comparing the vectors of each component in blocks.
 """
 
 from __future__ import annotations
@@ -28,14 +31,18 @@ BLOCK = 2048
 MISS = 1e-4
 
 
+def prefix_bits(rows: int, window: int = WINDOW) -> int:
+    """Length of the key prefix that about half a window of ``rows`` evenly spread vectors have in common."""
+    return max(1, math.ceil(math.log2(max(2.0, 2 * rows / window))))
+
+
 def pass_count(rows: int, cosine: float, window: int = WINDOW, miss: float = MISS) -> int:
     """Passes for ``rows`` vectors, so that the chance to miss a pair is alike at every size.
 
-    Two vectors meet in a pass if they share the prefix that about ``window``
-    vectors have in common; each bit agrees with a chance of ``1 - angle / pi``.
+    Two vectors meet in a pass if they share the prefix of :func:`prefix_bits`,
+    however many others do; each bit agrees with a chance of ``1 - angle / pi``.
     """
-    bits = max(1, math.ceil(math.log2(max(2.0, 2 * rows / window))))
-    meet = (1 - math.acos(cosine) / math.pi) ** bits
+    meet = (1 - math.acos(cosine) / math.pi) ** prefix_bits(rows, window)
     return math.ceil(math.log(miss) / math.log(1 - meet))
 
 
@@ -103,6 +110,48 @@ def _search(window: int, cosine: float):
     return run
 
 
+def _across(cosine: float):
+    """A group function: the pairs of components that links between block ``i`` and block ``j`` unite."""
+
+    def run(table: pa.Table) -> pa.Table:
+        component, block = np.asarray(table.column("component")), np.asarray(table.column("block"))
+        first, second = block == table.column("i")[0].as_py(), block == table.column("j")[0].as_py()
+        found = [np.zeros((0, 2), np.int64)]
+        for at, x in _matrix(table.column("unit")):
+            left, right = np.flatnonzero(first[at]), np.flatnonzero(second[at])
+            for k in range(0, len(left), 512):
+                p, q = np.nonzero(x[left[k : k + 512]] @ x[right].T >= cosine)
+                a, b = component[at[left[k + p]]], component[at[right[q]]]
+                found.append(np.unique(np.stack([a, b], axis=1)[a != b], axis=0))
+        a, b = np.concatenate(found).T
+        return pa.table({"a": a, "b": b})
+
+    return run
+
+
+def _crowded(places: DataFrame, components: DataFrame, units: DataFrame, window: int, cosine: float) -> DataFrame:
+    """``a, b``: components that links unite among vectors whose ``prefix`` more share than a window holds.
+
+    Vectors of a run's largest component are compared with the others only.
+    """
+    run = ["turn", "prefix"]
+    full = places.groupBy(run).agg(F.count("*").alias("rows")).where(F.col("rows") > window + 1)
+    members = (places.select(*run, "id").join(full.select(run), run)
+               .join(components.withColumnRenamed("node", "id"), "id", "left").withColumn("component", F.coalesce("component", "id")))
+    members = stored(members, "crowded-vectors")
+    largest = (members.groupBy(*run, "component").agg(F.count("*").alias("n")).groupBy(run)
+               .agg(F.sum("n").alias("rows"), F.max(F.struct("n", "component")).alias("top")).where("rows > top.n")
+               .select(*run, F.col("top.component").alias("main"), F.ceil((F.col("rows") - F.col("top.n")) / BLOCK).cast("int").alias("others"),
+                       F.ceil(F.col("top.n") / BLOCK).cast("int").alias("mains")))
+    # Blocks of the others come first; each meets itself and all blocks after it.
+    inside, spread = F.col("component") == F.col("main"), F.xxhash64("id")
+    placed = (members.join(largest, run)
+              .withColumn("block", F.when(inside, F.col("others") + F.pmod(spread, F.col("mains"))).otherwise(F.pmod(spread, F.col("others"))).cast("int"))
+              .withColumn("with", F.explode(F.sequence(F.lit(0), F.col("others") - 1 + F.when(inside, 0).otherwise(F.col("mains"))))))
+    pairs = placed.select(*run, "id", "component", "block", F.least("block", "with").alias("i"), F.greatest("block", "with").alias("j"))
+    return pairs.join(units, "id").groupBy(*run, "i", "j").applyInArrow(_across(cosine), "a long, b long").distinct()
+
+
 def _count(cosine: float):
     """A group function: how many vectors of the other block each vector is linked with."""
 
@@ -134,11 +183,13 @@ def embedding_links(vectors: DataFrame, id_col: str = "vec_id", vector_col: str
     rows = vectors.select(F.col(f"`{id_col}`").cast("long").alias("id"), F.col(f"`{vector_col}`").alias("vector"))
     units = stored(rows.where("id is not null").mapInArrow(_units, "id long, unit binary")
                    .groupBy("id").agg(F.min("unit").alias("unit")).where("unit is not null"), "units")
-    passes = pass_count(units.count(), cosine, window)
+    size = units.count()
+    passes = pass_count(size, cosine, window)
     parts = int(vectors.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     ordered = (units.mapInArrow(_keys(passes, seed), "turn int, key long, id long")
                .repartitionByRange(parts, "turn", "key", "id").sortWithinPartitions("turn", "key", "id"))
-    places = assign_surrogate_keys(ordered, "place", start_after=-1).select("place", "turn", "id")
+    places = assign_surrogate_keys(ordered, "place", start_after=-1).select(
+        "place", "turn", F.shiftright("key", 64 - prefix_bits(size, window)).alias("prefix"), "id")
     # Each block of places also gets the first ones of the next block, as neighbours only.
     block = F.floor(F.col("place") / BLOCK)
     blocks = places.select("place", "turn", "id", F.explode(F.when(
@@ -148,6 +199,10 @@ def embedding_links(vectors: DataFrame, id_col: str = "vec_id", vector_col: str
     found = (blocks.select("place", "turn", "id", "x.block", "x.own").join(units, "id")
              .groupBy("block").applyInArrow(_search(window, cosine), "a long, b long"))
     components = stored(connected_components(found), "vector-groups")
+    united = stored(_crowded(places, components, units, window, cosine), "united-groups")
+    if not united.isEmpty():
+        links = components.select(F.col("node").alias("a"), F.col("component").alias("b")).union(united)
+        components = stored(connected_components(links), "vector-groups")
     # All links of a vector lie in its component: compare every block of it with itself and each other one.
     sizes = components.groupBy("component").agg(F.ceil(F.count("*") / BLOCK).cast("int").alias("blocks"))
     placed = (components.join(sizes, "component")

@@ -109,6 +109,18 @@ def test_embedding_links_agree_with_all_pairs(spark):
     assert all(found[r[0]] == (0, r[0]) for r in odd)
 
 
+def test_one_vector_links_with_more_copies_than_windows_hold(spark, monkeypatch):
+    monkeypatch.setattr(embeddings, "BLOCK", 64)
+    copies = 400
+    vectors = np.eye(copies + 1) * np.sqrt(1 - 0.97**2)  # each copy is near the first vector, but not near another copy
+    vectors[:, 0] = 0.97
+    vectors[0] = np.eye(copies + 1)[0]
+    turned = vectors @ np.linalg.qr(np.random.default_rng(2).standard_normal(vectors.shape))[0]
+    table = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(turned)], "vec_id long, embedding array<double>")
+    found = {r.id: (r.n_links, r.component) for r in embeddings.embedding_links(table, window=2).collect()}
+    assert found == {0: (copies, 0)} | {i: (1, 0) for i in range(1, copies + 1)}
+
+
 def test_shards_are_even_and_a_changed_map_moves_little(spark, docs, rows, empty):
     found = sharding.shard_documents(docs.where("doc_id < 900"), shards=4).toPandas()
     sizes = found.groupby("shard")["size"].sum()
