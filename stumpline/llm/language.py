@@ -4,6 +4,10 @@ Each language has a probability for every piece of one fixed public vocabulary,
 fitted to labelled texts by expectation maximisation.  A word's probability in a
 language is the sum over all ways to cut it into pieces, so no single
 segmentation has to be right, and a text's is the product over its words.
+
+Which learned language fits best says nothing about whether it fits at all: for
+that, a text's log probability per character is held against the range of
+labelled texts that a model of other labelled texts has scored.
 """
 
 from __future__ import annotations
@@ -15,7 +19,7 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
-from pyspark.sql.types import DoubleType, StringType, StructField, StructType
+from pyspark.sql.types import BooleanType, DoubleType, StringType, StructField, StructType
 
 from stumpline.llm.lattice import BLOCK_WORDS, Vocabulary, expected_counts, forward
 from stumpline.llm.segmentation import model_path
@@ -26,6 +30,10 @@ UNKNOWN = "und"
 #: About how many labelled texts each language is fitted to.
 TEXTS_PER_LANGUAGE = 600
 _KEPT_WORDS = 150_000
+#: Standard errors by which a text's mean may fall short by chance, and nats a character that every range spans below its median.
+_ERRORS, _SPAN = 3.0, 1.25
+#: A word counts as this many characters at most, so that one long key or address does not decide about a short text.
+_LONGEST = 10
 
 
 def spaced_words(found: Words, which: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -40,11 +48,39 @@ def spaced_words(found: Words, which: np.ndarray) -> tuple[np.ndarray, np.ndarra
 
 @dataclass
 class LanguageModel:
-    """Piece probabilities (pieces x languages) and the languages' shares."""
+    """Piece probabilities (pieces x languages), the languages' shares, and their :func:`usual_range` (languages x 2)."""
 
     languages: list[str]
     prob: np.ndarray
     prior: np.ndarray
+    usual: np.ndarray
+
+
+def characters(found: Words) -> np.ndarray:
+    """Characters of each word, with the space before it."""
+    begun = np.concatenate([[0], np.cumsum((found.data & 0xC0) != 0x80)])
+    return begun[found.end] - begun[found.start] + 1
+
+
+def _reached(total: np.ndarray, size: np.ndarray, spread: np.ndarray | float) -> np.ndarray:
+    """The highest log probability per character that texts of ``size`` characters may have but for chance."""
+    size = np.maximum(size, 1)
+    return total / size + _ERRORS * np.sqrt(spread / size)
+
+
+def usual_range(log_prob: np.ndarray, size: np.ndarray, row: np.ndarray) -> tuple[float, float]:
+    """How words' log probabilities spread per character, and the least that texts of the language reach.
+
+    The range ends as far below the lowest hundredth of the texts as that lies
+    below the median, so that a few mislabelled texts do not open it.
+    """
+    if not len(row):
+        return 0.0, -np.inf
+    log_prob, size = log_prob * np.minimum(1, _LONGEST / size), np.minimum(size, _LONGEST)
+    spread = float(((log_prob - log_prob.sum() / size.sum() * size) ** 2).sum() / size.sum())
+    _, at = np.unique(row, return_inverse=True)
+    low, middle = np.quantile(_reached(np.bincount(at, log_prob), np.bincount(at, size), spread), [0.01, 0.5])
+    return spread, float(min(2 * low - middle, middle - _SPAN))
 
 
 def fit_pieces(vocabulary: Vocabulary, data: np.ndarray, offsets: np.ndarray, weight: np.ndarray, turns: int = 2,
@@ -75,23 +111,36 @@ def fit(labelled: DataFrame, vocabulary: Vocabulary, text_col: str = "text", lan
 
     def one(key: tuple, group: pd.DataFrame) -> pd.DataFrame:
         batch = pa.RecordBatch.from_pandas(group[["text"]], pa.schema([("text", pa.string())]), preserve_index=False)
-        data, offsets, weight = [], [np.zeros(1, np.int64)], []
-        for _, raw, rows_ in chunks(batch, "text"):
+        data, offsets, weight, learned, tested, seen = [], [np.zeros(1, np.int64)], [], [], [], 0
+        for part, raw, rows_ in chunks(batch, "text"):
             found = words(raw, rows_, NON_LETTERS, LOWER)
-            _, first, n = np.unique(found.hash, return_index=True, return_counts=True)
+            _, first, at, n = np.unique(found.hash, return_index=True, return_inverse=True, return_counts=True)
             flat, edges = spaced_words(found, first)
+            test = (found.row + seen) % 2 == 1
+            tested.append((at[test] + sum(map(len, weight)), characters(found)[test], found.row[test] + seen))
+            learned.append(n - np.bincount(at[test], minlength=len(n)))
             offsets.append(edges[1:] + offsets[-1][-1])
             data.append(flat)
             weight.append(n)
-        prob = fit_pieces(shared.value, np.concatenate(data), np.concatenate(offsets), np.concatenate(weight))
-        return pd.DataFrame({"lang": [key[0]], "prob": [prob]})
-
-    fitted = {r["lang"]: np.array(r["prob"]) for r in sample.select(F.col(lang_col).alias("lang"), F.col(text_col).alias("text"))
-              .groupBy("lang").applyInPandas(one, "lang string, prob array<double>").collect()}  # a bounded row a language
+            seen += part.num_rows
+        data, offsets = np.concatenate(data), np.concatenate(offsets)
+        prob = fit_pieces(shared.value, data, offsets, np.concatenate(weight))
+        # Every other text is scored by a model of the rest: texts that a model has learned fit it too well.
+        half = fit_pieces(shared.value, data, offsets, np.concatenate(learned))
+        word, size, row = map(np.concatenate, zip(*tested))
+        log_prob = np.zeros(len(offsets) - 1)
+        for i in range(0, len(log_prob), BLOCK_WORDS):
+            edges = offsets[i : i + BLOCK_WORDS + 1]
+            lattice = forward(shared.value, data, edges[:-1], edges[1:], half[:, None])
+            log_prob[i + lattice.order] = lattice.log_prob[:, 0]
+        return pd.DataFrame({"lang": [key[0]], "prob": [prob], "usual": [usual_range(log_prob[word], size, row)]})
+
+    fitted = {r["lang"]: (np.array(r["prob"]), r["usual"]) for r in sample.select(F.col(lang_col).alias("lang"), F.col(text_col).alias("text"))
+              .groupBy("lang").applyInPandas(one, "lang string, prob array<double>, usual array<double>").collect()}  # a bounded row a language
     languages = sorted(fitted)
     prior = np.array([counts[k] for k in languages], float)
-    return LanguageModel(languages, np.stack([fitted[k] for k in languages], axis=1) if languages else np.zeros((len(vocabulary.pieces), 0)),
-                         prior / max(prior.sum(), 1.0))
+    return LanguageModel(languages, np.stack([fitted[k][0] for k in languages], axis=1) if languages else np.zeros((len(vocabulary.pieces), 0)),
+                         prior / max(prior.sum(), 1.0), np.array([fitted[k][1] for k in languages], float).reshape(-1, 2))
 
 
 class _WordScores:
@@ -125,7 +174,7 @@ class _WordScores:
 
 
 def _predicted(documents: DataFrame, vocabulary: Vocabulary, model: LanguageModel, text_col: str, carried: list[str]) -> DataFrame:
-    """The carried columns as ``c0, c1, ...``, then ``lang_pred`` and ``lang_score``."""
+    """The carried columns as ``c0, c1, ...``, then ``lang_pred``, ``lang_score`` and ``usual``: whether that language fits."""
     small_batches(documents.sparkSession)
     shared = documents.sparkSession.sparkContext.broadcast((vocabulary, model))  # pieces x languages numbers
     columns, fields, _ = numbered(documents, carried)
@@ -137,6 +186,7 @@ def _predicted(documents: DataFrame, vocabulary: Vocabulary, model: LanguageMode
             for part, data, offsets in chunks(batch, "_text"):
                 found = words(data, offsets, NON_LETTERS, LOWER)
                 best, score = np.full(part.num_rows, len(names) - 1), np.zeros(part.num_rows)
+                usual = np.zeros(part.num_rows, bool)
                 has = found.counts() > 0
                 if len(names) > 1 and has.any():
                     each, word = scores(found)
@@ -144,11 +194,17 @@ def _predicted(documents: DataFrame, vocabulary: Vocabulary, model: LanguageMode
                     share = np.exp(total - total.max(axis=1, keepdims=True))
                     best[has] = total.argmax(axis=1)[has]
                     score[has] = (1 / share.sum(axis=1))[has]
-                yield pa.RecordBatch.from_arrays([*(part.column(f.name) for f in fields), pa.array(names[best], pa.string()), pa.array(score)],
-                                                 [*(f.name for f in fields), "lang_pred", "lang_score"])
+                    spread, least = shared.value[1].usual[best[has]].T
+                    size = characters(found)
+                    own = each[word, best[found.row]] * np.minimum(1, _LONGEST / size)
+                    own, size = (np.bincount(found.row, x, part.num_rows)[has] for x in (own, np.minimum(size, _LONGEST)))
+                    usual[has] = _reached(own, size, spread) >= least
+                yield pa.RecordBatch.from_arrays([*(part.column(f.name) for f in fields), pa.array(names[best], pa.string()), pa.array(score), pa.array(usual)],
+                                                 [*(f.name for f in fields), "lang_pred", "lang_score", "usual"])
 
     rows = documents.select(*columns, F.col(f"`{text_col}`").alias("_text"))
-    return rows.mapInArrow(run, StructType([*fields, StructField("lang_pred", StringType()), StructField("lang_score", DoubleType())]))
+    return rows.mapInArrow(run, StructType([*fields, StructField("lang_pred", StringType()), StructField("lang_score", DoubleType()),
+                                            StructField("usual", BooleanType())]))
 
 
 def predict(documents: DataFrame, vocabulary: Vocabulary, model: LanguageModel, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -161,11 +217,13 @@ def predict(documents: DataFrame, vocabulary: Vocabulary, model: LanguageModel,
     return _predicted(documents, vocabulary, model, text_col, [id_col]).select(F.col("c0").alias("id"), "lang_pred", "lang_score")
 
 
-def in_known_languages(documents: DataFrame, vocabulary: Vocabulary, model: LanguageModel, text_col: str = "text",
-                       least: float = 0.5) -> DataFrame:
-    """The rows whose text is in one of the model's languages with a probability of ``least`` or more."""
+def in_known_languages(documents: DataFrame, vocabulary: Vocabulary, model: LanguageModel, text_col: str = "text") -> DataFrame:
+    """The rows whose text is as probable in one of the model's languages as labelled texts are.
+
+    Texts that several of the languages share stay.
+    """
     found = _predicted(documents, vocabulary, model, text_col, documents.columns)
-    return found.where((F.col("lang_pred") != UNKNOWN) & (F.col("lang_score") >= least)).select(*numbered(documents, documents.columns)[2])
+    return found.where("usual").select(*numbered(documents, documents.columns)[2])
 
 
 def held_out(id_col: str, parts: int, part: int) -> Column:

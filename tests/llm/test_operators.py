@@ -201,6 +201,22 @@ def test_languages_of_held_out_texts(spark, empty):
     assert language.predict(texts_, vocabulary, language.fit(empty, vocabulary)).where("lang_pred != 'und'").count() == 0
 
 
+def test_only_texts_in_unlearned_languages_are_dropped(spark):
+    draw = random.Random(6)
+    parts = {"xx": ["ka", "ko", "ti", "ru"], "yy": ["sch", "ung", "ein", "ver"]}
+    shared = ["solo", "mana", "pile"]
+    text = lambda k, n: " ".join(draw.choice(shared) if draw.random() < 0.3 else "".join(draw.choices(parts[k], k=3)) for _ in range(n))
+    labelled = spark.createDataFrame([(i, text(k, 30), k) for i in range(200) for k in [("xx", "yy")[i % 2]]], "doc_id long, text string, lang string")
+    vocabulary = Vocabulary.load(segmentation.model_path())
+    model = language.fit(labelled, vocabulary)
+    # Made-up texts: two of the learned languages, one that both share, then two foreign ones and letter junk.
+    new = [text("xx", 12), text("yy", 12), "solo mana pile", "Вчера вечером мы долго гуляли по берегу реки и говорили о погоде",
+           "昨天晚上我们沿着河边走了很久 谈论天气和书籍", "xqzkw vbnrt pqlkj zxcvw mnbvq wrtpl kjhgf dsqzx"]
+    found = language.in_known_languages(spark.createDataFrame(list(enumerate(new)), "doc_id long, text string"), vocabulary, model)
+    assert sorted(r.doc_id for r in found.collect()) == [0, 1, 2]
+    assert language.in_known_languages(labelled, vocabulary, model).count() == 200
+
+
 def test_segments_are_the_maximal_ones():
     draw = random.Random(3)
     for _ in range(200):
