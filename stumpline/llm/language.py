@@ -36,6 +36,11 @@ _ERRORS, _SPAN = 3.0, 1.25
 _LONGEST = 10
 
 
+def lettered(text: Column) -> Column:
+    """The text with a space for all signs beyond ASCII that are no letters, and for marks that follow no letter."""
+    return F.regexp_replace(text, r"(?<![\p{L}\p{M}])\p{M}+|[^\x00-\x7F\p{L}\p{M}]+", " ")
+
+
 def spaced_words(found: Words, which: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The bytes of some words, each after a space, and their offsets."""
     start, size = found.start[which], found.end[which] - found.start[which] + 1
@@ -135,7 +140,7 @@ def fit(labelled: DataFrame, vocabulary: Vocabulary, text_col: str = "text", lan
             log_prob[i + lattice.order] = lattice.log_prob[:, 0]
         return pd.DataFrame({"lang": [key[0]], "prob": [prob], "usual": [usual_range(log_prob[word], size, row)]})
 
-    fitted = {r["lang"]: (np.array(r["prob"]), r["usual"]) for r in sample.select(F.col(lang_col).alias("lang"), F.col(text_col).alias("text"))
+    fitted = {r["lang"]: (np.array(r["prob"]), r["usual"]) for r in sample.select(F.col(lang_col).alias("lang"), lettered(F.col(text_col)).alias("text"))
               .groupBy("lang").applyInPandas(one, "lang string, prob array<double>, usual array<double>").collect()}  # a bounded row a language
     languages = sorted(fitted)
     prior = np.array([counts[k] for k in languages], float)
@@ -202,7 +207,7 @@ def _predicted(documents: DataFrame, vocabulary: Vocabulary, model: LanguageMode
                 yield pa.RecordBatch.from_arrays([*(part.column(f.name) for f in fields), pa.array(names[best], pa.string()), pa.array(score), pa.array(usual)],
                                                  [*(f.name for f in fields), "lang_pred", "lang_score", "usual"])
 
-    rows = documents.select(*columns, F.col(f"`{text_col}`").alias("_text"))
+    rows = documents.select(*columns, lettered(F.col(f"`{text_col}`")).alias("_text"))
     return rows.mapInArrow(run, StructType([*fields, StructField("lang_pred", StringType()), StructField("lang_score", DoubleType()),
                                             StructField("usual", BooleanType())]))
 

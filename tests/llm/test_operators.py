@@ -201,6 +201,15 @@ def test_languages_of_held_out_texts(spark, empty):
     assert language.predict(texts_, vocabulary, language.fit(empty, vocabulary)).where("lang_pred != 'und'").count() == 0
 
 
+def test_signs_beyond_ascii_are_no_letters(spark):
+    vocabulary = Vocabulary.load(segmentation.model_path())
+    model = language.fit(spark.createDataFrame([(i, "été déjà là", "fr") for i in range(4)], "doc_id long, text string, lang string"), vocabulary)
+    signs = ["5 €", "— • …", "🎉 ❤\ufe0f 1\ufe0f\u20e3", "！？１", "\u00a0\u3000", "\u0301"]
+    rows = spark.createDataFrame(list(enumerate([*signs, "é", "e\u0301 €"])), "doc_id long, text string")
+    found = {r.id: (r.lang_pred, r.lang_score) for r in language.predict(rows, vocabulary, model).collect()}
+    assert found == {i: ("und", 0.0) for i in range(len(signs))} | {len(signs): ("fr", 1.0), len(signs) + 1: ("fr", 1.0)}
+
+
 def test_only_texts_in_unlearned_languages_are_dropped(spark):
     draw = random.Random(6)
     parts = {"xx": ["ka", "ko", "ti", "ru"], "yy": ["sch", "ung", "ein", "ver"]}
