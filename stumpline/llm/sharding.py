@@ -21,9 +21,11 @@ def slot_of(*keys: Column, slots: int = SLOTS) -> Column:
     return F.pmod(F.xxhash64(*keys), F.lit(slots)).cast("int")
 
 
-def slot_sizes(records: DataFrame) -> DataFrame:
-    """Bytes and rows of each slot, from records with ``virtual_slot`` and ``size``."""
-    return records.groupBy("virtual_slot").agg(F.sum("size").alias("bytes"), F.count("*").alias("rows"))
+def slot_sizes(records: DataFrame, slots: int = SLOTS) -> DataFrame:
+    """Bytes and rows of every slot, empty ones included, from records with ``virtual_slot`` and ``size``."""
+    every = records.sparkSession.range(slots).select(F.col("id").cast("int").alias("virtual_slot"))
+    found = records.groupBy("virtual_slot").agg(F.sum("size").alias("bytes"), F.count("*").alias("rows"))
+    return every.join(found, "virtual_slot", "left").na.fill(0, ["bytes", "rows"])
 
 
 def assign_slots(sizes: DataFrame, shards: int, previous: DataFrame | None = None, slack: float = 0.01) -> DataFrame:
@@ -32,7 +34,7 @@ def assign_slots(sizes: DataFrame, shards: int, previous: DataFrame | None = Non
     A shard of the previous version keeps its slots, smallest first, as long as
     they fit its fair share plus ``slack``.  The other slots, and all slots when
     there is no previous version, go one by one, largest first, to the shard
-    that holds least.  The work grows with the number of slots, not with the data.
+    that holds least; empty slots are dealt out in turn.  The work grows with the number of slots, not with the data.
     """
     spark = sizes.sparkSession
     if previous is None:
@@ -57,6 +59,7 @@ def assign_slots(sizes: DataFrame, shards: int, previous: DataFrame | None = Non
 
     def place(state: Column, slot: Column) -> Column:
         least = F.array_position(state["loads"], F.array_min(state["loads"])).cast("int") - 1
+        least = F.when(slot["bytes"] == 0, F.pmod(slot["virtual_slot"], F.lit(shards)).cast("int")).otherwise(least)
         return F.struct(
             F.transform(state["loads"], lambda x, i: x + F.when(i == least, slot["bytes"]).otherwise(F.lit(0)))
             .alias("loads"),
@@ -100,9 +103,7 @@ def shard_documents(documents: DataFrame, shards: int = 16, slots: int = SLOTS)
     slim = documents.select("doc_id", (F.octet_length(text) + F.lit(1)).cast("long").alias("size"),
                             F.crc32(text.cast("binary")).alias("text_crc32"))
     slim = stored(slim.withColumn("virtual_slot", slot_of(F.col("doc_id"), F.col("text_crc32"), slots=slots)), "shards")
-    slot_map = stored(assign_slots(slot_sizes(slim), shards), "slot-map")
-    if slot_map.isEmpty():
-        slot_map = slot_map.sparkSession.createDataFrame([(1, 0, 0, 0, 0)], MAP_SCHEMA)
+    slot_map = stored(assign_slots(slot_sizes(slim, slots), shards), "slot-map")
     return shard_records(slim, slot_map).select(
         "doc_id", "size", "text_crc32", F.lit("bytes").alias("law"), "shard", "slot",
         F.lit(None).cast("int").alias("grown_shard"), "virtual_slot", F.col("version").alias("map_version"))

@@ -134,6 +134,14 @@ def test_shards_are_even_and_a_changed_map_moves_little(spark, docs, rows, empty
     assert second.agg(F.max("version")).first()[0] == 2 and second.count() == 1000 and moved < 130
 
 
+def test_a_stored_map_has_a_place_for_later_records(spark):
+    records = lambda n: spark.range(n).select(F.col("id").alias("doc_id"), F.lit(1).alias("text_crc32"), F.lit(5).alias("size"),
+                                              sharding.slot_of(F.col("id"), slots=64).alias("virtual_slot"))
+    slot_map = sharding.assign_slots(sharding.slot_sizes(records(3), 64), 4).cache()
+    assert sharding.shard_records(records(500), slot_map).count() == 500
+    assert {r.shard for r in slot_map.where("rows = 0").collect()} == {0, 1, 2, 3}
+
+
 def test_mix_comes_near_its_targets_and_repeats(docs, rows, empty):
     found = mixing.mix(docs).toPandas()
     assert found["n_rows"].sum() == len(rows) and (found["copies"] <= 2).all()
