@@ -37,8 +37,7 @@ def _raw_docs(spark, folder, json_names_only=False):
 
 def _ingest_all(spark, folder, root):
     """Stream the landed records, be they one file or a folder of parts, into the raw table under ``root``."""
-    ingest.run_raw_ingest(spark, tables.table_path(spark, folder, "match_docs"), f"{root}/raw",
-                          f"{root}/ingest_checkpoint")
+    ingest.run_raw_ingest(spark, tables.exported_path(folder, "match_docs"), f"{root}/raw", f"{root}/ingest_checkpoint")
 
 
 # ------------------------------------------------------------- statistics
@@ -60,8 +59,7 @@ def player_statistics(spark: SparkSession, folder: str) -> DataFrame:
 
 def player_statistics_view(spark: SparkSession, folder: str) -> DataFrame:
     """Player statistics published as the view ``player_statistics``, read once."""
-    return analytics.player_statistics_view(spark, tables.table_path(spark, folder, "match_innings"),
-                                            tables.table_path(spark, folder, "match_info"))
+    return analytics.player_statistics_view(spark, *[tables.relation_sql(spark, folder, name) for name in ("match_innings", "match_info")])
 
 
 def top_players_by_runs(spark: SparkSession, folder: str) -> DataFrame:

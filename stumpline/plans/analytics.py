@@ -48,18 +48,33 @@ def _per_match(fact: DataFrame, match_info: DataFrame, player_col: str, aggs: li
     return partial.join(matches, "match_id")
 
 
+def batting_sums(fact: DataFrame) -> DataFrame:
+    """Each batter's runs, balls faced and dismissals by match: what :func:`statistics_of_sums` builds on."""
+    return fact.groupBy("match_id", F.col("batter").alias("player_name")).agg(
+        F.sum("runs_batter").alias("runs"), count_where(is_ball_faced()).alias("balls"),
+        count_where(F.col("out_player") == F.col("batter")).alias("outs"))
+
+
+def bowling_sums(fact: DataFrame) -> DataFrame:
+    """Each bowler's runs conceded, legal balls and wickets by match."""
+    return fact.groupBy("match_id", F.col("bowler").alias("player_name")).agg(
+        F.sum(runs_conceded()).alias("conceded"), count_where(is_legal_ball()).alias("legal"),
+        count_where(is_bowler_wicket()).alias("wickets"))
+
+
+def _by_format(sums: DataFrame, match_info: DataFrame, totals: dict[str, str]) -> DataFrame:
+    joined = sums.join(match_info.select("match_id", *MATCH_KEYS), "match_id")
+    return (joined.groupBy("player_name", F.col("match_type").alias("format"), "gender", F.col("event_type").alias("format_type"))
+            .agg(*[F.sum(c).alias(name) for c, name in totals.items()]))
+
+
 def batting_summary(fact: DataFrame, match_info: DataFrame) -> DataFrame:
     """Runs, balls faced and dismissals per batter, format, gender and format type."""
-    part = _per_match(fact, match_info, "batter", [
-        F.sum("runs_batter").alias("runs"),
-        count_where(is_ball_faced()).alias("balls"),
-        count_where(F.col("out_player") == F.col("batter")).alias("outs"),
-    ], MATCH_KEYS)
-    return (part.groupBy("player_name", F.col("match_type").alias("format"), "gender",
-                         F.col("event_type").alias("format_type"))
-            .agg(F.sum("runs").alias("total_runs"), F.sum("balls").alias("balls_faced"),
-                 F.sum("outs").alias("dismissals")))
+    return _by_format(batting_sums(fact), match_info, BATTING_TOTALS)
+
 
+BATTING_TOTALS = {"runs": "total_runs", "balls": "balls_faced", "outs": "dismissals"}
+BOWLING_TOTALS = {"conceded": "runs_conceded", "legal": "legal_balls", "wickets": "total_wickets"}
 
 BATTING_SUMMARY_SQL = """
 SELECT d.batter AS player_name, m.match_type AS format, m.gender, m.event_type AS format_type,
@@ -73,15 +88,7 @@ GROUP BY 1, 2, 3, 4
 
 def bowling_summary(fact: DataFrame, match_info: DataFrame) -> DataFrame:
     """Runs conceded, legal balls and bowler's wickets per bowler, format, gender and format type."""
-    part = _per_match(fact, match_info, "bowler", [
-        F.sum(runs_conceded()).alias("conceded"),
-        count_where(is_legal_ball()).alias("legal"),
-        count_where(is_bowler_wicket()).alias("wickets"),
-    ], MATCH_KEYS)
-    return (part.groupBy("player_name", F.col("match_type").alias("format"), "gender",
-                         F.col("event_type").alias("format_type"))
-            .agg(F.sum("conceded").alias("runs_conceded"), F.sum("legal").alias("legal_balls"),
-                 F.sum("wickets").alias("total_wickets")))
+    return _by_format(bowling_sums(fact), match_info, BOWLING_TOTALS)
 
 
 _BOWLER_WICKET_SQL = ("d.dismissal_kind IS NOT NULL AND lower(d.dismissal_kind) NOT IN "
@@ -108,8 +115,13 @@ def player_statistics(fact: DataFrame, match_info: DataFrame) -> DataFrame:
     with a zero divisor is 0.  ``bowling_strike_rate`` is runs per six legal
     balls (an economy rate), as the warehouse has always defined it.
     """
-    b = batting_summary(fact, match_info).alias("b")
-    w = bowling_summary(fact, match_info).alias("w")
+    return statistics_of_sums(batting_sums(fact), bowling_sums(fact), match_info)
+
+
+def statistics_of_sums(batting: DataFrame, bowling: DataFrame, match_info: DataFrame) -> DataFrame:
+    """:func:`player_statistics` from sums by match, so that the deliveries need not be read again."""
+    b = _by_format(batting, match_info, BATTING_TOTALS).alias("b")
+    w = _by_format(bowling, match_info, BOWLING_TOTALS).alias("w")
     cond = [F.col(f"b.{k}") == F.col(f"w.{k}") for k in STAT_KEYS]
     j = b.join(w, cond, "full")
     runs = F.coalesce(F.col("b.total_runs"), F.lit(0))
@@ -155,7 +167,7 @@ WITH bat AS (
   SELECT match_id, batter AS player_name, SUM(runs_batter) AS runs,
          COUNT_IF(extra_type IS NULL OR extra_type <> 'wides') AS balls,
          COUNT_IF(out_player = batter) AS outs
-  FROM parquet.`{fact}` GROUP BY match_id, batter),
+  FROM {fact} GROUP BY match_id, batter),
 bowl AS (
   SELECT match_id, bowler AS player_name,
          SUM(CASE WHEN extra_type IN ('byes', 'legbyes') THEN runs_total - COALESCE(runs_extras, 0)
@@ -163,8 +175,8 @@ bowl AS (
          COUNT_IF(extra_type IS NULL OR extra_type NOT IN ('wides', 'noballs')) AS legal,
          COUNT_IF(dismissal_kind IS NOT NULL AND lower(dismissal_kind) NOT IN
                   ('run out', 'retired hurt', 'retired out', 'obstructing the field', 'timed out')) AS wickets
-  FROM parquet.`{fact}` GROUP BY match_id, bowler),
-m AS (SELECT match_id, match_type, gender, event_type FROM parquet.`{matches}`),
+  FROM {fact} GROUP BY match_id, bowler),
+m AS (SELECT match_id, match_type, gender, event_type FROM {matches}),
 b AS (
   SELECT player_name, match_type AS format, gender, event_type AS format_type, SUM(runs) AS total_runs,
          SUM(balls) AS balls_faced, SUM(outs) AS dismissals
@@ -191,15 +203,14 @@ FROM j
 """
 
 
-def player_statistics_view(spark, fact_path: str, match_info_path: str,
-                           view_name: str = "player_statistics") -> DataFrame:
-    """Publish player statistics as a named view over the stored table files and read it.
+def player_statistics_view(spark, fact: str, match_info: str, view_name: str = "player_statistics") -> DataFrame:
+    """Publish player statistics as a named view over two relations, given as SQL text, and read it.
 
     The view is stored as SQL text over the files themselves, so every read
     lists and reads their current contents: nothing needs republishing when
     the tables change.
     """
-    body = PLAYER_STATISTICS_VIEW_BODY.format(fact=fact_path, matches=match_info_path)
+    body = PLAYER_STATISTICS_VIEW_BODY.format(fact=fact, matches=match_info)
     spark.sql(f"CREATE OR REPLACE TEMPORARY VIEW {view_name} AS {body}")
     return spark.table(view_name)
 

@@ -6,10 +6,12 @@ Two ways to load exist:
   every table is rebuilt from the staging tables and replaces the old one.
 * **Incremental** (``load_*_incremental``, :func:`merge_players` and
   :func:`warehouse_incremental_load`): one batch of newly ingested documents
-  is added to the existing warehouse.  Teams, matches and deliveries are
-  appended as a new ``load_id=N`` part, players get a new complete snapshot.
-  Each step reads only parts below ``N``, so replaying batch ``N`` after a
-  failure rewrites the same parts and never duplicates rows.
+  is added to the existing warehouse.  Known players
+  gain teams, everything else is appended.
+
+Readers see a load once it has finished (:mod:`stumpline.sources.commits`).  One
+that breaks off leaves nothing behind, and its replay starts from whatever other
+loads have brought in since.
 
 Names are resolved to ids by exact, case-sensitive equality.  A name held by
 two ids resolves to both (one output row per combination), which
@@ -25,8 +27,9 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 from stumpline import schemas
 from stumpline.operators.keys import assign_surrogate_keys, max_id
 from stumpline.operators.lookups import small_lookup
-from stumpline.plans import staging
+from stumpline.plans import analytics, staging
 from stumpline.sources import documents, tables
+from stumpline.sources.commits import Load, TableLog, Version
 
 WAREHOUSE_TABLES = ("teams", "players", "match_info", "match_innings")
 
@@ -130,64 +133,69 @@ def load_deliveries_full(stg_innings: DataFrame, match_info: DataFrame, teams: D
 
 @dataclass
 class Warehouse:
-    """The four warehouse tables under ``root``.
+    """The four warehouse tables under ``root``, as finished loads have left them.
 
-    ``base`` optionally names a folder of exported tables
-    (``<table>.parquet``) that form the starting state; loads add parts
-    under ``root`` without copying it.
+    ``base`` optionally names a folder of tables that form the starting state;
+    loads add to them under ``root`` without copying or changing them.
     """
 
     spark: SparkSession
     root: str
     base: str | None = None
 
-    def path(self, name: str) -> str:
-        return f"{self.root.rstrip('/')}/{name}"
+    @property
+    def log(self) -> TableLog:
+        return TableLog(self.spark, self.root, self._start)
 
-    def _base(self, name: str) -> DataFrame | None:
+    def _start(self) -> Version:
         if self.base is None:
-            return None
-        return schemas.conform(tables.read_table(self.spark, self.base, name), schemas.WAREHOUSE[name])
-
-    def read(self, name: str, before: int | None = None) -> DataFrame:
-        """The current rows of a table (parts below ``before`` only, if given)."""
-        if name == "players":
-            return self.players(before)
-        parts = tables.read_parts(self.spark, self.path(name), schemas.WAREHOUSE[name], before).drop("load_id")
-        base = self._base(name)
-        return parts if base is None else base.unionByName(parts)
-
-    def players(self, before: int | None = None) -> DataFrame:
-        """The latest complete players snapshot below ``before``."""
-        snaps = tables.read_parts(self.spark, self.path("players"), schemas.PLAYERS, before) \
-            .where(F.col("load_id") >= 0)
-        latest = snaps.agg(F.max("load_id")).first()[0]
-        if latest is not None:
-            return snaps.where(F.col("load_id") == latest).drop("load_id")
-        base = self._base("players")
-        return base if base is not None else schemas.empty(self.spark, schemas.PLAYERS)
-
-    def replace(self, name: str, df: DataFrame) -> int:
-        """Replace a whole table with ``df`` (written as part 0); return its row count."""
-        rows = schemas.conform(df, schemas.WAREHOUSE[name]).withColumn("load_id", F.lit(0).cast("bigint"))
-        return tables.write_counted(rows, self.path(name), partition_by="load_id")
-
-    def write_part(self, name: str, df: DataFrame, load_id: int) -> int:
-        """Write part ``load_id`` of a table (appended rows, or a players snapshot); return its rows."""
-        return tables.write_part(schemas.conform(df, schemas.WAREHOUSE[name]), self.path(name), load_id)
-
-    def next_load_id(self) -> int:
-        """The part number the next incremental load writes (1 for a new warehouse).
-
-        A part with no rows leaves no data file, so the highest number is taken
-        over all four tables (every load writes a players snapshot, and most
-        add to the other tables too).
-        """
-        return max(tables.next_part(self.spark, self.path(name), schemas.WAREHOUSE[name])
-                   for name in WAREHOUSE_TABLES)
+            return Version()
+        paths = {name: tables.table_parts(self.spark, self.base, name) for name in WAREHOUSE_TABLES}
+        return Version(parts={name: {p: self.spark.read.parquet(p).count() for p in parts} for name, parts in paths.items()})
+
+    def read(self, name: str) -> DataFrame:
+        """The current rows of a table."""
+        return self.log.read(name, schemas.WAREHOUSE[name])
 
     def counts(self) -> dict[str, int]:
-        return {name: self.read(name).count() for name in WAREHOUSE_TABLES}
+        """The tables' numbers of rows, as the loads have noted them."""
+        now = self.log.latest()
+        return {name: now.rows(name) for name in WAREHOUSE_TABLES}
+
+    def player_statistics(self) -> DataFrame:
+        """Player statistics, from the sums that loads keep by match where they cover all deliveries."""
+        now = self.log.latest()
+        matches = self.log.read("match_info", schemas.MATCH_INFO, now)
+        if not set(schemas.PLAYER_SUMS) <= now.parts.keys():
+            return analytics.player_statistics(self.log.read("match_innings", schemas.MATCH_INNINGS, now), matches)
+        return analytics.statistics_of_sums(*[self.log.read(name, schema, now) for name, schema in schemas.PLAYER_SUMS.items()], matches)
+
+
+def _read(load: Load, name: str) -> DataFrame:
+    return load.read(name, schemas.WAREHOUSE[name])
+
+
+def _add(load: Load, name: str, df: DataFrame) -> int:
+    return load.add(name, schemas.conform(df, schemas.WAREHOUSE[name]))
+
+
+def _add_deliveries(load: Load, df: DataFrame) -> int:
+    """Add deliveries, and their sums by match and player unless the fact holds rows that have none."""
+    kept = not load.parts.get("match_innings") or set(schemas.PLAYER_SUMS) <= load.parts.keys()
+    rows = _add(load, "match_innings", df)
+    if kept:
+        new = load.added("match_innings", schemas.MATCH_INNINGS)
+        for name, sums in (("batting_sums", analytics.batting_sums), ("bowling_sums", analytics.bowling_sums)):
+            load.parts.setdefault(name, {})
+            load.add(name, schemas.conform(sums(new), schemas.PLAYER_SUMS[name]))
+    return rows
+
+
+def _highest(load: Load, column: str, *names: str) -> int:
+    """The highest id given out so far; looked up in the tables ``names`` before the first load only."""
+    if column not in load.highest:
+        load.highest[column] = max(max_id(_read(load, name), column) for name in names)
+    return load.highest[column]
 
 
 # --------------------------------------------------------------- batch build
@@ -198,7 +206,7 @@ def build_warehouse_batch(landed: DataFrame, powerplay_defaults: DataFrame, root
 
     Raw documents are appended (each file name once), staging is rebuilt from
     the whole raw table (batch rules unless ``rules`` says otherwise), and teams, players, matches and
-    deliveries replace the warehouse in that order.  Running it again on the
+    deliveries replace the warehouse in that order, for readers all at once.  Running it again on the
     same input gives the same tables (ids may differ).  Returns the row count
     of every table in load order.
     """
@@ -206,36 +214,40 @@ def build_warehouse_batch(landed: DataFrame, powerplay_defaults: DataFrame, root
     root = root.rstrip("/")
     raw_path, stg_root = f"{root}/raw", f"{root}/staging"
     documents.bulk_load_raw(landed, raw_path)
-    raw = documents.read_raw(spark, raw_path)
-    steps = {"raw_data": raw.count()}
-    steps.update(staging.refresh_staging(raw, powerplay_defaults, stg_root, rules))
+    steps = staging.refresh_staging(documents.read_raw(spark, raw_path), powerplay_defaults, stg_root, rules)
     stg = staging.read_staging(spark, stg_root)
-    wh = Warehouse(spark, f"{root}/dw")
-    steps["teams"] = wh.replace("teams", load_teams_full(stg["stg_teams"]))
-    teams = wh.read("teams")
-    steps["players"] = wh.replace("players", load_players_full(stg["stg_players"], teams))
-    players = wh.read("players")
-    steps["match_info"] = wh.replace("match_info", load_matches_full(stg["stg_match_info"], teams, players,
-                                                                    on_ambiguous=on_ambiguous))
-    matches = wh.read("match_info")
-    steps["match_innings"] = wh.replace("match_innings",
-                                        load_deliveries_full(stg["stg_match_innings"], matches, teams))
-    return steps
+
+    def work(load: Load) -> dict[str, int]:
+        for name in [*WAREHOUSE_TABLES, *schemas.PLAYER_SUMS]:
+            load.parts.pop(name, None)
+        counts = {"teams": _add(load, "teams", load_teams_full(stg["stg_teams"]))}
+        teams = _read(load, "teams")
+        counts["players"] = _add(load, "players", load_players_full(stg["stg_players"], teams))
+        counts["match_info"] = _add(load, "match_info", load_matches_full(
+            stg["stg_match_info"], teams, _read(load, "players"), on_ambiguous=on_ambiguous))
+        counts["match_innings"] = _add_deliveries(load, load_deliveries_full(
+            stg["stg_match_innings"], _read(load, "match_info"), teams))
+        load.highest.update(team_id=counts["teams"], player_id=counts["players"], match_id=counts["match_info"])
+        return counts
+
+    return {"raw_data": steps["stg_raw_data"], **steps, **Warehouse(spark, f"{root}/dw").log.run(work)}
 
 
 # ---------------------------------------------------------- incremental loads
 
-def load_teams_incremental(stg_teams: DataFrame, teams: DataFrame) -> DataFrame:
+def load_teams_incremental(stg_teams: DataFrame, teams: DataFrame, start_after: int | None = None) -> DataFrame:
     """New teams: staged (name, type) pairs whose name is not yet a team, with new ids.
 
     Known names keep their row and type; NULL names are never appended.
     """
     fresh = (stg_teams.where(F.col("team_name").isNotNull()).select("team_name", "team_type").distinct()
              .join(teams.select("team_name"), "team_name", "left_anti"))
-    return schemas.conform(assign_surrogate_keys(fresh, "team_id", max_id(teams, "team_id")), schemas.TEAMS)
+    start_after = max_id(teams, "team_id") if start_after is None else start_after
+    return schemas.conform(assign_surrogate_keys(fresh, "team_id", start_after), schemas.TEAMS)
 
 
-def merge_players(stg_players: DataFrame, teams: DataFrame, players: DataFrame) -> DataFrame:
+def merge_players(stg_players: DataFrame, teams: DataFrame, players: DataFrame,
+                  start_after: int | None = None) -> DataFrame:
     """The whole players table after upserting one batch of staged (player, team) pairs.
 
     A known player keeps its id and gains the batch's team ids (a NULL team
@@ -252,7 +264,7 @@ def merge_players(stg_players: DataFrame, teams: DataFrame, players: DataFrame)
         F.when(F.col("new_teams").isNull(), F.array_sort(F.array_distinct("teams")))
          .otherwise(F.array_sort(F.array_union("teams", "new_teams"))).alias("teams"))
     new = merged.where(F.col("player_id").isNull()).select("player_name", F.col("new_teams").alias("teams"))
-    new = assign_surrogate_keys(new, "player_id", max_id(players, "player_id"))
+    new = assign_surrogate_keys(new, "player_id", max_id(players, "player_id") if start_after is None else start_after)
     return schemas.conform(known.unionByName(new), schemas.PLAYERS)
 
 
@@ -265,7 +277,7 @@ def new_player_keys(stg_players: DataFrame, players: DataFrame) -> DataFrame:
 
 
 def load_matches_incremental(stg_match_info: DataFrame, teams: DataFrame, players: DataFrame,
-                             match_info: DataFrame) -> DataFrame:
+                             match_info: DataFrame, start_after: int | None = None) -> DataFrame:
     """Staged matches whose file name is not yet loaded, resolved, with new match ids.
 
     The match dimension is first narrowed to the batch's own file names
@@ -276,8 +288,8 @@ def load_matches_incremental(stg_match_info: DataFrame, teams: DataFrame, player
     loaded = match_info.select("filename").join(batch_files, "filename", "left_semi").distinct()
     fresh = stg_match_info.join(loaded, "filename", "left_anti")
     resolved = resolve_match_names(fresh, teams, players)
-    return schemas.conform(assign_surrogate_keys(resolved, "match_id", max_id(match_info, "match_id")),
-                           schemas.MATCH_INFO)
+    start_after = max_id(match_info, "match_id") if start_after is None else start_after
+    return schemas.conform(assign_surrogate_keys(resolved, "match_id", start_after), schemas.MATCH_INFO)
 
 
 def load_deliveries_incremental(stg_innings: DataFrame, match_info: DataFrame, teams: DataFrame,
@@ -298,46 +310,45 @@ def load_deliveries_incremental(stg_innings: DataFrame, match_info: DataFrame, t
     return resolved.join(loaded, "match_id", "left_anti").select(*schemas.MATCH_INNINGS.fieldNames())
 
 
-def apply_batch(wh: Warehouse, staged: dict[str, DataFrame], load_id: int) -> dict[str, dict[str, int]]:
-    """Load one staged batch into ``wh`` as part ``load_id``: teams, players, matches, deliveries.
+def load_dimensions(load: Load, staged: dict[str, DataFrame]) -> dict[str, int]:
+    """Add a staged batch's new teams, and its players with their teams; the numbers of new rows."""
+    added, first = {}, _highest(load, "team_id", "teams")
+    added["teams"] = _add(load, "teams", load_teams_incremental(staged["stg_teams"], _read(load, "teams"), first))
+    load.highest["team_id"] = first + added["teams"]
 
-    Every step reads only parts below ``load_id`` plus what this batch has
-    written before it, so a replay of the same ``load_id`` rewrites the same
-    parts.  Returns, per table, the rows after the load and the rows added.
-    """
-    prior = load_id
-    before = {name: wh.read(name, prior).count() for name in WAREHOUSE_TABLES}
-    added = {}
-    teams0 = wh.read("teams", prior)
-    added["teams"] = wh.write_part("teams", load_teams_incremental(staged["stg_teams"], teams0), load_id)
-    teams = wh.read("teams", prior + 1)
+    first, players, before = _highest(load, "player_id", "players"), _read(load, "players"), load.rows("players")
+    merged = merge_players(staged["stg_players"], _read(load, "teams"), players, first)
+    load.drop("players")
+    # Every known player is kept by the merge, so the table grows by the new names only.
+    added["players"] = _add(load, "players", merged) - before
+    load.highest["player_id"] = first + added["players"]
+    return added
 
-    players0 = wh.players(prior)
-    snapshot = wh.write_part("players", merge_players(staged["stg_players"], teams, players0), load_id)
-    added["players"] = snapshot - before["players"]
-    players = wh.players(prior + 1)
 
-    matches0 = wh.read("match_info", prior)
-    added["match_info"] = wh.write_part(
-        "match_info", load_matches_incremental(staged["stg_match_info"], teams, players, matches0), load_id)
-    matches = wh.read("match_info", prior + 1)
+def apply_batch(load: Load, staged: dict[str, DataFrame]) -> dict[str, dict[str, int]]:
+    """Load one staged batch: teams, players, matches, then deliveries.
 
-    fact0 = wh.read("match_innings", prior)
-    added["match_innings"] = wh.write_part(
-        "match_innings", load_deliveries_incremental(staged["stg_match_innings"], matches, teams, fact0), load_id)
-
-    # Every existing player is kept by the merge, so the snapshot grows by the new names only.
-    return {name: {"row_count": before[name] + added[name], "added_rows": added[name]}
-            for name in WAREHOUSE_TABLES}
+    Returns, per table, the rows after the load and the rows added.
+    """
+    added = load_dimensions(load, staged)
+    first = _highest(load, "match_id", "match_info", "match_innings")
+    added["match_info"] = _add(load, "match_info", load_matches_incremental(
+        staged["stg_match_info"], _read(load, "teams"), _read(load, "players"), _read(load, "match_info"), first))
+    load.highest["match_id"] = first + added["match_info"]
+    added["match_innings"] = _add_deliveries(load, load_deliveries_incremental(
+        staged["stg_match_innings"], _read(load, "match_info"), _read(load, "teams"), _read(load, "match_innings")))
+    return {name: {"row_count": load.rows(name), "added_rows": added[name]} for name in WAREHOUSE_TABLES}
 
 
 def warehouse_incremental_load(wh: Warehouse, raw_batch: DataFrame, powerplay_defaults: DataFrame,
-                               staging_root: str, load_id: int | None = None) -> dict[str, dict[str, int]]:
-    """Stage one batch of new raw documents under incremental rules and load it into ``wh``."""
-    load_id = wh.next_load_id() if load_id is None else load_id
+                               staging_root: str, batch: tuple[str, int] | None = None) -> dict[str, dict[str, int]] | None:
+    """Stage one batch of new raw documents under incremental rules and load it into ``wh``.
+
+    A stream's ``batch`` (its name and number) is loaded once; None comes back when it was.
+    """
     staging.refresh_staging(raw_batch, powerplay_defaults, staging_root, staging.INCREMENTAL)
     staged = staging.read_staging(wh.spark, staging_root)
-    return apply_batch(wh, staged, load_id)
+    return wh.log.run(lambda load: apply_batch(load, staged), batch)
 
 
 def player_team_bridge(players: DataFrame) -> DataFrame:

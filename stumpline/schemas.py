@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, functions as F
 from pyspark.sql.types import (
     ArrayType,
+    BooleanType,
     DataType,
     DateType,
     DoubleType,
@@ -37,6 +38,8 @@ POWERPLAY_DEFAULTS = struct(("match_type", S), ("start_over", L), ("end_over", L
 
 # Raw layer: one parsed document per file name.
 RAW_DATA = struct(("filename", S), ("raw_file", VariantType()))
+# The same as it is stored: malformed files keep their name only.
+RAW_STORED = struct(("filename", S), ("raw_file", VariantType()), ("valid", BooleanType()))
 
 STG_TEAMS = struct(("team_name", S), ("team_type", S))
 STG_PLAYERS = struct(("player_name", S), ("team_name", S))
@@ -64,6 +67,12 @@ MATCH_INNINGS = struct(
 
 WAREHOUSE = {"teams": TEAMS, "players": PLAYERS, "match_info": MATCH_INFO, "match_innings": MATCH_INNINGS}
 
+# Sums by match and player, which loads keep beside the deliveries.
+PLAYER_SUMS = {
+    "batting_sums": struct(("match_id", L), ("player_name", S), ("runs", L), ("balls", L), ("outs", L)),
+    "bowling_sums": struct(("match_id", L), ("player_name", S), ("conceded", L), ("legal", L), ("wickets", L)),
+}
+
 # Declared string widths (characters).  File names and player names are 100
 # wide, every other staged or warehouse string 200.
 FILENAME_WIDTH = 100

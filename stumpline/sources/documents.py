@@ -16,11 +16,13 @@ from pyspark.sql import Column, DataFrame, Observation, SparkSession, functions
 from pyspark.sql.types import StringType
 
 from stumpline import schemas
-from stumpline.sources import tables
+from stumpline.sources.commits import Load, TableLog
 from stumpline.sources.landing import first_landings, is_json_name
 
 #: Texts of fewer bytes always fit into a variant; larger ones that Spark rejects may be valid all the same.
 LARGE_TEXT = 16 << 20
+#: The raw table's name in the log of its loads.
+RAW_TABLE = "documents"
 
 
 class DocumentTooLarge(ValueError):
@@ -173,33 +175,51 @@ def documents_of(landed: DataFrame, json_names_only: bool = False) -> DataFrame:
     return parsed.select("filename", F.explode(F.array_compact(F.array("raw_file"))).alias("raw_file"))
 
 
-def read_raw(spark: SparkSession, raw_path: str, before: int | None = None) -> DataFrame:
-    """The raw document table (``filename, raw_file``), parts below ``before`` only if given."""
-    return tables.read_parts(spark, raw_path, schemas.RAW_DATA, before).select("filename", "raw_file")
+def read_raw(spark: SparkSession, raw_path: str) -> DataFrame:
+    """The raw document table (``filename, raw_file``) after its last finished load."""
+    return documents_in(TableLog(spark, raw_path).read(RAW_TABLE, schemas.RAW_STORED))
 
 
-def bulk_load_raw(landed: DataFrame, raw_path: str) -> dict:
-    """Append each landed file's document to the raw table at ``raw_path``.
+def documents_in(stored: DataFrame) -> DataFrame:
+    """The documents among stored raw rows, which also keep the names of malformed files."""
+    return stored.where("valid").select("filename", "raw_file")
+
 
-    Every file name is loaded at most once: names already in the table are
-    skipped, and so are malformed files (counted, never failing the load).
-    Each run writes one new ``load_id`` part.  Returns the counts of the run.
-    Raises :class:`DocumentTooLarge` after loading the rest if a valid document
-    cannot be stored.
+def load_first_landings(load: Load, landed: DataFrame, known: DataFrame) -> dict:
+    """Add the earliest landing of each file name not in ``known`` to the raw table.
+
+    Malformed files are added by name only, so that later loads can tell that
+    they have been seen.  Returns the numbers of names, documents and texts that
+    may be documents too large to be stored.
     """
-    spark = landed.sparkSession
-    load_id = tables.next_part(spark, raw_path, schemas.RAW_DATA)
-    firsts = first_landings(landed, known=read_raw(spark, raw_path))
+    firsts = first_landings(landed, known)
     tagged = parse_documents(firsts.select("filename", "raw_file", F.octet_length("raw_file").alias("size")))
     obs = Observation()
     tagged = tagged.observe(obs, F.count(F.lit(1)).alias("names"), F.count("raw_file").alias("documents"),
                             F.count_if(large_and_rejected()).alias("large"))
-    # The filter sits after the observation, so the parse is not repeated inside it.
-    loaded = tables.write_part(tagged.where(F.col("raw_file").isNotNull()).drop("size"), raw_path, load_id)
-    counts = obs.get
+    # The flag is taken after the observation, so the parse is not repeated for it.
+    load.add(RAW_TABLE, tagged.select("filename", "raw_file", F.col("raw_file").isNotNull().alias("valid")))
+    return {**obs.get, "firsts": firsts}
+
+
+def bulk_load_raw(landed: DataFrame, raw_path: str) -> dict:
+    """Append each landed file's document to the raw table at ``raw_path``.
+
+    Every file name is loaded at most once: names whose document is in the table
+    are skipped, and so are malformed files (counted, never failing the load).
+    Readers see the new rows once all are written.  Returns the counts of the
+    run.  Raises :class:`DocumentTooLarge` after loading the rest if a valid
+    document cannot be stored.
+    """
+    log = TableLog(landed.sparkSession, raw_path)
+
+    def work(load: Load) -> dict:
+        return load_first_landings(load, landed, documents_in(load.read(RAW_TABLE, schemas.RAW_STORED)))
+
+    counts = log.run(work)
     if counts["large"]:
-        check_large(firsts)
-    return {"load_id": load_id, "loaded": loaded, "malformed": counts["names"] - counts["documents"]}
+        check_large(counts["firsts"])
+    return {"loaded": counts["documents"], "malformed": counts["names"] - counts["documents"]}
 
 
 def inspect_match_info(raw: DataFrame) -> DataFrame:

@@ -86,13 +86,25 @@ def stream_landed_records(spark: SparkSession, folder: str, glob: str = "*.parqu
     return reader.parquet(folder)
 
 
+def spread(df: DataFrame, over: DataFrame) -> DataFrame:
+    """``df`` dealt out anew where ``over``, which it is read from, leaves most rows to a few tasks.
+
+    A small file, or one with a single row group, goes to one task, which would
+    then parse all its texts alone.  Well split inputs stay as they are.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    most, rows = over.groupBy(F.spark_partition_id()).count().agg(F.max("count"), F.sum("count")).first()
+    return df.repartition(cores) if rows and most * cores > 2 * rows + cores else df
+
+
 def first_landings(landed: DataFrame, known: DataFrame | None = None) -> DataFrame:
     """One row per file name not in ``known``: its earliest landing.
 
     Earliest means smallest ``landed_at``; distinct rows landed at the same
     time are ordered by text in binary order.  Names are counted first, without
     their texts.  A name that landed once passes as it is; only texts of names
-    that landed again are shuffled, after a map-side minimum.
+    that landed again are shuffled, after a map-side minimum; the others only
+    where they would all meet in a few tasks.
     """
     names = landed.groupBy("filename").agg(F.count(F.lit(1)).alias("landings"))
     loaded = F.lit(False)
@@ -106,7 +118,7 @@ def first_landings(landed: DataFrame, known: DataFrame | None = None) -> DataFra
     again = (rows.join(special.where(~F.col("loaded")), same_name, "left_semi").groupBy("filename")
              .agg(F.min(F.struct("landed_at", "raw_file")).alias("first"))
              .select("filename", "first.landed_at", "first.raw_file"))
-    return rows.join(special, same_name, "left_anti").unionByName(again)
+    return spread(rows.join(special, same_name, "left_anti"), landed).unionByName(again)
 
 
 def stage_manifest(landed: DataFrame) -> DataFrame:

@@ -1,49 +1,64 @@
 """Reading and writing the stored tables.
 
 A *table folder* holds one Parquet file or folder per table, named
-``<table>.parquet`` (the layout of an exported warehouse) or ``<table>/``
-(a table written by these jobs, possibly split into ``load_id=N`` parts).
+``<table>.parquet`` (the layout of an exported warehouse), or tables that loads
+keep up to date together with their log (:mod:`stumpline.sources.commits`).
 """
 
 from __future__ import annotations
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, Observation, SparkSession, functions as F
-from pyspark.sql.types import LongType, StringType, StructField, StructType
 
 from stumpline import schemas
+from stumpline.sources.commits import LOG_FIELDS, TableLog
 
 
-#: Tables whose every load is complete: only the latest one counts.
-SNAPSHOTS = ("players",)
+def exported_path(folder: str, name: str) -> str:
+    """Where an exported folder keeps table ``name``."""
+    return f"{folder.rstrip('/')}/{name}.parquet"
 
 
-def _open(spark: SparkSession, folder: str, name: str) -> tuple[str, DataFrame]:
-    path = f"{folder.rstrip('/')}/{name}"
+def table_parts(spark: SparkSession, folder: str, name: str) -> list[str]:
+    """The paths that table ``name`` of a folder now consists of."""
+    path = exported_path(folder, name)
     try:
-        return f"{path}.parquet", spark.read.parquet(f"{path}.parquet")
+        spark.read.parquet(path)
+        return [path]
     except AnalysisException as error:
         if error.getCondition() != "PATH_NOT_FOUND":
             raise
-        return path, spark.read.parquet(path)
+    log = TableLog(spark, folder)
+    return [p if "/" == p[0] or ":" in p else f"{log.root}/{p}" for p in log.latest().parts.get(name, {})]
 
 
-def table_path(spark: SparkSession, folder: str, name: str) -> str:
-    """Where ``folder`` keeps table ``name``: ``<name>.parquet`` or, in a built warehouse, ``<name>``."""
-    return _open(spark, folder, name)[0]
+def relation_sql(spark: SparkSession, folder: str, name: str) -> str:
+    """Table ``name`` of a folder as SQL text that finds the table's current rows each time it is read."""
+    paths = table_parts(spark, folder, name)
+    if paths == [exported_path(folder, name)]:
+        return f"parquet.`{paths[0]}`"
+    log = TableLog(spark, folder)
+    columns = ", ".join(schemas.WAREHOUSE[name].fieldNames())
+    live = (f"SELECT explode(map_keys(max_by(v.parts, v.number)['{name}'])) FROM "
+            f"(SELECT from_json(value, '{LOG_FIELDS}') AS v FROM text.`{log.log_path}`)")
+    own = f"SELECT {columns} FROM parquet.`{log.root}/{name}` WHERE concat('{name}/load_id=', load_id) IN ({live})"
+    # Tables that the warehouse started from lie elsewhere and don't change.
+    base = [f"SELECT {columns} FROM parquet.`{p}`" for p in paths if not p.startswith(f"{log.root}/")]
+    return f"({' UNION ALL '.join([own, *base])})"
 
 
 def read_table(spark: SparkSession, folder: str, name: str, columns: list[str] | None = None) -> DataFrame:
     """Read table ``name`` from ``folder``, optionally pruned to ``columns``.
 
     The table is ``<name>.parquet`` or, in a warehouse that these jobs built,
-    the folder ``<name>`` with all its loads; of players, which each load
-    writes anew, the latest load.
+    what its finished loads have left.
     """
-    path, df = _open(spark, folder, name)
-    if not path.endswith(".parquet") and "load_id" in df.columns:
-        first = df.agg(F.max("load_id")).first()[0] if name in SNAPSHOTS else None
-        df = df.where(F.col("load_id") >= F.lit(EMPTY_PART + 1 if first is None else first)).drop("load_id")
+    try:
+        df = spark.read.parquet(exported_path(folder, name))
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND" or name not in schemas.WAREHOUSE:
+            raise
+        df = TableLog(spark, folder).read(name, schemas.WAREHOUSE[name])
     return df.select(*columns) if columns else df
 
 
@@ -52,69 +67,11 @@ def read_landed(spark: SparkSession, folder: str) -> DataFrame:
     return schemas.conform(read_table(spark, folder, "match_docs"), schemas.LANDED)
 
 
-# The part number of the empty part that marks a created table; real parts are 0 and up.
-EMPTY_PART = -1
-
-
-def read_parts(spark: SparkSession, path: str, schema: StructType, before: int | None = None,
-               part_col: str = "load_id") -> DataFrame:
-    """Read a table written in ``<part_col>=N`` parts, keeping parts below ``before``.
-
-    A table that does not exist yet is created empty first: an empty part
-    ``EMPTY_PART`` is written with mode ``ignore``, so readers never fail on a
-    first run.  The part column is kept.
-    """
-    full = StructType(schema.fields + [StructField(part_col, LongType(), True)])
-    spark.createDataFrame([], schema).write.mode("ignore").parquet(f"{path.rstrip('/')}/{part_col}={EMPTY_PART}")
-    df = spark.read.schema(full).parquet(path)
-    if before is not None:
-        df = df.where(F.col(part_col) < F.lit(before))
-    return df
-
-
-def write_counted(df: DataFrame, path: str, partition_by: str | None = None) -> int:
+def write_counted(df: DataFrame, path: str) -> int:
     """Replace the table at ``path`` with ``df``; return the rows written.
 
     The count is observed while writing, so it costs no second job.
     """
     obs = Observation()
-    writer = df.observe(obs, F.count(F.lit(1)).alias("rows")).write.mode("overwrite")
-    if partition_by:
-        writer = writer.partitionBy(partition_by)
-    writer.parquet(path)
+    df.observe(obs, F.count(F.lit(1)).alias("rows")).write.mode("overwrite").parquet(path)
     return int(obs.get["rows"])
-
-
-def write_part(df: DataFrame, path: str, part: int, part_col: str = "load_id") -> int:
-    """Write ``df`` as part ``part`` of the table at ``path``, replacing that part only.
-
-    Rewriting the same part (a replayed batch) replaces it, so a retried load
-    never duplicates rows.  Returns the rows written.
-    """
-    return write_counted(df, f"{path.rstrip('/')}/{part_col}={part}")
-
-
-def next_part(spark: SparkSession, path: str, schema: StructType, part_col: str = "load_id") -> int:
-    """The number after the highest part already written (1 for a new table)."""
-    top = read_parts(spark, path, schema, part_col=part_col).agg(F.max(part_col)).first()[0]
-    return 1 if top is None or top < 1 else int(top) + 1
-
-
-CLAIMS = StructType([StructField("owner", StringType()), StructField("batch_id", LongType())])
-
-
-def claim_part(spark: SparkSession, path: str, owner: str, batch_id: int, free: int) -> int:
-    """The part that a stream's micro-batch writes to, the same one each time the batch runs again.
-
-    ``owner`` names the stream's checkpoint.  A batch seen for the first time
-    gets the first number that is neither below ``free`` nor claimed at
-    ``path``, so it never touches what other loads have written.
-    """
-    claims = read_parts(spark, path, CLAIMS)
-    top = claims.agg(F.max("load_id"), F.max(F.when((F.col("owner") == owner) & (F.col("batch_id") == batch_id),
-                                                    F.col("load_id")))).first()
-    if top[1] is not None:
-        return int(top[1])
-    part = max(free, int(top[0] or 0) + 1)
-    write_part(spark.createDataFrame([(owner, batch_id)], CLAIMS), path, part)
-    return part

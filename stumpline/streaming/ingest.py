@@ -3,23 +3,23 @@
 * :func:`start_raw_ingest` reads landings as a stream (a folder of landed
   records, or a folder of JSON files), keeps names ending in ``.json``, and
   appends each new name's earliest landing to the raw table when it is a
-  valid document.  An ingest log remembers every name already considered, so
+  valid document.  The table remembers the names of malformed files too, so
   a file rewritten later under a known name is not read again, and files
   already present at the first start are loaded by the first trigger.
-* :func:`start_change_feed` reads the raw table as a stream from its first
-  row and hands each micro-batch of new raw rows to a consumer exactly once:
-  rows already delivered (recorded in the consumer's own log) are removed
-  from a batch before the consumer sees it, so a replayed batch or a
-  rewritten raw part is never delivered twice.
+* :func:`start_change_feed` follows the log of the raw table's loads from the
+  first one and hands each micro-batch of new raw rows to a consumer exactly
+  once: rows already delivered (recorded in the consumer's own log) are removed
+  from a batch before the consumer sees it, so neither a replayed batch nor a
+  new checkpoint delivers a row twice.  A load's rows come when it has finished;
+  merging the table's parts gives no new rows.
 * :func:`start_staging_refresh` and :func:`start_warehouse_refresh` are the two
   consumers: one replaces the staging tables with each micro-batch, the other
   also loads it into the warehouse.  The ``run_`` forms stop when all pending
   rows are through.
 
-Every micro-batch claims a free ``load_id=N`` part under its checkpoint's own id
-and writes it with overwrite.  A replayed batch finds its claim and rewrites
-the same part; bulk loads, other streams and a stream that starts again with a
-new checkpoint have parts of their own.  Triggers with no new rows write nothing.
+Each finished load notes its stream's checkpoint and batch, so a replayed batch
+is loaded once and leaves alone what bulk loads and other streams have brought
+in meanwhile.  Triggers with no new rows write nothing.
 """
 
 from __future__ import annotations
@@ -27,22 +27,24 @@ from __future__ import annotations
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
-from pyspark.sql.types import BooleanType, LongType, StringType, TimestampNTZType
+from pyspark.sql.types import StringType
 
 from stumpline import schemas
 from stumpline.operators.lookups import small_lookup
 from stumpline.plans import staging, warehouse
-from stumpline.sources import documents, landing, tables
+from stumpline.sources import documents, landing
+from stumpline.sources.commits import Load, TableLog
 
-INGEST_LOG = schemas.struct(("filename", StringType()), ("landed_at", TimestampNTZType()),
-                            ("valid", BooleanType()))
-DELIVERED_LOG = schemas.struct(("filename", StringType()))
-RAW_STREAM = schemas.struct(*[(f.name, f.dataType) for f in schemas.RAW_DATA.fields], ("load_id", LongType()))
+DELIVERED = schemas.struct(("filename", StringType()))
 
+#: A stream's checkpoint and the number of its batch.
+Batch = tuple[str, int]
 
-def _owner(spark: SparkSession) -> str:
-    """The id that a checkpoint keeps for its stream; empty outside a stream."""
-    return spark.sparkContext.getLocalProperty("sql.streaming.queryId") or ""
+
+def _batch(spark: SparkSession, number: int) -> Batch | None:
+    """The running stream's checkpoint id and batch; None outside a stream."""
+    owner = spark.sparkContext.getLocalProperty("sql.streaming.queryId")
+    return (owner, number) if owner else None
 
 
 def _known_among(log: DataFrame, batch: DataFrame) -> DataFrame:
@@ -62,31 +64,21 @@ def _trigger(writer, available_now: bool, interval: str):
 
 # ------------------------------------------------------------------ ingest
 
-def ingest_batch(batch: DataFrame, batch_id: int, raw_path: str, log_path: str) -> None:
-    """Append one micro-batch of landings to the raw table (idempotent per batch id)."""
+def ingest_batch(batch: DataFrame, batch_id: int, raw_path: str) -> None:
+    """Append one micro-batch of landings to the raw table (once per batch of a stream)."""
     spark = batch.sparkSession
     candidates = batch.where(landing.is_json_name("filename"))
     if candidates.isEmpty():
         return
-    log, raw = tables.read_parts(spark, log_path, INGEST_LOG), tables.read_parts(spark, raw_path, schemas.RAW_DATA)
-    free = max(tables.next_part(spark, log_path, INGEST_LOG), tables.next_part(spark, raw_path, schemas.RAW_DATA))
-    part = tables.claim_part(spark, f"{log_path}_claims", _owner(spark), batch_id, free)
-    if log.where(F.col("load_id") == part).limit(1).count():
-        return
-    # Names that a bulk load brought in are known too; this batch's own part may be left from a failed attempt.
-    known = log.select("filename").union(raw.where(F.col("load_id") != part).select("filename")).distinct()
-    seen = _known_among(known, candidates)
-    firsts = landing.first_landings(candidates, known=seen)
-    tagged = documents.parse_documents(firsts.withColumn("size", F.octet_length("raw_file"))).persist()
-    try:
-        tables.write_part(tagged.where(F.col("raw_file").isNotNull()).select("filename", "raw_file"),
-                          raw_path, part)
-        if not tagged.where(documents.large_and_rejected()).isEmpty():
-            documents.check_large(firsts)
-        tables.write_part(tagged.select("filename", "landed_at", F.col("raw_file").isNotNull().alias("valid")),
-                          log_path, part)
-    finally:
-        tagged.unpersist()
+
+    def work(load: Load) -> None:
+        # Names that a bulk load brought in, or found malformed, are known too.
+        known = load.read(documents.RAW_TABLE, schemas.RAW_STORED)
+        counts = documents.load_first_landings(load, candidates, _known_among(known, candidates))
+        if counts["large"]:
+            documents.check_large(counts["firsts"])
+
+    TableLog(spark, raw_path).run(work, _batch(spark, batch_id))
 
 
 def landing_stream(spark: SparkSession, folder: str, source: str = "records", glob: str | None = None,
@@ -107,10 +99,9 @@ def start_raw_ingest(spark: SparkSession, folder: str, raw_path: str, checkpoint
                      source: str = "records", glob: str | None = None, available_now: bool = True,
                      interval: str = "1 minute", max_files_per_trigger: int | None = None):
     """Start the continuous ingest of ``folder`` into the raw table; returns the running query."""
-    log_path = f"{raw_path.rstrip('/')}_ingest_log"
     stream = landing_stream(spark, folder, source, glob, max_files_per_trigger)
     writer = (stream.writeStream.option("checkpointLocation", checkpoint)
-              .foreachBatch(lambda df, bid: ingest_batch(df, bid, raw_path, log_path)))
+              .foreachBatch(lambda df, bid: ingest_batch(df, bid, raw_path)))
     return _trigger(writer, available_now, interval).start()
 
 
@@ -124,52 +115,50 @@ def run_raw_ingest(spark: SparkSession, folder: str, raw_path: str, checkpoint:
 
 def pending_rows(spark: SparkSession, raw_path: str, delivered_path: str) -> DataFrame:
     """Raw rows not yet delivered to the consumer, without consuming them."""
-    delivered = tables.read_parts(spark, delivered_path, DELIVERED_LOG).select("filename")
+    delivered = TableLog(spark, delivered_path).read("delivered", DELIVERED)
     return documents.read_raw(spark, raw_path).join(delivered, "filename", "left_anti")
 
 
 def start_change_feed(spark: SparkSession, raw_path: str, checkpoint: str, delivered_path: str,
-                      consumer: Callable[[DataFrame, int], None], available_now: bool = True,
-                      interval: str = "1 minute", next_free: Callable[[], int] | None = None,
-                      max_files_per_trigger: int | None = None):
-    """Stream new raw rows to ``consumer(rows, part)``, each row exactly once.
+                      consumer: Callable[[DataFrame, Batch], None], available_now: bool = True,
+                      interval: str = "1 minute", max_loads_per_trigger: int | None = None):
+    """Stream new raw rows to ``consumer(rows, batch)``, each row exactly once.
 
-    ``next_free`` says which part numbers the consumer's own tables leave free.
+    A consumer that fails, or whose driver does, gets the same rows again under
+    the same ``batch``; it should load them with :meth:`TableLog.run`.
     """
-
-    def deliver(batch: DataFrame, batch_id: int) -> None:
-        log = tables.read_parts(spark, delivered_path, DELIVERED_LOG)
-        free = max(tables.next_part(spark, delivered_path, DELIVERED_LOG), next_free() if next_free else 1)
-        part = tables.claim_part(spark, f"{delivered_path}_claims", _owner(spark), batch_id, free)
-        if log.where(F.col("load_id") == part).limit(1).count():
-            return
-        delivered = _known_among(log, batch)
-        rows = (batch.select("filename", "raw_file").join(delivered, "filename", "left_anti")
-                .dropDuplicates(["filename"]).persist())
-        try:
-            if rows.isEmpty():
-                return
-            consumer(rows, part)
-            tables.write_part(rows.select("filename"), delivered_path, part)
-        finally:
-            rows.unpersist()
-
-    reader = spark.readStream.schema(RAW_STREAM)
-    if max_files_per_trigger is not None:
-        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    stream = reader.parquet(raw_path)
-    writer = stream.writeStream.option("checkpointLocation", checkpoint).foreachBatch(deliver)
+    raw, log = TableLog(spark, raw_path), TableLog(spark, delivered_path)
+
+    def deliver(loads: DataFrame, number: int) -> None:
+        batch = _batch(spark, number)
+
+        def work(load: Load) -> None:
+            parts = [p for r in loads.select(F.col("news")[documents.RAW_TABLE].alias("parts")).collect() for p in r.parts or []]
+            fresh = documents.documents_in(raw.read_parts(parts, schemas.RAW_STORED))
+            delivered = _known_among(load.read("delivered", DELIVERED), fresh)
+            rows = fresh.join(delivered, "filename", "left_anti").persist()
+            try:
+                if not rows.isEmpty():
+                    consumer(rows, batch)
+                    load.add("delivered", rows.select("filename"))
+            finally:
+                rows.unpersist()
+
+        log.run(work, batch)
+
+    writer = raw.news(max_loads_per_trigger).writeStream.option("checkpointLocation", checkpoint).foreachBatch(deliver)
     return _trigger(writer, available_now, interval).start()
 
 
 def consume_change_feed(spark: SparkSession, raw_path: str, checkpoint: str, sink_path: str) -> DataFrame:
     """Deliver all pending raw rows into a table at ``sink_path`` and return everything delivered."""
-    def keep(rows: DataFrame, part: int) -> None:
-        tables.write_part(rows, sink_path, part)
+    sink = TableLog(spark, sink_path)
+
+    def keep(rows: DataFrame, batch: Batch) -> None:
+        sink.run(lambda load: load.add("rows", rows), batch)
 
-    start_change_feed(spark, raw_path, checkpoint, f"{sink_path}_delivered", keep,
-                      next_free=lambda: tables.next_part(spark, sink_path, schemas.RAW_DATA)).awaitTermination()
-    return tables.read_parts(spark, sink_path, schemas.RAW_DATA).select("filename", "raw_file")
+    start_change_feed(spark, raw_path, checkpoint, f"{sink_path}_delivered", keep).awaitTermination()
+    return sink.read("rows", schemas.RAW_DATA)
 
 
 # -------------------------------------------------------------- consumers
@@ -177,19 +166,19 @@ def consume_change_feed(spark: SparkSession, raw_path: str, checkpoint: str, sin
 def start_staging_refresh(spark: SparkSession, raw_path: str, powerplay_defaults: DataFrame, staging_root: str,
                           checkpoint: str, on_refresh: Callable[[dict[str, int]], None] | None = None,
                           available_now: bool = False, interval: str = "1 minute",
-                          max_files_per_trigger: int | None = None):
+                          max_loads_per_trigger: int | None = None):
     """Each micro-batch of new raw rows replaces the staging tables (incremental rules); returns the running query.
 
     ``on_refresh`` gets the staged row counts of every micro-batch.
     """
 
-    def refresh(rows: DataFrame, part: int) -> None:
+    def refresh(rows: DataFrame, batch: Batch) -> None:
         counts = staging.refresh_staging(rows, powerplay_defaults, staging_root, staging.INCREMENTAL)
         if on_refresh:
             on_refresh(counts)
 
     return start_change_feed(spark, raw_path, checkpoint, f"{staging_root.rstrip('/')}_delivered", refresh,
-                             available_now, interval, max_files_per_trigger=max_files_per_trigger)
+                             available_now, interval, max_loads_per_trigger)
 
 
 def run_staging_refresh(spark: SparkSession, raw_path: str, powerplay_defaults: DataFrame, staging_root: str,
@@ -204,19 +193,18 @@ def run_staging_refresh(spark: SparkSession, raw_path: str, powerplay_defaults:
 def start_warehouse_refresh(spark: SparkSession, raw_path: str, powerplay_defaults: DataFrame,
                             wh: warehouse.Warehouse, staging_root: str, checkpoint: str,
                             available_now: bool = False, interval: str = "1 minute",
-                            max_files_per_trigger: int | None = None):
+                            max_loads_per_trigger: int | None = None):
     """Each micro-batch of new raw rows is staged and loaded into ``wh``; returns the running query.
 
-    A micro-batch takes the next free load number of the warehouse and keeps it
-    when it is replayed, so incremental loads by other means stay untouched.
+    A batch that broke off is loaded as a new one on what other loads have left
+    meanwhile.
     """
 
-    def load(rows: DataFrame, part: int) -> None:
-        staging.refresh_staging(rows, powerplay_defaults, staging_root, staging.INCREMENTAL)
-        warehouse.apply_batch(wh, staging.read_staging(spark, staging_root), part)
+    def load(rows: DataFrame, batch: Batch) -> None:
+        warehouse.warehouse_incremental_load(wh, rows, powerplay_defaults, staging_root, batch)
 
     return start_change_feed(spark, raw_path, checkpoint, f"{wh.root.rstrip('/')}_delivered", load, available_now,
-                             interval, wh.next_load_id, max_files_per_trigger)
+                             interval, max_loads_per_trigger)
 
 
 def run_warehouse_refresh(spark: SparkSession, raw_path: str, powerplay_defaults: DataFrame,

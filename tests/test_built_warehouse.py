@@ -82,5 +82,5 @@ def test_documents_too_large_fail_the_load(spark, tmp_path, monkeypatch):
         documents.bulk_load_raw(landed, str(tmp_path / "bulk"))
     assert [r.filename for r in documents.read_raw(spark, str(tmp_path / "bulk")).collect()] == ["m/1.json"]
     with pytest.raises(documents.DocumentTooLarge, match="m/deep.json$"):
-        ingest.ingest_batch(landed, 0, str(tmp_path / "stream"), str(tmp_path / "log"))
+        ingest.ingest_batch(landed, 0, str(tmp_path / "stream"))
     assert [tuple(r) for r in documents.bad_landings(landed).collect()] == [("m/cut.json", LANDED_AT, "invalid_json")]

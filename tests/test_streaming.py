@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from stumpline import schemas
 from stumpline.plans import warehouse
 from stumpline.sources import documents, tables
+from stumpline.sources.commits import Load
 from stumpline.streaming import ingest
 
 
@@ -73,11 +74,11 @@ def test_change_feed_exactly_once_and_pending_view(spark, data_root, tmp_path):
 def test_ingest_batch_replay_is_idempotent(spark, data_root, tmp_path):
     folder = f"{data_root}/odd"
     landed = tables.read_landed(spark, folder)
-    raw_path, log_path = str(tmp_path / "raw"), str(tmp_path / "raw_ingest_log")
-    ingest.ingest_batch(landed, 0, raw_path, log_path)
+    raw_path = str(tmp_path / "raw")
+    ingest.ingest_batch(landed, 0, raw_path)
     before = documents.read_raw(spark, raw_path).count()
-    ingest.ingest_batch(landed, 0, raw_path, log_path)
-    ingest.ingest_batch(landed, 1, raw_path, log_path)
+    ingest.ingest_batch(landed, 0, raw_path)
+    ingest.ingest_batch(landed, 1, raw_path)
     assert documents.read_raw(spark, raw_path).count() == before
 
 
@@ -125,16 +126,16 @@ def test_warehouse_stream_survives_a_failed_batch(spark, data_root, tmp_path, mo
     ingest.run_raw_ingest(spark, landing_dir, raw_path, str(tmp_path / "c1"), max_files_per_trigger=1)
 
     # Fail once, after teams and players of the first batch are written but before its matches.
-    original = warehouse.Warehouse.write_part
+    original = Load.add
     failed = []
 
-    def flaky(self, name, df, load_id):
+    def flaky(self, name, df, new_rows=True):
         if name == "match_info" and not failed:
-            failed.append(load_id)
+            failed.append(name)
             raise RuntimeError("simulated task failure")
-        return original(self, name, df, load_id)
+        return original(self, name, df, new_rows)
 
-    monkeypatch.setattr(warehouse.Warehouse, "write_part", flaky)
+    monkeypatch.setattr(Load, "add", flaky)
     wh = warehouse.Warehouse(spark, str(tmp_path / "dw"), base=folder)
     try:
         ingest.run_warehouse_refresh(spark, raw_path, defaults, wh, str(tmp_path / "stg"), str(tmp_path / "c2"))
@@ -185,7 +186,7 @@ def test_standing_refresh_loads_what_lands_and_stops(spark, tmp_path):
     load("m/1.json", ["Reds", "Blues"])
     seen = []
     query = ingest.start_staging_refresh(spark, raw_path, defaults, staging_root, str(tmp_path / "c"), seen.append,
-                                         interval="1 second", max_files_per_trigger=10)
+                                         interval="1 second", max_loads_per_trigger=10)
     try:
         for count, name in ((1, "m/2.json"), (2, None)):
             end = time.monotonic() + 90

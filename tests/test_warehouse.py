@@ -130,10 +130,10 @@ def test_incremental_replay_and_split(spark, tmp_path):
         now.update({("match", r.filename): r.match_id for r in split.read("match_info").collect()})
         assert all(now[k] == v for k, v in ids_seen.items())
         ids_seen = now
-    # Replaying the last batch under its own load id rewrites the same parts.
-    last = split.next_load_id() - 1
-    warehouse.warehouse_incremental_load(split, raw.where(F.col("filename") == "m/3.json"), defaults,
-                                         str(tmp_path / "s2"), load_id=last)
+    # A stream's batch is loaded once, and once more under another name it adds nothing.
+    last = raw.where(F.col("filename") == "m/3.json")
+    assert warehouse.warehouse_incremental_load(split, last, defaults, str(tmp_path / "s2"), ("feed", 7))
+    assert warehouse.warehouse_incremental_load(split, last, defaults, str(tmp_path / "s2"), ("feed", 7)) is None
     assert split.counts() == after_one
     assert _names(split) == _names(one)
     a1 = [p for p in _names(split)[1] if p[0] == "a1"][0]
