@@ -13,9 +13,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from stumpline import schemas
-from stumpline.plans import analytics, quality, staging, warehouse
+from stumpline.plans import analytics, corrections, matches, quality, staging, warehouse
 from stumpline.session import scratch_folder, shared_root
-from stumpline.sources import documents, landing, tables
+from stumpline.sources import catalog, documents, landing, tables
 from stumpline.streaming import ingest
 
 
@@ -148,8 +148,55 @@ def player_team_bridge(spark: SparkSession, folder: str) -> DataFrame:
     return warehouse.player_team_bridge(tables.read_table(spark, folder, "players"))
 
 
+def match_results(spark: SparkSession, folder: str) -> DataFrame:
+    """Each match with both sides' names, runs and wickets, the winner and the player of the match."""
+    return matches.match_results(_matches(spark, folder), tables.read_table(spark, folder, "teams"),
+                                 tables.read_table(spark, folder, "players"), _fact(spark, folder))
+
+
+def partnership_by_wicket(spark: SparkSession, folder: str) -> DataFrame:
+    """Runs added for each wicket of each innings, with the batters involved."""
+    return matches.partnership_by_wicket(_fact(spark, folder))
+
+
+def event_player_rankings(spark: SparkSession, folder: str) -> DataFrame:
+    """Every event's full run and wicket tables, with ranks."""
+    return matches.event_player_rankings(_fact(spark, folder), _matches(spark, folder))
+
+
+def venue_scoring_profile(spark: SparkSession, folder: str) -> DataFrame:
+    """First-innings totals and successful chases by venue and format."""
+    return matches.venue_scoring_profile(_fact(spark, folder), _matches(spark, folder))
+
+
+def batter_bowler_matchups(spark: SparkSession, folder: str) -> DataFrame:
+    """Every batter's record against every bowler, by format."""
+    return matches.batter_bowler_matchups(_fact(spark, folder), _matches(spark, folder))
+
+
+def career_progression(spark: SparkSession, folder: str) -> DataFrame:
+    """Each batter's record after every match."""
+    return matches.career_progression(_fact(spark, folder), _matches(spark, folder))
+
+
 # ---------------------------------------------------------------- quality
 
+def warehouse_quality_report(spark: SparkSession, folder: str) -> DataFrame:
+    """How many rows break each rule that the warehouse should keep."""
+    return quality.warehouse_quality_report(*[tables.read_table(spark, folder, n) for n in warehouse.WAREHOUSE_TABLES])
+
+
+def repair_warehouse(spark: SparkSession, folder: str) -> DataFrame:
+    """One match for each file, deliveries without repeats, and those of unknown matches set aside; the deliveries."""
+    return corrections.repair_warehouse(_matches(spark, folder), _fact(spark, folder), scratch_folder(spark, "repaired"))
+
+
+def publish_warehouse(spark: SparkSession, folder: str) -> DataFrame:
+    """Publish the warehouse and its player statistics under lasting names; what another session finds there."""
+    catalog.publish_warehouse(_existing(spark, folder), scratch_folder(spark, "published"))
+    return catalog.published_objects(spark.newSession())
+
+
 def warehouse_census(spark: SparkSession, folder: str) -> DataFrame:
     """Row counts of the four warehouse tables."""
     t = {n: tables.read_table(spark, folder, n) for n in warehouse.WAREHOUSE_TABLES}
@@ -355,8 +402,8 @@ def load_matches_full(spark: SparkSession, folder: str) -> DataFrame:
 def load_deliveries_full(spark: SparkSession, folder: str) -> DataFrame:
     """Delivery fact rebuilt from staged deliveries."""
     stg, teams, players = _full_dims(spark, folder)
-    matches = warehouse.load_matches_full(stg["stg_match_info"], teams, players)
-    return warehouse.load_deliveries_full(stg["stg_match_innings"], matches, teams)
+    loaded = warehouse.load_matches_full(stg["stg_match_info"], teams, players)
+    return warehouse.load_deliveries_full(stg["stg_match_innings"], loaded, teams)
 
 
 def _batch_build(spark, folder):
@@ -383,12 +430,29 @@ def layer_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
                                 label="metric", value="value")
 
 
+def restate_corrected_matches(spark: SparkSession, folder: str) -> DataFrame:
+    """Build the warehouse, then replace the matches whose files were delivered again with new content."""
+    root, landed, defaults = scratch_folder(spark, "restated"), tables.read_landed(spark, folder), _defaults(spark, folder)
+    warehouse.build_warehouse_batch(landed, defaults, root)
+    return corrections.restate_matches(landed, defaults, root)
+
+
+def trace_landed_files(spark: SparkSession, folder: str) -> DataFrame:
+    """Whether each landed file's match reached the warehouse, and if not, why."""
+    return corrections.trace_landed_files(tables.read_landed(spark, folder), _defaults(spark, folder), scratch_folder(spark, "traced"))
+
+
+def compare_load_rules(spark: SparkSession, folder: str) -> DataFrame:
+    """Every value that batch and incremental rules stage differently."""
+    return corrections.compare_load_rules(_parsed_once(spark, folder, True), _defaults(spark, folder))
+
+
 def docs_to_event_leaders(spark: SparkSession, folder: str) -> DataFrame:
     """From landed files: build the warehouse in memory and return each event's top run scorer(s)."""
     stg, teams, players = _full_dims(spark, folder)
-    matches = warehouse.load_matches_full(stg["stg_match_info"], teams, players)
-    fact = warehouse.load_deliveries_full(stg["stg_match_innings"], matches, teams)
-    return analytics.event_run_leaders(fact, matches)
+    loaded = warehouse.load_matches_full(stg["stg_match_info"], teams, players)
+    fact = warehouse.load_deliveries_full(stg["stg_match_innings"], loaded, teams)
+    return analytics.event_run_leaders(fact, loaded)
 
 
 def _existing(spark, folder):
@@ -430,8 +494,8 @@ def load_deliveries_incremental(spark: SparkSession, folder: str) -> DataFrame:
     stg, old, teams = _incremental_dims(spark, folder)
     players = warehouse.merge_players(stg["stg_players"], teams, old["players"])
     new_matches = warehouse.load_matches_incremental(stg["stg_match_info"], teams, players, old["match_info"])
-    matches = old["match_info"].unionByName(new_matches)
-    return warehouse.load_deliveries_incremental(stg["stg_match_innings"], matches, teams, old["match_innings"])
+    known = old["match_info"].unionByName(new_matches)
+    return warehouse.load_deliveries_incremental(stg["stg_match_innings"], known, teams, old["match_innings"])
 
 
 def assign_surrogate_keys(spark: SparkSession, folder: str) -> DataFrame:

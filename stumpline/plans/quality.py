@@ -7,7 +7,6 @@ from functools import reduce
 from pyspark.sql import DataFrame, functions as F
 
 
-
 def row_counts(named: list[tuple[str, DataFrame]], label: str = "table_name",
                value: str = "row_count") -> DataFrame:
     """One (name, count) row per DataFrame, computed as one job of unioned global counts."""
@@ -145,3 +144,88 @@ def layer_reconciliation(raw: DataFrame, stg_match_info: DataFrame, match_info:
                        ("DW MATCHES", match_info), ("DW DELIVERIES", match_innings)],
                       label="metric", value="value")
 
+
+
+#: Each rule of the quality report with the table that it checks.
+RULES = {
+    "unknown_team": "match_info", "toss_winner_not_playing": "match_info", "winner_not_playing": "match_info",
+    "unknown_player_of_match": "match_info", "repeated_file": "match_info",
+    "unknown_match": "match_innings", "batting_team_not_playing": "match_innings", "runs_mismatch": "match_innings",
+    "extras_without_type": "match_innings", "half_dismissal": "match_innings",
+    "unknown_player_team": "players",
+}
+
+
+def _failures(table: str, counts: DataFrame) -> DataFrame:
+    """One row for each rule of a table from a single row with ``checked`` and a column of failures for each rule."""
+    number = lambda c: F.coalesce(F.col(c), F.lit(0)).cast("bigint")
+    rows = [F.struct(F.lit(rule).alias("check_name"), F.lit(table).alias("table_name"), number("checked").alias("checked_rows"),
+                     number(rule).alias("failed_rows")) for rule, name in RULES.items() if name == table]
+    return counts.select(F.inline(F.array(*rows)))
+
+
+def warehouse_quality_report(teams: DataFrame, players: DataFrame, match_info: DataFrame, match_innings: DataFrame) -> DataFrame:
+    """How many rows of each table break each rule of :data:`RULES`; a row for every rule, also on empty tables.
+
+    A null value breaks no rule, except that a dismissal needs both its kind and
+    its player, and extra runs need a type.  The deliveries are read once and
+    added up by match and batting team before they meet the matches.
+    """
+    known = teams.select(F.col("team_id").alias("known_team")).distinct()
+
+    sides = match_info.select("team1_id", "team2_id", "toss_winner_id", "match_winner_id", "pom_id", "filename")
+    for side in ("team1", "team2"):
+        sides = sides.join(known.select(F.col("known_team").alias(f"{side}_known")), F.col(f"{side}_id") == F.col(f"{side}_known"), "left")
+    people = players.select(F.col("player_id").alias("known_player")).distinct()
+    sides = sides.join(people, F.col("pom_id") == F.col("known_player"), "left")
+    missing = lambda value, found: F.col(value).isNotNull() & F.col(found).isNull()
+    absent = lambda c: (F.col(c) != F.col("team1_id")) & (F.col(c) != F.col("team2_id"))
+    by_file = sides.groupBy("filename").agg(
+        F.count(F.lit(1)).alias("checked"),
+        F.count_if(missing("team1_id", "team1_known") | missing("team2_id", "team2_known")).alias("unknown_team"),
+        F.count_if(absent("toss_winner_id")).alias("toss_winner_not_playing"),
+        F.count_if(absent("match_winner_id")).alias("winner_not_playing"),
+        F.count_if(missing("pom_id", "known_player")).alias("unknown_player_of_match"))
+    repeated = F.when(F.col("filename").isNotNull() & (F.col("checked") > 1), F.col("checked"))
+    matches = by_file.agg(F.sum(repeated).alias("repeated_file"), *[F.sum(c).alias(c) for c in by_file.columns if c != "filename"])
+
+    by_team = match_innings.groupBy("match_id", "batting_team").agg(
+        F.count(F.lit(1)).alias("checked"), F.count_if(F.col("runs_total") != F.col("runs_batter") + F.col("runs_extras")).alias("runs_mismatch"),
+        F.count_if((F.col("runs_extras") > 0) & F.col("extra_type").isNull()).alias("extras_without_type"),
+        F.count_if(F.col("dismissal_kind").isNull() != F.col("out_player").isNull()).alias("half_dismissal"))
+    playing = match_info.groupBy(F.col("match_id").alias("known_match")).agg(
+        F.collect_set(F.col("team1_id").cast("string")).alias("first"), F.collect_set(F.col("team2_id").cast("string")).alias("second"))
+    joined = by_team.join(playing, F.col("match_id") == F.col("known_match"), "left")
+    plays = F.array_contains("first", F.col("batting_team")) | F.array_contains("second", F.col("batting_team"))
+    full = (F.size("first") > 0) & (F.size("second") > 0)
+    deliveries = joined.agg(
+        F.sum(F.when(missing("match_id", "known_match"), F.col("checked"))).alias("unknown_match"),
+        F.sum(F.when(F.col("known_match").isNotNull() & full & ~plays, F.col("checked"))).alias("batting_team_not_playing"),
+        *[F.sum(c).alias(c) for c in ("checked", "runs_mismatch", "extras_without_type", "half_dismissal")])
+
+    numbered = players.select(F.monotonically_increasing_id().alias("row"), "teams")
+    strangers = (numbered.select("row", F.explode("teams").alias("team")).where("team is not null")
+                 .join(known, F.col("team") == F.col("known_team"), "left_anti").select("row").distinct())
+    squads = players.agg(F.count(F.lit(1)).alias("checked")).join(strangers.agg(F.count(F.lit(1)).alias("unknown_player_team")))
+    return reduce(DataFrame.unionByName, [_failures("match_info", matches), _failures("match_innings", deliveries), _failures("players", squads)])
+
+
+WAREHOUSE_QUALITY_REPORT_SQL = """
+WITH m AS (SELECT COUNT(*) AS n FROM match_info), d AS (SELECT COUNT(*) AS n FROM match_innings), p AS (SELECT COUNT(*) AS n FROM players),
+dm AS (SELECT d.*, m.match_id AS known, CAST(team1_id AS VARCHAR) AS t1, CAST(team2_id AS VARCHAR) AS t2
+       FROM match_innings d LEFT JOIN match_info m USING (match_id))
+SELECT 'unknown_team', 'match_info', (SELECT n FROM m), COUNT(*) FROM match_info
+  WHERE (team1_id IS NOT NULL AND team1_id NOT IN (SELECT team_id FROM teams)) OR (team2_id IS NOT NULL AND team2_id NOT IN (SELECT team_id FROM teams))
+UNION ALL SELECT 'toss_winner_not_playing', 'match_info', (SELECT n FROM m), COUNT(*) FROM match_info WHERE toss_winner_id NOT IN (team1_id, team2_id)
+UNION ALL SELECT 'winner_not_playing', 'match_info', (SELECT n FROM m), COUNT(*) FROM match_info WHERE match_winner_id NOT IN (team1_id, team2_id)
+UNION ALL SELECT 'unknown_player_of_match', 'match_info', (SELECT n FROM m), COUNT(*) FROM match_info WHERE pom_id NOT IN (SELECT player_id FROM players)
+UNION ALL SELECT 'repeated_file', 'match_info', (SELECT n FROM m), COUNT(*) FROM match_info
+  WHERE filename IN (SELECT filename FROM match_info GROUP BY 1 HAVING COUNT(*) > 1)
+UNION ALL SELECT 'unknown_match', 'match_innings', (SELECT n FROM d), COUNT(*) FROM dm WHERE known IS NULL
+UNION ALL SELECT 'batting_team_not_playing', 'match_innings', (SELECT n FROM d), COUNT(*) FROM dm WHERE known IS NOT NULL AND batting_team NOT IN (t1, t2)
+UNION ALL SELECT 'runs_mismatch', 'match_innings', (SELECT n FROM d), COUNT(*) FROM dm WHERE runs_total <> runs_batter + runs_extras
+UNION ALL SELECT 'extras_without_type', 'match_innings', (SELECT n FROM d), COUNT(*) FROM dm WHERE runs_extras > 0 AND extra_type IS NULL
+UNION ALL SELECT 'half_dismissal', 'match_innings', (SELECT n FROM d), COUNT(*) FROM dm WHERE (dismissal_kind IS NULL) <> (out_player IS NULL)
+UNION ALL SELECT 'unknown_player_team', 'players', (SELECT n FROM p), COUNT(DISTINCT player_id)
+  FROM (SELECT player_id, unnest(teams) AS team FROM players) WHERE team IS NOT NULL AND team NOT IN (SELECT team_id FROM teams)
+"""

@@ -128,13 +128,14 @@ def extra_type(extras: Column, rules: str = BATCH) -> Column:
     return F.array_min(F.map_keys(extras))
 
 
-def stage_deliveries(raw: DataFrame, powerplay_defaults: DataFrame, rules: str = BATCH) -> DataFrame:
+def stage_deliveries(raw: DataFrame, powerplay_defaults: DataFrame, rules: str = BATCH, places: bool = False) -> DataFrame:
     """One row per delivery of every over of every innings.
 
     ``inning_id`` and ``ball_in_over`` are 1-based positions; ``over`` is the
     over's own 0-based field plus one.  Only the first wicket of a delivery is
     kept.  The lookup of default powerplay overs is joined per document,
-    before the deliveries are exploded.
+    before the deliveries are exploded.  ``places`` adds a column ``place``: where
+    in its document a delivery stands.
     """
     _check(rules)
     defaults = small_lookup(
@@ -150,8 +151,8 @@ def stage_deliveries(raw: DataFrame, powerplay_defaults: DataFrame, rules: str =
                        F.col("inning.overs").alias("overs"))
     keep2 = keep + ["i", "batting_team", "pp"]
     overs = flatten_with_index(inns, F.col("overs"), "j", "ov", keep2)
-    overs = overs.select(*keep2, (F.col("ov.over") + 1).alias("over"), F.col("ov.deliveries").alias("deliveries"))
-    keep3 = keep2 + ["over"]
+    overs = overs.select(*keep2, "j", (F.col("ov.over") + 1).alias("over"), F.col("ov.deliveries").alias("deliveries"))
+    keep3 = keep2 + ["j", "over"]
     dels = flatten_with_index(overs, F.col("deliveries"), "k", "d", keep3)
 
     over = F.col("over")
@@ -186,6 +187,7 @@ def stage_deliveries(raw: DataFrame, powerplay_defaults: DataFrame, rules: str =
         end.cast("double").alias("powerplays_end_over"),
         flag.cast("int").alias("is_powerplay"),
         F.col("filename"),
+        *([F.struct("i", "j", "k").alias("place")] if places else []),
     )
 
 

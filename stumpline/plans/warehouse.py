@@ -179,7 +179,7 @@ def _add(load: Load, name: str, df: DataFrame) -> int:
     return load.add(name, schemas.conform(df, schemas.WAREHOUSE[name]))
 
 
-def _add_deliveries(load: Load, df: DataFrame) -> int:
+def add_deliveries(load: Load, df: DataFrame) -> int:
     """Add deliveries, and their sums by match and player unless the fact holds rows that have none."""
     kept = not load.parts.get("match_innings") or set(schemas.PLAYER_SUMS) <= load.parts.keys()
     rows = _add(load, "match_innings", df)
@@ -191,7 +191,7 @@ def _add_deliveries(load: Load, df: DataFrame) -> int:
     return rows
 
 
-def _highest(load: Load, column: str, *names: str) -> int:
+def highest_id(load: Load, column: str, *names: str) -> int:
     """The highest id given out so far; looked up in the tables ``names`` before the first load only."""
     if column not in load.highest:
         load.highest[column] = max(max_id(_read(load, name), column) for name in names)
@@ -225,7 +225,7 @@ def build_warehouse_batch(landed: DataFrame, powerplay_defaults: DataFrame, root
         counts["players"] = _add(load, "players", load_players_full(stg["stg_players"], teams))
         counts["match_info"] = _add(load, "match_info", load_matches_full(
             stg["stg_match_info"], teams, _read(load, "players"), on_ambiguous=on_ambiguous))
-        counts["match_innings"] = _add_deliveries(load, load_deliveries_full(
+        counts["match_innings"] = add_deliveries(load, load_deliveries_full(
             stg["stg_match_innings"], _read(load, "match_info"), teams))
         load.highest.update(team_id=counts["teams"], player_id=counts["players"], match_id=counts["match_info"])
         return counts
@@ -312,11 +312,11 @@ def load_deliveries_incremental(stg_innings: DataFrame, match_info: DataFrame, t
 
 def load_dimensions(load: Load, staged: dict[str, DataFrame]) -> dict[str, int]:
     """Add a staged batch's new teams, and its players with their teams; the numbers of new rows."""
-    added, first = {}, _highest(load, "team_id", "teams")
+    added, first = {}, highest_id(load, "team_id", "teams")
     added["teams"] = _add(load, "teams", load_teams_incremental(staged["stg_teams"], _read(load, "teams"), first))
     load.highest["team_id"] = first + added["teams"]
 
-    first, players, before = _highest(load, "player_id", "players"), _read(load, "players"), load.rows("players")
+    first, players, before = highest_id(load, "player_id", "players"), _read(load, "players"), load.rows("players")
     merged = merge_players(staged["stg_players"], _read(load, "teams"), players, first)
     load.drop("players")
     # Every known player is kept by the merge, so the table grows by the new names only.
@@ -331,11 +331,11 @@ def apply_batch(load: Load, staged: dict[str, DataFrame]) -> dict[str, dict[str,
     Returns, per table, the rows after the load and the rows added.
     """
     added = load_dimensions(load, staged)
-    first = _highest(load, "match_id", "match_info", "match_innings")
+    first = highest_id(load, "match_id", "match_info", "match_innings")
     added["match_info"] = _add(load, "match_info", load_matches_incremental(
         staged["stg_match_info"], _read(load, "teams"), _read(load, "players"), _read(load, "match_info"), first))
     load.highest["match_id"] = first + added["match_info"]
-    added["match_innings"] = _add_deliveries(load, load_deliveries_incremental(
+    added["match_innings"] = add_deliveries(load, load_deliveries_incremental(
         staged["stg_match_innings"], _read(load, "match_info"), _read(load, "teams"), _read(load, "match_innings")))
     return {name: {"row_count": load.rows(name), "added_rows": added[name]} for name in WAREHOUSE_TABLES}
 

@@ -207,6 +207,13 @@ def start_warehouse_refresh(spark: SparkSession, raw_path: str, powerplay_defaul
                              interval, max_loads_per_trigger)
 
 
+def begin_after_build(spark: SparkSession, raw_path: str, wh: warehouse.Warehouse) -> None:
+    """Take the raw table's present documents as loaded, as they are after a batch build, so that a refresh starts with later ones."""
+    log = TableLog(spark, f"{wh.root.rstrip('/')}_delivered")
+    log.run(lambda load: load.add("delivered", documents.read_raw(spark, raw_path).select("filename")
+                                  .join(load.read("delivered", DELIVERED), "filename", "left_anti")))
+
+
 def run_warehouse_refresh(spark: SparkSession, raw_path: str, powerplay_defaults: DataFrame,
                           wh: warehouse.Warehouse, staging_root: str, checkpoint: str) -> None:
     """Load all pending raw rows into ``wh``, then stop."""
