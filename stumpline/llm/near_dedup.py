@@ -33,6 +33,8 @@ BAND_ROWS = 6
 MISS = 1e-4
 #: Shingles that one comparing task takes from each side.
 BLOCK_SHINGLES = 1_000_000
+#: Size of the bitmap that tells which texts need comparing: 32 MB.
+BITMAP_BITS = 1 << 28
 
 
 def band_count(threshold: float, rows: int = BAND_ROWS, miss: float = MISS) -> int:
@@ -148,6 +150,22 @@ def _compare(size: int, percent: int):
     return run
 
 
+def _likely(rows: DataFrame, wanted: DataFrame) -> DataFrame:
+    """``rows`` without most of those whose ``id`` is not in ``wanted``, so that their texts are not shuffled.
+
+    A bitmap of hashed ids, never over ``BITMAP_BITS``, goes to every task.  It
+    lets a few others pass; the exact join that follows drops them.
+    """
+    place = F.pmod(F.xxhash64("id"), F.lit(BITMAP_BITS))
+    bitmap = (wanted.select(place.alias("place")).groupBy(F.bitmap_bucket_number("place").alias("bucket"))
+              .agg(F.bitmap_construct_agg(F.bitmap_bit_position("place")).alias("bits")))
+    bit = F.bitmap_bit_position(place)
+    byte = F.conv(F.hex(F.substring("bits", F.floor(bit / 8).cast("int") + 1, F.lit(1))), 16, 10).cast("int")
+    is_set = F.floor(byte / F.pow(F.lit(2), bit % 8)) % 2 == 1
+    return (rows.join(F.broadcast(bitmap), F.bitmap_bucket_number(place) == F.col("bucket")).where(is_set)
+            .select(*rows.columns))
+
+
 def near_groups(documents: DataFrame, id_col: str = "doc_id", text_col: str = "text", size: int = 5,
                 percent: int = 80) -> DataFrame:
     """``id, n_shingles, component`` for each row.
@@ -182,7 +200,7 @@ def near_groups(documents: DataFrame, id_col: str = "doc_id", text_col: str = "t
               .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
               .select(F.col("node").alias("id"), "component", F.least("own", "other").alias("i"),
                       F.greatest("own", "other").alias("j")))
-    links = rows.join(placed, "id").groupBy("component", "i", "j").applyInArrow(_compare(size, percent), "a long, b long")
+    links = _likely(rows, placed).join(placed, "id").groupBy("component", "i", "j").applyInArrow(_compare(size, percent), "a long, b long")
     # Rows with one id but different texts are one document.
     same = (sketches.where("id is not null and digest is not null")
             .join(nodes.select("digest", "node"), "digest").select(F.col("id").alias("a"), F.col("node").alias("b"), "digest"))
