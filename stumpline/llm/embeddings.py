@@ -157,13 +157,13 @@ def _count(cosine: float):
 
     def run(table: pa.Table) -> pa.Table:
         ids, left = np.asarray(table.column("id")), np.asarray(table.column("left"))
-        right, links = np.asarray(table.column("right")), np.zeros(table.num_rows, np.int64)
+        right, links, copies = np.asarray(table.column("right")), np.zeros(table.num_rows, np.int64), np.asarray(table.column("copies"))
         for at, x in _matrix(table.column("unit")):
             r = np.flatnonzero(right[at])
             for part in np.array_split(np.flatnonzero(left[at]), max(1, left.sum() // 512)):
                 near = x[part] @ x[r].T >= cosine
-                near &= ids[at[part]][:, None] != ids[at[r]][None, :]
-                links[at[part]] += near.sum(axis=1)
+                same = ids[at[part]][:, None] == ids[at[r]][None, :]
+                links[at[part]] += (near * copies[at[r]] - same).sum(axis=1)  # all but the vector itself
         return pa.table({"id": ids[left], "links": links[left]})
 
     return run
@@ -181,12 +181,14 @@ def embedding_links(vectors: DataFrame, id_col: str = "vec_id", vector_col: str
     vector: the first of them in byte order.
     """
     rows = vectors.select(F.col(f"`{id_col}`").cast("long").alias("id"), F.col(f"`{vector_col}`").alias("vector"))
-    units = stored(rows.where("id is not null").mapInArrow(_units, "id long, unit binary")
-                   .groupBy("id").agg(F.min("unit").alias("unit")).where("unit is not null"), "units")
+    owners = stored(rows.where("id is not null").mapInArrow(_units, "id long, unit binary")
+                    .groupBy("id").agg(F.min("unit").alias("unit")).where("unit is not null"), "units")
+    # Equal vectors are one, named by the smallest id, and count as often as they occur.
+    units = stored(owners.groupBy("unit").agg(F.min("id").alias("id"), F.count("*").alias("copies")), "distinct-units")
     size = units.count()
     passes = pass_count(size, cosine, window)
     parts = int(vectors.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    ordered = (units.mapInArrow(_keys(passes, seed), "turn int, key long, id long")
+    ordered = (units.select("id", "unit").mapInArrow(_keys(passes, seed), "turn int, key long, id long")
                .repartitionByRange(parts, "turn", "key", "id").sortWithinPartitions("turn", "key", "id"))
     places = assign_surrogate_keys(ordered, "place", start_after=-1).select(
         "place", "turn", F.shiftright("key", 64 - prefix_bits(size, window)).alias("prefix"), "id")
@@ -215,7 +217,10 @@ def embedding_links(vectors: DataFrame, id_col: str = "vec_id", vector_col: str
         .otherwise(F.array(side(F.col("own"), F.col("other"), yes, no), side(F.col("other"), F.col("own"), no, yes)))).alias("x"))
     links = (placed.select("id", "component", "x.*").join(units, "id").groupBy("component", "i", "j")
              .applyInArrow(_count(cosine), "id long, links long").groupBy("id").agg(F.sum("links").alias("n_links")))
-    known = components.join(links, components["node"] == links["id"]).select("node", "component", "n_links")
+    found = components.join(links, components["node"] == links["id"]).select("node", "component", "n_links")
+    known = (units.join(found, F.col("id") == F.col("node"), "left")
+             .select("unit", F.coalesce("component", "id").alias("component"), F.coalesce("n_links", F.col("copies") - 1).alias("n_links"))
+             .join(owners, "unit").select(F.col("id").alias("node"), "component", "n_links"))
     return rows.select("id").join(known, F.col("id") == F.col("node"), "left").select(
         "id", F.coalesce("n_links", F.lit(0)).alias("n_links"), F.coalesce("component", "id").alias("component"))
 
