@@ -79,9 +79,12 @@ def shard_records(records: DataFrame, slot_map: DataFrame) -> DataFrame:
     """Adds each record's ``shard`` and ``slot``, its place in the shard, gapless from 0.
 
     Records have ``virtual_slot``; they are ordered by slot, then by ``doc_id``
-    and ``text_crc32``.  Rows meet by virtual slot only, so no task sees a whole shard.
+    and ``text_crc32``.  Places follow the records given, also with a map that was
+    made for others.  Rows meet by virtual slot only, so no task sees a whole shard.
     """
-    now = slot_map.where(F.col("version") == slot_map.agg(F.max("version")).first()[0])
+    held = records.groupBy("virtual_slot").agg(F.count("*").alias("rows"))
+    now = (slot_map.where(F.col("version") == slot_map.agg(F.max("version")).first()[0]).drop("rows")
+           .join(held, "virtual_slot", "left").na.fill(0, ["rows"]))
     before = Window.partitionBy("shard").orderBy("virtual_slot").rowsBetween(Window.unboundedPreceding, -1)
     places = now.select("virtual_slot", "shard", "version", F.coalesce(F.sum("rows").over(before), F.lit(0)).alias("_from"))
     own = Window.partitionBy("virtual_slot").orderBy("doc_id", "text_crc32", "size")

@@ -138,7 +138,8 @@ def test_a_stored_map_has_a_place_for_later_records(spark):
     records = lambda n: spark.range(n).select(F.col("id").alias("doc_id"), F.lit(1).alias("text_crc32"), F.lit(5).alias("size"),
                                               sharding.slot_of(F.col("id"), slots=64).alias("virtual_slot"))
     slot_map = sharding.assign_slots(sharding.slot_sizes(records(3), 64), 4).cache()
-    assert sharding.shard_records(records(500), slot_map).count() == 500
+    placed = sharding.shard_records(records(500), slot_map).toPandas()
+    assert len(placed) == 500 and all(sorted(g) == list(range(len(g))) for _, g in placed.groupby("shard")["slot"])
     assert {r.shard for r in slot_map.where("rows = 0").collect()} == {0, 1, 2, 3}
 
 
