@@ -9,8 +9,9 @@ from pyspark.sql import functions as F
 
 from stumpline import jobs, schemas
 from stumpline.operators.keys import assign_surrogate_keys
-from stumpline.plans import staging, warehouse
+from stumpline.plans import analytics, staging, warehouse
 from stumpline.sources import documents, tables
+from tests.compare import rows_of_spark
 from tests.golden import DEFAULTS, golden, landed_rows
 
 
@@ -136,6 +137,9 @@ def test_incremental_replay_and_split(spark, tmp_path):
     assert warehouse.warehouse_incremental_load(split, last, defaults, str(tmp_path / "s2"), ("feed", 7)) is None
     assert split.counts() == after_one
     assert _names(split) == _names(one)
+    # Sums kept by match give the same statistics as all deliveries.
+    whole = analytics.player_statistics(split.read("match_innings"), split.read("match_info"))
+    assert rows_of_spark(split.player_statistics()) == rows_of_spark(whole) == rows_of_spark(one.player_statistics())
     a1 = [p for p in _names(split)[1] if p[0] == "a1"][0]
     assert a1 == ("a1", ("Avon", "Brent"))
 
