@@ -35,10 +35,14 @@ def _lower_case(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 class _Neighbours:
-    """Compares each text with the one before it; rows come sorted, the largest id of a text first."""
+    """Compares each text with the one before it; rows come sorted, the largest id of a text first.
 
-    def __init__(self, carried: list[str]):
-        self.carried = carried
+    With ``first_only`` each text's first row is handed on and its copies are
+    just counted, so that memory does not grow with their number.
+    """
+
+    def __init__(self, carried: list[str], first_only: bool = False):
+        self.carried, self.first_only = carried, first_only
         self.text: memoryview | bytes | None = None
         self.key: tuple | None = None
         self.sha = ""
@@ -55,6 +59,8 @@ class _Neighbours:
         sizes = np.array([n for _, n in self.runs])
         starts = np.concatenate([[0], np.cumsum(sizes)[:-1]])
         which = np.repeat(np.arange(len(sizes)), sizes)
+        if self.first_only:
+            which = starts = np.arange(len(sizes))
         known = np.asarray(ids.is_valid())
         value = np.asarray(ids.fill_null(0))
         first = np.ones(len(value), bool)  # of the rows with this text and id
@@ -77,6 +83,10 @@ class _Neighbours:
             heads, sizes = batch.column("_head").to_pylist(), np.diff(offsets)
             for i in range(batch.num_rows):
                 text, key = raw[offsets[i] : offsets[i + 1]], (heads[i], int(sizes[i]))
+                if self.first_only and key == self.key and text == self.text:
+                    if i > starts:
+                        self.held.append(slim.slice(starts, i - starts))
+                    starts = i + 1  # the copy itself is left out
                 if key != self.key:
                     if i > starts:
                         self.held.append(slim.slice(starts, i - starts))
@@ -94,8 +104,11 @@ class _Neighbours:
         yield from self.flush(last=True)
 
 
-def _marked(df: DataFrame, id_col: str, text_col: str, carried: list[str]) -> DataFrame:
-    """The carried columns as ``c0, c1, ...``, then ``keep_id, group_size, kept, text_sha256``."""
+def _marked(df: DataFrame, id_col: str, text_col: str, carried: list[str], first_only: bool = False) -> DataFrame:
+    """The carried columns as ``c0, c1, ...``, then ``keep_id, group_size, kept, text_sha256``.
+
+    With ``first_only``, rows that cannot be the ones to stay may be missing.
+    """
     small_batches(df.sparkSession)
     text = F.coalesce(F.col(f"`{text_col}`"), F.lit(""))
     columns, fields, _ = numbered(df, carried)
@@ -110,7 +123,7 @@ def _marked(df: DataFrame, id_col: str, text_col: str, carried: list[str]) -> Da
     names = [f.name for f in fields]
     found = StructType([*fields, StructField("_sha", StringType()), StructField("_keep", LongType()), StructField("_size", LongType()),
                         StructField("_own", LongType()), StructField("_first", BooleanType()), StructField("_open", BooleanType())])
-    marked = stored(ordered.mapInArrow(lambda batches: _Neighbours(names)(batches), found), "duplicates")
+    marked = stored(ordered.mapInArrow(lambda batches: _Neighbours(names, first_only)(batches), found), "duplicates")
     # Texts at a partition's edge may go on in the next one: add up their parts.
     edges = (marked.where("_open").groupBy("_sha")
              .agg(F.max("_keep").alias("_most"), F.count("*").alias("_rows")))
@@ -134,7 +147,7 @@ def mark_duplicates(df: DataFrame, id_col: str = "doc_id", text_col: str = "text
 
 def without_duplicates(df: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """One whole row of each group of equal texts, that with the largest id."""
-    return _marked(df, id_col, text_col, df.columns).where("kept").select(*numbered(df, df.columns)[2])
+    return _marked(df, id_col, text_col, df.columns, first_only=True).where("kept").select(*numbered(df, df.columns)[2])
 
 
 def document_duplicates(spark: SparkSession, folder: str) -> DataFrame:
