@@ -175,8 +175,8 @@ def repaired_turns(turns: DataFrame) -> DataFrame:
     nulls first, then by role and text, and null roles and texts count as one
     space.  Returns ``conversation, step, edit, cost, turn, role, text, fault,
     illegal``, sorted by conversation and step and with each conversation whole
-    in one partition: ``edit`` is ``K``\\ eep, ``R``\\ ename, ``D``\\ elete or
-    ``I``\\ nsert, role and text are those after the edit (of a deleted turn,
+    in one partition: ``edit`` is ``K`` (keep), ``R`` (change the role), ``D`` (delete) or
+    ``I`` (insert); role and text are those after the edit (of a deleted turn,
     those before it).
     """
     small_batches(turns.sparkSession)
