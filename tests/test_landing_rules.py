@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import datetime
 
+from pyspark.sql import functions as F
+
 from stumpline import schemas
 from stumpline.operators import lookups
 from stumpline.sources import documents, landing
@@ -74,3 +76,14 @@ def test_lookups_are_broadcast_by_their_size(spark):
     names = spark.createDataFrame([("m/1.json", 1), (None, None)], "name string, id int")
     hinted = [lookups.small_lookup(names, most)._jdf.queryExecution().logical().toString() for most in (73, 72)]
     assert ["ResolvedHint" in plan or "UnresolvedHint" in plan for plan in hinted] == [True, False]
+
+
+def test_texts_in_one_part_are_dealt_to_all_cores(spark):
+    def parts(rows):
+        return {r[0] for r in landing.spread(rows, rows).select(F.spark_partition_id()).distinct().collect()}
+
+    lone = spark.range(0, 400, numPartitions=1)
+    assert len(parts(lone)) == spark.sparkContext.defaultParallelism
+    even = spark.range(0, 400, numPartitions=16)
+    assert landing.spread(even, even) is even
+    assert landing.spread(lone.limit(0), lone.limit(0)).count() == 0
