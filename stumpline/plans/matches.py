@@ -13,11 +13,6 @@ from stumpline.operators.ranking import rank_in_group
 from stumpline.plans import analytics
 
 
-def distinct_deliveries(fact: DataFrame, *keys: str) -> DataFrame:
-    """Deliveries without exact repeats, partitioned by ``keys``, so that steps by those keys need no further shuffle."""
-    return fact.repartition(*keys).distinct()
-
-
 def partnership_by_wicket(fact: DataFrame) -> DataFrame:
     """Runs added for each wicket of each innings, with the batters involved.
 
@@ -26,7 +21,8 @@ def partnership_by_wicket(fact: DataFrame) -> DataFrame:
     to it, and ``broken`` tells whether a wicket has ended it.
     """
     innings = ["match_id", "inning_id"]
-    balls = distinct_deliveries(fact, *innings)
+    # Copies are combined before they are shuffled, so a match that was stored very often doesn't crowd one task.
+    balls = fact.distinct()
     places = balls.groupBy(*innings, "over", "ball_in_over").agg(
         F.max(F.col("dismissal_kind").isNotNull().cast("int")).alias("out"), F.sum("runs_total").alias("runs"),
         F.count(F.lit(1)).alias("deliveries"), F.array_union(F.collect_set("batter"), F.collect_set("non_striker")).alias("batters"))
@@ -83,7 +79,7 @@ SELECT *, RANK() OVER (PARTITION BY event_name, ranking ORDER BY total DESC NULL
 
 def match_results(match_info: DataFrame, teams: DataFrame, players: DataFrame, fact: DataFrame) -> DataFrame:
     """A readable results list: each match with both sides' names, runs and wickets, the winner and the player of the match."""
-    sides = distinct_deliveries(fact, "match_id").groupBy("match_id", "batting_team").agg(
+    sides = fact.distinct().groupBy("match_id", "batting_team").agg(
         F.sum("runs_total").alias("runs"), F.count("dismissal_kind").alias("wickets"))
     out = match_info.alias("m")
     for side in ("team1", "team2"):
@@ -125,7 +121,7 @@ def one_match_per_file(match_info: DataFrame, fact: DataFrame) -> DataFrame:
 def venue_scoring_profile(fact: DataFrame, match_info: DataFrame) -> DataFrame:
     """Average first-innings total and share of successful chases, by venue and format; a file loaded twice counts once."""
     matches = match_info.join(one_match_per_file(match_info, fact), "match_id", "left_semi")
-    first = (distinct_deliveries(fact.where("inning_id = 1"), "match_id").groupBy("match_id")
+    first = (fact.where("inning_id = 1").distinct().groupBy("match_id")
              .agg(F.coalesce(F.sum("runs_total"), F.lit(0)).alias("total")))
     won = F.col("margin").endswith(" wickets")
     return matches.join(first, "match_id", "left").groupBy("venue", "match_type").agg(
