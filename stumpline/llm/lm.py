@@ -1,18 +1,19 @@
 """Language-model scores from a hierarchical Pitman-Yor model.
 
-Every context is a restaurant whose customers are the words that followed it;
-all contexts share one parent restaurant, whose customers are their tables.  A
-context is the ending of the word before, hashed to a fixed number of
-restaurants, so that frequent short words have one nearly to themselves and
-rare words share one by their ending.  Seatings are drawn by Gibbs sampling:
-the tables of a word in each context given the parent, then its tables in the
-parent given those.  A text's score averages the predictive probabilities of
-several seatings.
+Every word is a restaurant whose customers are the words that followed it in
+training.  Its parent is the restaurant of the word's ending, whose customers are
+the tables of all words ending so; the endings share one root.  The root's base is
+diffuse over all possible words, so there each word has exactly one table.  Seatings
+are drawn by Gibbs sampling: a sweep draws all tables given the totals that the sweep
+before left.  After a burn-in, a text's score averages the predictive probabilities
+of several seatings.  Draws depend on words alone, not on how the data is dealt out.
 
 The data is dealt out by word.  Blocks of documents send each part of the
 vocabulary the contexts and documents of its words as packed arrays; very
-common words are dealt out by word and context instead.  What the parts need of
-each other, the restaurants' totals, has a fixed size.
+common words are dealt out by word and ending instead.  The parts then need the
+totals of restaurants that they share.  Endings have a fixed number of them.  Those of
+words grow with the corpus: each part sends its share of them to the tasks that add
+them up, and finds the sums of its own contexts in a file of the shared folder.
 """
 
 from __future__ import annotations
@@ -22,35 +23,36 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+from pyarrow import fs as pafs, parquet
 from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
 from stumpline.llm.language import held_out
 from stumpline.llm.tables import read, small_batches, stored
-from stumpline.llm.texts import Words, chunks, mix, words
+from stumpline.llm.texts import Words, chunks, mix, uniform, words
+from stumpline.session import scratch_folder
 
-CONTEXTS = 1024
+#: Restaurants of endings, that of a text's beginning included.
+ENDINGS = 1024
 #: Tokens and documents that a block sends out together.
 BLOCK_TOKENS, BLOCK_DOCS = 1_000_000, 1 << 16
-#: A word with this share of all tokens is dealt out by context; at most 200 words can have it.
+#: A word with this share of all tokens is dealt out by ending; at most 200 words can have it.
 COMMON = 0.005
 #: Counts up to here have their tables drawn exactly.
 EXACT = 24
-SWEEPS = 2
+#: Sweeps that are thrown away, and sweeps whose seatings are averaged.
+BURN_IN, KEPT = 1, 2
 STRENGTH = 1.0
-#: Chance that a word new to the parent is one never seen in training.
-NOVEL = 0.9
 _END = np.uint64(0x5D0B1C9F3A7E2461)
-_HEAD = 6  # stats before the arrays: tokens, words, pairs seen once and twice, words with one and two contexts
 
 
-def _contexts(found: Words) -> np.ndarray:
-    """The restaurant that each word leaves to its follower: its last three bytes, hashed."""
+def _endings(found: Words) -> np.ndarray:
+    """The parent of each word's restaurant: its last three bytes, hashed."""
     out = np.zeros(len(found.end), np.uint64)
     for k in range(1, 4):
         at = found.end - k
         out = out * np.uint64(257) + np.where(at >= found.start, found.data[np.maximum(at, 0)].astype(np.uint64) + np.uint64(1), np.uint64(0))
-    return (mix(out) % np.uint64(CONTEXTS - 1) + np.uint64(1)).astype(np.uint32)
+    return (mix(out) % np.uint64(ENDINGS - 1) + np.uint64(1)).astype(np.uint32)
 
 
 def packed(values: np.ndarray) -> bytes:
@@ -70,30 +72,34 @@ def unpacked(data: bytes, kind: type) -> np.ndarray:
     return np.ascontiguousarray(planes.reshape(width, -1).T).reshape(-1).view(kind)
 
 
-def _tokens(found: Words) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Word, context and row of every token, one end for each row included; a text begins in context 0."""
+def _tokens(found: Words) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """Word, word before, its ending and row of every token, one end for each row included.
+
+    The word before is half a fingerprint; together with the ending it has 42 bits.
+    A text begins after word 0 with ending 0.
+    """
     count = found.counts()
     n = len(found.hash)
     at = np.arange(n) + found.row  # places left for the ends before
     ends = np.cumsum(count + 1) - 1
     word, row = np.full(n + len(count), _END, np.uint64), np.repeat(np.arange(len(count)), count + 1)
     word[at] = found.hash
-    context = np.zeros(len(word) + 1, np.uint32)
-    context[at + 1] = _contexts(found)
-    context[ends + 1] = 0
-    return word, context[:-1], row
+    before, ending = np.zeros((2, len(word) + 1), np.uint32)
+    before[at + 1], ending[at + 1] = found.hash.astype(np.uint32), _endings(found)
+    before[ends + 1] = ending[ends + 1] = 0
+    return word, before[:-1], ending[:-1], row
 
 
-def _parts_of(word: np.ndarray, context: np.ndarray, common: np.ndarray, parts: int) -> np.ndarray:
+def _parts_of(word: np.ndarray, ending: np.ndarray, common: np.ndarray, parts: int) -> np.ndarray:
     part = ((word >> np.uint64(32)) * np.uint64(parts) >> np.uint64(32)).astype(np.int64)
     if len(common):
         at = np.minimum(np.searchsorted(common, word), len(common) - 1)
         hot = np.flatnonzero(common[at] == word)
-        part[hot] = (mix(word[hot] + context[hot]) % np.uint64(parts)).astype(np.int64)
+        part[hot] = (mix(word[hot] + ending[hot]) % np.uint64(parts)).astype(np.int64)
     return part
 
 
-_MESSAGE = "part long, block long, ids array<long>, sizes binary, words binary, runs binary, codes binary"
+_MESSAGE = "part long, block long, ids array<long>, sizes binary, words binary, runs binary, codes binary, befores binary"
 
 
 def _blocks(parts: int, common: np.ndarray):
@@ -102,35 +108,36 @@ def _blocks(parts: int, common: np.ndarray):
     def send(block: int, held: list) -> Iterator[pa.RecordBatch]:
         *columns, keys = zip(*held)
         ids = pa.concat_arrays(keys)  # may hold nulls
-        word, context, row, train, size = map(np.concatenate, columns)
-        code = context | (row.astype(np.uint32) << np.uint32(10)) | (train[row].astype(np.uint32) << np.uint32(26))
-        part = _parts_of(word, context, common, parts)
-        del context, row, columns, held[:]
+        word, before, ending, row, train, size = map(np.concatenate, columns)
+        code = ending | (row.astype(np.uint32) << np.uint32(10)) | (train[row].astype(np.uint32) << np.uint32(26))
+        part = _parts_of(word, ending, common, parts)
+        del ending, row, columns, held[:]
         order = np.argsort(word, kind="stable")
         order = order[np.argsort(part[order], kind="stable")] if len(common) else order
-        word, code, part = word[order], code[order], part[order]
+        word, before, code, part = word[order], before[order], code[order], part[order]
         edges = np.flatnonzero(np.concatenate([[True], part[1:] != part[:-1]])).tolist() + [len(part)]
         rows = [{"part": -1 - block, "block": block, "ids": ids, "sizes": packed(size.astype(np.int64))}]
         for a, b in zip(edges, edges[1:]):
             first = np.flatnonzero(np.concatenate([[True], word[a + 1 : b] != word[a : b - 1]]))
             rows.append({"part": int(part[a]), "block": block, "words": packed(word[a:b][first]),
-                         "runs": packed(np.diff(np.append(first, b - a)).astype(np.uint32)), "codes": packed(code[a:b])})
+                         "runs": packed(np.diff(np.append(first, b - a)).astype(np.uint32)), "codes": packed(code[a:b]),
+                         "befores": packed(before[a:b])})
         col = lambda name, kind: pa.array([r.get(name) for r in rows], kind)
         lists = pa.ListArray.from_arrays(pa.array([0] + [len(ids)] * len(rows), pa.int32()), rows[0]["ids"])
         yield pa.RecordBatch.from_arrays(
-            [col("part", pa.int64()), col("block", pa.int64()), lists, *(col(c, pa.binary()) for c in ("sizes", "words", "runs", "codes"))],
-            ["part", "block", "ids", "sizes", "words", "runs", "codes"])
+            [col("part", pa.int64()), col("block", pa.int64()), lists, *(col(c, pa.binary()) for c in ("sizes", "words", "runs", "codes", "befores"))],
+            ["part", "block", "ids", "sizes", "words", "runs", "codes", "befores"])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         block, held, docs, tokens = TaskContext.get().partitionId() << 32, [], 0, 0
         for batch in batches:
             for whole, data, offsets in chunks(batch, "text"):
                 found = words(data, offsets)
-                word, context, row = _tokens(found)
+                word, before, ending, row = _tokens(found)
                 if held and (docs + whole.num_rows > BLOCK_DOCS or tokens + len(word) > BLOCK_TOKENS):
                     yield from send(block, held)
                     block, held, docs, tokens = block + 1, [], 0, 0
-                held.append((word, context, row + docs, np.asarray(whole.column("train").cast(pa.uint8())),
+                held.append((word, before, ending, row + docs, np.asarray(whole.column("train").cast(pa.uint8())),
                              found.counts() + 1, whole.column("row")))
                 docs, tokens = docs + whole.num_rows, tokens + len(word)
         if held:
@@ -139,80 +146,115 @@ def _blocks(parts: int, common: np.ndarray):
     return run
 
 
-_STATE = ("part long, blocks array<long>, ids array<long>, sizes binary, pairs binary, contexts binary, seen binary, common binary, "
-          "tokens binary, docs binary, stats array<double>")
+_PACKED = ("sizes", "vocabulary", "pairs", "endings", "contexts", "which", "seen", "common", "tokens", "docs")
+_STATE = f"part long, blocks array<long>, ids array<long>, {', '.join(c + ' binary' for c in _PACKED)}, stats array<double>"
+_SCHEMA = pa.schema([("part", pa.int64()), ("blocks", pa.list_(pa.int64())), ("ids", pa.list_(pa.int64())),
+                     *((c, pa.binary()) for c in _PACKED), ("stats", pa.list_(pa.float64()))])
+
+
+def _heads(*keys: np.ndarray) -> np.ndarray:
+    """Where runs of equal keys begin."""
+    new = np.zeros(len(keys[0]), bool)
+    new[:1] = True
+    for key in keys:
+        new[1:] |= key[1:] != key[:-1]
+    return np.flatnonzero(new)
 
 
 def _merge(common: np.ndarray):
-    """A group function: the tokens of one part sorted by word and context, with counts and statistics."""
+    """A group function: the tokens of one part sorted by word, ending and word before, with counts and statistics."""
 
     def run(table: pa.Table) -> pa.Table:
         rows = table.sort_by("block").to_pylist()
         if rows[0]["part"] < 0:  # about a block
             out = {"part": rows[0]["part"], "blocks": [rows[0]["block"]], "ids": rows[0]["ids"], "sizes": rows[0]["sizes"]}
             return pa.Table.from_pylist([out], _SCHEMA)
-        word = [unpacked(r["words"], np.uint64) for r in rows]
         codes = [unpacked(r["codes"], np.uint32) for r in rows]
         length, code = [len(x) for x in codes], np.concatenate(codes)
         del codes
-        vocabulary, at = np.unique(np.concatenate(word), return_inverse=True)
+        vocabulary, at = np.unique(np.concatenate([unpacked(r["words"], np.uint64) for r in rows]), return_inverse=True)
         wide = np.uint32 if len(rows) < 1 << 16 else np.uint64
         narrow = np.int32 if len(vocabulary) < 1 << 21 else np.int64
         key = np.repeat(at.astype(narrow), np.concatenate([unpacked(r["runs"], np.uint32) for r in rows]))
-        key = key * narrow(CONTEXTS) + (code & np.uint32(1023)).astype(narrow)
-        place = np.repeat(np.arange(len(rows), dtype=wide), length)
-        doc = place << wide(16) | (code >> np.uint32(10) & np.uint32(65535)).astype(wide)
-        del place, at, word
-        order = np.argsort(key, kind="stable")
-        key, train = key[order], (code >> np.uint32(26))[order]
-        first = np.flatnonzero(np.concatenate([[True], key[1:] != key[:-1]]))
+        key = key * narrow(ENDINGS) + (code & np.uint32(1023)).astype(narrow)
+        before = np.concatenate([unpacked(r["befores"], np.uint32) for r in rows])
+        order = np.lexsort((before, key))
+        doc = np.repeat(np.arange(len(rows), dtype=wide), length) << wide(16) | (code >> np.uint32(10) & np.uint32(65535)).astype(wide)
+        doc, key, before, train = doc[order], key[order], before[order], (code >> np.uint32(26))[order]
+        del at, order, code
+        first = _heads(key, before)
         seen = np.add.reduceat(train.astype(np.int64), first)
-        pair_word, context = key[first] // CONTEXTS, key[first] % CONTEXTS
+        pair = key[first]
+        word, ending = pair // ENDINGS, pair % ENDINGS
+        contexts, which = np.unique(before[first].astype(np.uint64) << np.uint64(10) | ending.astype(np.uint64), return_inverse=True)
         hot = np.minimum(np.searchsorted(common, vocabulary), max(len(common) - 1, 0))
         hot = np.where(common[hot] == vocabulary, hot, -1) if len(common) else np.full(len(vocabulary), -1)
-        types = np.bincount(pair_word, seen > 0, len(vocabulary))
-        count = np.bincount(pair_word, seen, len(vocabulary))
-        own = hot < 0
-        stats = np.concatenate([
-            [seen.sum(), (own & (count > 0)).sum(), (seen == 1).sum(), (seen == 2).sum(), (own & (types == 1)).sum(), (own & (types == 2)).sum()],
-            np.bincount(context, seen, CONTEXTS), np.bincount(context, seen > 0, CONTEXTS),
-            np.bincount(hot[~own], count[~own], len(common)), np.bincount(hot[~own], types[~own], len(common))])
+        group = _heads(pair)
+        shared = np.add.reduceat((seen > 0).astype(np.int64), group)
+        top = np.bincount(word[group], shared > 0, len(vocabulary))[hot < 0]
+        count = np.bincount(word, seen, len(vocabulary))
+        stats = [seen.sum(), (count[hot < 0] > 0).sum(), *((x == n).sum() for x in (top, shared, seen) for n in (1, 2)),
+                 *np.bincount(hot[hot >= 0], count[hot >= 0], len(common))]
         return pa.Table.from_pylist([{
-            "part": rows[0]["part"], "blocks": [r["block"] for r in rows], "pairs": packed(np.bincount(pair_word).astype(np.uint32)),
-            "contexts": packed(context.astype(np.uint16)), "seen": packed(seen.astype(np.uint32)), "common": packed(hot.astype(np.int16)),
-            "tokens": packed(np.diff(np.append(first, len(key))).astype(np.uint32)), "docs": packed(doc[order]),
-            "stats": stats.astype(float)}], _SCHEMA)
+            "part": rows[0]["part"], "blocks": [r["block"] for r in rows], "vocabulary": packed(vocabulary),
+            "pairs": packed(np.bincount(word).astype(np.uint32)), "endings": packed(ending.astype(np.uint16)),
+            "contexts": packed(contexts), "which": packed(which.astype(np.uint32)), "seen": packed(seen.astype(np.uint32)),
+            "common": packed(hot.astype(np.int16)), "tokens": packed(np.diff(np.append(first, len(key))).astype(np.uint32)),
+            "docs": packed(doc), "stats": np.array(stats, float)}], _SCHEMA)
 
     return run
 
 
-_SCHEMA = pa.schema([("part", pa.int64()), ("blocks", pa.list_(pa.int64())), ("ids", pa.list_(pa.int64())),
-                     *((c, pa.binary()) for c in ("sizes", "pairs", "contexts", "seen", "common", "tokens", "docs")),
-                     ("stats", pa.list_(pa.float64()))])
+@dataclass
+class Model:
+    """What all parts know of the whole corpus: its size, the discounts of root, endings and words, and common words' counts."""
+
+    tokens: float
+    words: float
+    discounts: list[float]
+    common_count: np.ndarray
+    seed: int
 
 
 @dataclass
 class Totals:
-    """What all parts know of the whole: counts, and restaurants' customers and tables."""
+    """Where a sweep left the restaurants: endings' customers and tables, common words' tables there, and words' totals by part."""
 
-    tokens: float
-    words: float
-    discount: float
-    parent_discount: float
     customers: np.ndarray
     tables: np.ndarray
-    common_count: np.ndarray
-    common_tables: np.ndarray
-    parent_customers: float
-    parent_tables: float
+    common: np.ndarray
+    folder: str
+
+    def of_contexts(self, part: int) -> list[np.ndarray]:
+        """The sums that were asked for, for each context of one part."""
+        store, folder = pafs.FileSystem.from_uri(self.folder)
+        rows = parquet.read_table(f"{folder}/part={part}", columns=["range", "amounts"], filesystem=store, partitioning=None)
+        found = zip(*rows.sort_by("range").column("amounts").to_pylist())
+        return [np.concatenate([unpacked(x, np.uint64) for x in amounts]).astype(float) for amounts in found]
 
 
 def _discount(once: float, twice: float) -> float:
     return float(np.clip(once / max(once + 2 * twice, 1.0), 0.1, 0.95))
 
 
-def draw_tables(count: np.ndarray, mass: np.ndarray, discount: float, draw: np.random.Generator) -> np.ndarray:
-    """Tables of ``count`` customers who share a word, where a new table has weight ``mass``.
+def _poisson(mean: np.ndarray, key: np.ndarray) -> np.ndarray:
+    """A Poisson number for each key: by inversion, or nearly so from the normal distribution where the mean is large."""
+    share = uniform(key)
+    normal = np.sqrt(-2 * np.log(share)) * np.cos(2 * np.pi * uniform(key + np.uint64(1)))
+    out = np.where(mean > 50, np.maximum(np.rint(mean + np.sqrt(mean) * normal), 0), 0)
+    at, k = np.flatnonzero(mean <= 50), 0
+    term = np.exp(-mean[at])
+    left = share[at] - term
+    while len(at := at[more := (left > 0) & (k < 200)]):
+        k += 1
+        out[at] = k
+        term = term[more] * mean[at] / k
+        left = left[more] - term
+    return out
+
+
+def draw_tables(count: np.ndarray, mass: np.ndarray, discount: float, key: np.ndarray) -> np.ndarray:
+    """Tables of ``count`` customers who share a word, where a new table has weight ``mass``; equal keys draw alike.
 
     Up to EXACT customers the number comes from its exact distribution: the
     generalised Stirling numbers times powers of the mass.  Later customers are
@@ -225,96 +267,154 @@ def draw_tables(count: np.ndarray, mass: np.ndarray, discount: float, draw: np.r
         for t in range(1, n + 2):
             stay = np.log(n - discount * t) if n - discount * t > 0 else -np.inf
             stirling[n + 1, t] = np.logaddexp(stirling[n, t - 1], stirling[n, t] + stay)
-    begun = np.minimum(count, EXACT)
-    order = np.argsort(begun, kind="stable")
-    bounds = np.searchsorted(begun[order], np.arange(EXACT + 2))
+    several = np.flatnonzero(count > 1)
+    begun = np.minimum(count[several], EXACT)
+    several = several[np.argsort(begun, kind="stable")]
+    bounds = np.searchsorted(np.sort(begun), np.arange(EXACT + 2))
     for n in range(2, EXACT + 1):
-        at = order[bounds[n] : bounds[n + 1]]
+        at = several[bounds[n] : bounds[n + 1]]
         if len(at):
             log = stirling[n, 1 : n + 1] + np.log(mass[at])[:, None] * np.arange(1, n + 1)
             share = np.cumsum(np.exp(log - log.max(axis=1, keepdims=True)), axis=1)
-            out[at] = 1 + (share < draw.random(len(at))[:, None] * share[:, -1:]).sum(axis=1)
+            out[at] = 1 + (share < uniform(key[at])[:, None] * share[:, -1:]).sum(axis=1)
     at, n = np.flatnonzero(count > EXACT), float(EXACT)
     while len(at):
         to = np.minimum(np.maximum(n * 1.25, n + 1), count[at])
         free = mass[at] + n - discount * out[at]
-        new = draw.poisson(mass[at] * np.log1p((to - n) / np.maximum(free, 1e-9)))
+        new = _poisson(mass[at] * np.log1p((to - n) / np.maximum(free, 1e-9)), mix(key[at] + np.uint64(n)))
         out[at] += np.minimum(new, np.floor(to - n)).astype(out.dtype)
         at, n = at[count[at] > to], n * 1.25
     return np.minimum(out, count)
 
 
-def _seatings(row: dict, totals: Totals, seed: int) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
-    """Gibbs sweeps over one part: tables of each pair, and the parent's customers and tables of each word."""
-    pairs = unpacked(row["pairs"], np.uint32)
-    word, context = np.repeat(np.arange(len(pairs)), pairs), unpacked(row["contexts"], np.uint16)
-    seen, hot = unpacked(row["seen"], np.uint32).astype(np.int64), unpacked(row["common"], np.int16)
-    gather = lambda tables: np.where(hot >= 0, totals.common_tables[hot] if len(totals.common_tables) else 0, np.bincount(word, tables, len(pairs)))
-    customers, tables0 = gather(seen > 0), None
-    room = STRENGTH + totals.discount * totals.tables
-    parent_room = STRENGTH + totals.parent_discount * totals.parent_tables
-    for sweep in range(SWEEPS):
-        draw = np.random.Generator(np.random.PCG64([seed, row["part"], sweep]))
-        tables0 = draw_tables(customers.astype(np.int64), np.full(len(pairs), parent_room * (1 - NOVEL) / max(totals.words, 1)),
-                              totals.parent_discount, draw)
-        base = (customers - totals.parent_discount * tables0 + parent_room * (1 - NOVEL) / max(totals.words, 1)) / (STRENGTH + totals.parent_customers)
-        tables = draw_tables(seen, room[context] * np.maximum(base[word], 1e-300), totals.discount, draw)
-        customers = gather(tables)
-        yield tables, customers, tables0
-
-
-def _totals_of(totals: Totals, seed: int):
-    """A task function: the sums of tables that each sweep ends with."""
+class Part:
+    """One part of the vocabulary: how often its words followed each word, and the seatings of those customers.
+
+    A seating is the number of tables that each word has in the restaurant of
+    each word before it, and in that of each ending.
+    """
+
+    def __init__(self, row: dict, model: Model):
+        self.model, self.number = model, row["part"]
+        pairs = unpacked(row["pairs"], np.uint32)
+        self.word, ending = np.repeat(np.arange(len(pairs)), pairs), unpacked(row["endings"], np.uint16)
+        self.contexts, self.which = unpacked(row["contexts"], np.uint64), unpacked(row["which"], np.uint32)
+        self.seen, self.hot = unpacked(row["seen"], np.uint32).astype(np.int64), unpacked(row["common"], np.int16)
+        self.first = _heads(self.word, ending)
+        self.group = np.repeat(np.arange(len(self.first)), np.diff(np.append(self.first, len(ending))))
+        self.group_word, self.group_ending = self.word[self.first], ending[self.first]
+        name = mix(unpacked(row["vocabulary"], np.uint64) + np.uint64(model.seed))
+        self.key, self.group_key = mix(name[self.word] + self.contexts[self.which]), mix(name[self.group_word] ^ self.group_ending)
+
+    def everywhere(self, own: np.ndarray, common: np.ndarray) -> np.ndarray:
+        """A number for each word: that of this part, or of all parts for common words."""
+        return np.where(self.hot >= 0, common[self.hot], own) if len(common) else own
+
+    def bases(self, tables: np.ndarray, shared: np.ndarray, totals: Totals) -> tuple[np.ndarray, np.ndarray]:
+        """Each word's probability at the root, and after each ending."""
+        top, low, _ = self.model.discounts
+        own = self.everywhere(np.bincount(self.group_word, shared, len(self.hot)), totals.common)
+        root = np.where(own > 0, own - top, STRENGTH + top * self.model.words) / (STRENGTH + totals.tables.sum())
+        room = STRENGTH + low * totals.tables[self.group_ending]
+        customers = np.add.reduceat(tables, self.first)
+        return root, (customers - low * shared + room * root[self.group_word]) / (STRENGTH + totals.customers[self.group_ending])
+
+    def seatings(self, sweeps: list[Totals]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """The first seating, one table a word, and one more from each sweep given the totals before it."""
+        tables = np.minimum(self.seen, 1)
+        shared = np.minimum(np.add.reduceat(tables, self.first), 1)
+        yield tables, shared
+        _, low, own = self.model.discounts
+        for sweep, totals in enumerate(sweeps, 1):
+            root, parent = self.bases(tables, shared, totals)
+            room = STRENGTH + own * totals.of_contexts(self.number)[0][self.which]
+            tables = draw_tables(self.seen, room * parent[self.group], own, self.key + np.uint64(sweep))
+            room = STRENGTH + low * totals.tables[self.group_ending]
+            shared = draw_tables(np.add.reduceat(tables, self.first), room * root[self.group_word], low, self.group_key + np.uint64(sweep))
+            yield tables, shared
+
+    def chances(self, sweeps: list[Totals]) -> np.ndarray:
+        """The probability of each word after each word, averaged over the seatings kept."""
+        out, own = np.zeros(len(self.word)), self.model.discounts[2]
+        customers = sweeps[0].of_contexts(self.number)[1][self.which]
+        for k, (tables, shared) in enumerate(self.seatings(sweeps[:-1])):
+            if k >= len(sweeps) - KEPT:
+                room = STRENGTH + own * sweeps[k].of_contexts(self.number)[0][self.which]
+                out += (self.seen - own * tables + room * self.bases(tables, shared, sweeps[k])[1][self.group]) / (STRENGTH + customers)
+        return out / KEPT
+
+
+_SHARES = "range long, part long, contexts binary, amounts array<binary>, stats array<double>"
+
+
+def _shares(model: Model, sweeps: list[Totals], ranges: int):
+    """A task function: what each part's next seating adds to the totals of endings, and of words by ranges of them.
+
+    The first time, words' customers are counted too; they never change.
+    """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total: np.ndarray | None = None
         for batch in batches:
             for row in batch.to_pylist():
-                context, hot = unpacked(row["contexts"], np.uint16), unpacked(row["common"], np.int16)
-                pairs, out = unpacked(row["pairs"], np.uint32), []
-                for tables, customers, tables0 in _seatings(row, totals, seed):
-                    local = np.add.reduceat(tables, np.cumsum(pairs, dtype=np.int64) - pairs)
-                    out += [[tables0[hot < 0].sum()], np.bincount(context, tables, CONTEXTS),
-                            np.bincount(hot[hot >= 0], local[hot >= 0], len(totals.common_count))]
-                out = np.concatenate(out).astype(float)
-                total = out if total is None else total + out
-        if total is not None:
-            yield pa.RecordBatch.from_arrays([pa.array([total], pa.list_(pa.float64()))], ["stats"])
+                part = Part(row, model)
+                for tables, shared in part.seatings(sweeps):
+                    pass
+                n, local = len(part.contexts), np.bincount(part.group_word, shared, len(part.hot))
+                stats = np.concatenate([
+                    np.bincount(part.group_ending, np.add.reduceat(tables, part.first), ENDINGS), np.bincount(part.group_ending, shared, ENDINGS),
+                    np.bincount(part.hot[part.hot >= 0], local[part.hot >= 0], len(model.common_count))])
+                amounts = [np.bincount(part.which, x, n).astype(np.uint64) for x in ([tables] if sweeps else [tables, part.seen])]
+                target = ((part.contexts >> np.uint64(10)) * np.uint64(ranges) >> np.uint64(32)).astype(np.int64)
+                edges = [*_heads(target).tolist(), n]
+                out = [{"range": int(target[a]), "part": part.number, "contexts": packed(np.diff(part.contexts[a:b], prepend=np.uint64(0))),
+                        "amounts": [packed(x[a:b]) for x in amounts]} for a, b in zip(edges, edges[1:])]
+                yield pa.RecordBatch.from_pylist([*out, {"range": -1, "part": part.number, "stats": stats}], pa.schema([
+                    ("range", pa.int64()), ("part", pa.int64()), ("contexts", pa.binary()), ("amounts", pa.list_(pa.binary())), ("stats", pa.list_(pa.float64()))]))
 
     return run
 
 
+def _united(table: pa.Table) -> pa.Table:
+    """A group function: adds up one range of words over all parts and answers each part in the order of its contexts."""
+    rows = table.to_pylist()
+    contexts = [np.cumsum(unpacked(r["contexts"], np.uint64), dtype=np.uint64) for r in rows]
+    edges = np.cumsum([0, *map(len, contexts)])
+    _, at = np.unique(np.concatenate(contexts), return_inverse=True)
+    sums = [np.bincount(at, np.concatenate([unpacked(x, np.uint64) for x in amounts])).astype(np.uint64)[at] for amounts in zip(*(r["amounts"] for r in rows))]
+    return pa.table({"part": table.column("part"), "range": table.column("range"),
+                     "amounts": pa.array([[packed(x[a:b]) for x in sums] for a, b in zip(edges, edges[1:])], pa.list_(pa.binary()))})
+
+
+def _next_totals(counts: DataFrame, model: Model, sweeps: list[Totals], ranges: int) -> Totals:
+    """The totals of the seating that follows ``sweeps``."""
+    shares = stored(counts.mapInArrow(_shares(model, sweeps, ranges), _SHARES), "lm-shares")
+    folder = f"{scratch_folder(counts.sparkSession, 'lm-totals')}/table"
+    answers = shares.where("range >= 0").select("range", "part", "contexts", "amounts").groupBy("range").applyInArrow(
+        _united, "part long, range long, amounts array<binary>")
+    answers.repartition("part").write.partitionBy("part").parquet(folder)
+    found = _sums(shares.where("range < 0").select("stats"))
+    found = found if len(found) else np.zeros(2 * ENDINGS + len(model.common_count))
+    return Totals(*np.split(found, [ENDINGS, 2 * ENDINGS]), folder)
+
+
 #: What parts send back for each document: sums over its few words there lose nothing that matters in four bytes.
 _SUMS = {"score": np.float32, "base": np.float32, "known": np.uint32}
 
 
-def _scores(totals: Totals, sweeps: list[Totals], seed: int):
+def _scores(model: Model, sweeps: list[Totals]):
     """A task function: for each block, its documents' sums over the words of one part."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for row in batch.to_pylist():
-                pairs = unpacked(row["pairs"], np.uint32)
-                word, context = np.repeat(np.arange(len(pairs)), pairs), unpacked(row["contexts"], np.uint16)
-                seen, hot = unpacked(row["seen"], np.uint32).astype(float), unpacked(row["common"], np.int16)
-                count = np.bincount(word, seen, len(pairs))
-                if len(totals.common_count):
-                    count = np.where(hot >= 0, totals.common_count[hot], count)
-                chance = np.zeros(len(word))
-                for now, (tables, customers, tables0) in zip(sweeps, _seatings(row, totals, seed)):
-                    if len(now.common_tables):
-                        customers = np.where(hot >= 0, now.common_tables[hot], customers)
-                    room = STRENGTH + now.parent_discount * now.parent_tables
-                    known = customers - now.parent_discount * np.minimum(tables0, customers) + room * (1 - NOVEL) / max(now.words, 1)
-                    base = np.where(count > 0, known, room * NOVEL) / (STRENGTH + now.parent_customers)
-                    chance += (seen - now.discount * tables + (STRENGTH + now.discount * now.tables[context]) * base[word]) / (
-                        STRENGTH + now.customers[context])
+                part = Part(row, model)
+                count = part.everywhere(np.bincount(part.word, part.seen, len(part.hot)), model.common_count)[part.word]
+                found = np.log10(part.chances(sweeps)), np.log10(count + 1), count > 0
+                del part
                 times = unpacked(row["tokens"], np.uint32)
                 docs = unpacked(row["docs"], np.uint32 if len(row["blocks"]) < 1 << 16 else np.uint64)
                 keys, at = np.unique(docs, return_inverse=True)
-                sums = [np.bincount(at, np.repeat(x, times), len(keys))
-                        for x in (np.log10(chance / len(sweeps)), np.log10(count[word] + 1), count[word] > 0)]
-                sums = [x.astype(kind) for x, kind in zip(sums, _SUMS.values())]
+                sums = [np.bincount(at, np.repeat(x, times), len(keys)).astype(kind) for x, kind in zip(found, _SUMS.values())]
                 edges = np.searchsorted(keys >> np.array(16, keys.dtype), np.arange(len(row["blocks"]) + 1))
                 cut = lambda x: pa.array([packed(x[a:b]) for a, b in zip(edges, edges[1:])], pa.binary())
                 yield pa.RecordBatch.from_arrays([pa.array(row["blocks"], pa.int64()), cut((keys & np.array(65535, keys.dtype)).astype(np.uint16)),
@@ -356,7 +456,7 @@ def common_words(texts: DataFrame, share: float = COMMON) -> np.ndarray:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for _, data, offsets in chunks(batch, "text"):
-                word, _, _ = _tokens(words(data, offsets))
+                word, _, _, _ = _tokens(words(data, offsets))
                 keys, n = np.unique(word, return_counts=True)
                 top = n >= share / 4 * len(word)
                 yield pa.RecordBatch.from_arrays([pa.array(keys[top].view(np.int64)), pa.array(n[top]), pa.array(np.where(np.arange(top.sum()) == 0, len(word), 0))],
@@ -370,7 +470,7 @@ def common_words(texts: DataFrame, share: float = COMMON) -> np.ndarray:
 
 
 def score_texts(documents: DataFrame, train: Column, id_col: str = "doc_id", text_col: str = "text", seed: int = 3) -> DataFrame:
-    """``id, train, n_tokens, n_known, train_tokens, base_score, score`` for each row.
+    """``id, n_tokens, n_known, train_tokens, base_score, score`` for each row.
 
     The model learns from rows where ``train`` is true.  Tokens are the words of
     the text, A-Z lower-cased, and one end; null counts as empty.  ``score`` is
@@ -383,26 +483,19 @@ def score_texts(documents: DataFrame, train: Column, id_col: str = "doc_id", tex
     parts = 4 * int(documents.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     common = common_words(rows.select("text").sample(0.02, seed))
     state = stored(rows.mapInArrow(_blocks(parts, common), _MESSAGE).groupBy("part").applyInArrow(_merge(common), _STATE), "lm-state")
-    words_ = state.where("part >= 0")
-    s, h, c = _sums(words_.select("stats")), len(common), CONTEXTS
-    if len(s) == 0:
-        s = np.zeros(_HEAD + 2 * c + 2 * h)
-    customers, types, common_count, common_types = np.split(s[_HEAD:], [c, 2 * c, 2 * c + h])
-    size = s[1] + (common_count > 0).sum()
-    totals = Totals(s[0], size, _discount(s[2], s[3]), _discount(s[4], s[5]), customers, types, common_count, common_types, types.sum(), size)
-    slim = words_.select("part", "pairs", "contexts", "seen", "common")
-    found = _sums(slim.mapInArrow(_totals_of(totals, seed), "stats array<double>"))
-    sweeps = []
-    for part in np.split(found, SWEEPS) if len(found) else [np.zeros(1 + c + h)] * SWEEPS:
-        tables = part[1 : 1 + c]
-        sweeps.append(Totals(s[0], size, totals.discount, totals.parent_discount, customers, tables, common_count, part[1 + c :],
-                             tables.sum(), part[0] + (common_count > 0).sum()))
-    parts_ = words_.drop("stats", "ids", "sizes").mapInArrow(_scores(totals, sweeps, seed), "block long, docs binary, score binary, base binary, known binary")
+    counts = state.where("part >= 0")
+    found = _sums(counts.select("stats"))
+    (tokens, own), seen, common_count = np.split(found if len(found) else np.zeros(8 + len(common)), [2, 8])
+    model = Model(tokens, own + (common_count > 0).sum(), [_discount(*seen[k : k + 2]) for k in (0, 2, 4)], common_count, seed)
+    sweeps: list[Totals] = []
+    for _ in range(1 + BURN_IN + KEPT):
+        sweeps.append(_next_totals(counts.drop("stats", "ids", "sizes", "blocks", "tokens", "docs"), model, sweeps, parts // 4))
+    parts_ = counts.drop("stats", "ids", "sizes").mapInArrow(_scores(model, sweeps), "block long, docs binary, score binary, base binary, known binary")
     about = state.where("part < 0").select(F.element_at("blocks", 1).alias("block"), "ids", "sizes")
     scored = parts_.unionByName(about, allowMissingColumns=True).groupBy("block").applyInArrow(
         _by_document, "row long, n_tokens long, score double, base double, n_known long")
-    return scored.select(F.col("row").cast(ids).alias("id"), "n_tokens", "n_known", F.lit(int(s[0])).cast("long").alias("train_tokens"),
-                         (F.col("base") - F.col("n_tokens") * float(np.log10(s[0] + size + 1))).alias("base_score"), "score")
+    return scored.select(F.col("row").cast(ids).alias("id"), "n_tokens", "n_known", F.lit(int(tokens)).cast("long").alias("train_tokens"),
+                         (F.col("base") - F.col("n_tokens") * float(np.log10(tokens + model.words + 1))).alias("base_score"), "score")
 
 
 def document_scores(spark: SparkSession, folder: str) -> DataFrame:

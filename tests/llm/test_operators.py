@@ -277,8 +277,8 @@ def test_packed_arrays_round_trip():
 
 
 def test_tables_of_customers():
-    draw = np.random.default_rng(0)
-    tables = lm.draw_tables(np.repeat([0, 1, 2, 500], 20_000), np.full(80_000, 0.5), 0.4, draw).reshape(4, -1)
+    keys = np.arange(80_000, dtype=np.uint64)
+    tables = lm.draw_tables(np.repeat([0, 1, 2, 500], 20_000), np.full(80_000, 0.5), 0.4, keys).reshape(4, -1)
     assert tables[0].max() == 0 and (tables[1] == 1).all() and tables[3].min() >= 1 and tables[3].max() <= 500
     assert abs((tables[2] == 2).mean() - 0.5 / (0.5 + 0.6)) < 0.02
 
