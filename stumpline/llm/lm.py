@@ -36,6 +36,8 @@ from stumpline.session import scratch_folder
 ENDINGS = 1024
 #: Tokens and documents that a block sends out together.
 BLOCK_TOKENS, BLOCK_DOCS = 1_000_000, 1 << 16
+#: Contexts, counted once for each part that has them, whose totals one task adds up.
+RANGE_CONTEXTS = 1_000_000
 #: A word with this share of all tokens is dealt out by ending; at most 200 words can have it.
 COMMON = 0.005
 #: Counts up to here have their tables drawn exactly.
@@ -193,7 +195,7 @@ def _merge(common: np.ndarray):
         shared = np.add.reduceat((seen > 0).astype(np.int64), group)
         top = np.bincount(word[group], shared > 0, len(vocabulary))[hot < 0]
         count = np.bincount(word, seen, len(vocabulary))
-        stats = [seen.sum(), (count[hot < 0] > 0).sum(), *((x == n).sum() for x in (top, shared, seen) for n in (1, 2)),
+        stats = [seen.sum(), (count[hot < 0] > 0).sum(), len(contexts), *((x == n).sum() for x in (top, shared, seen) for n in (1, 2)),
                  *np.bincount(hot[hot >= 0], count[hot >= 0], len(common))]
         return pa.Table.from_pylist([{
             "part": rows[0]["part"], "blocks": [r["block"] for r in rows], "vocabulary": packed(vocabulary),
@@ -485,11 +487,11 @@ def score_texts(documents: DataFrame, train: Column, id_col: str = "doc_id", tex
     state = stored(rows.mapInArrow(_blocks(parts, common), _MESSAGE).groupBy("part").applyInArrow(_merge(common), _STATE), "lm-state")
     counts = state.where("part >= 0")
     found = _sums(counts.select("stats"))
-    (tokens, own), seen, common_count = np.split(found if len(found) else np.zeros(8 + len(common)), [2, 8])
+    (tokens, own, contexts), seen, common_count = np.split(found if len(found) else np.zeros(9 + len(common)), [3, 9])
     model = Model(tokens, own + (common_count > 0).sum(), [_discount(*seen[k : k + 2]) for k in (0, 2, 4)], common_count, seed)
     sweeps: list[Totals] = []
     for _ in range(1 + BURN_IN + KEPT):
-        sweeps.append(_next_totals(counts.drop("stats", "ids", "sizes", "blocks", "tokens", "docs"), model, sweeps, parts // 4))
+        sweeps.append(_next_totals(counts.drop("stats", "ids", "sizes", "blocks", "tokens", "docs"), model, sweeps, 1 + int(contexts) // RANGE_CONTEXTS))
     parts_ = counts.drop("stats", "ids", "sizes").mapInArrow(_scores(model, sweeps), "block long, docs binary, score binary, base binary, known binary")
     about = state.where("part < 0").select(F.element_at("blocks", 1).alias("block"), "ids", "sizes")
     scored = parts_.unionByName(about, allowMissingColumns=True).groupBy("block").applyInArrow(
