@@ -7,6 +7,8 @@ from pathlib import Path
 
 import pyarrow.parquet as pq
 
+from stumpline import schemas
+from stumpline.plans import staging
 from stumpline.sources import documents
 
 MATCHES = 1000
@@ -33,3 +35,13 @@ def test_raw_table_has_short_row_groups(spark, tmp_path):
     groups = row_groups(tmp_path / "raw")
     assert sum(groups) == MATCHES and max(groups) <= 100
     assert documents.read_raw(spark, str(tmp_path / "raw")).count() == MATCHES
+
+
+def test_staging_snapshot_has_short_row_groups(spark, tmp_path):
+    raw = documents.documents_of(landed_matches(spark))
+    defaults = schemas.empty(spark, schemas.POWERPLAY_DEFAULTS)
+    counts = staging.refresh_staging(raw, defaults, str(tmp_path))
+    assert counts["stg_match_innings"] == 6 * MATCHES
+    for name in ("stg_raw_data", "stg_raw_info"):
+        groups = row_groups(tmp_path / name)
+        assert sum(groups) == MATCHES and max(groups) <= 100
