@@ -6,6 +6,8 @@ from functools import reduce
 
 from pyspark.sql import DataFrame, functions as F
 
+from stumpline.operators.copies import count_copies
+
 
 def row_counts(named: list[tuple[str, DataFrame]], label: str = "table_name",
                value: str = "row_count") -> DataFrame:
@@ -109,8 +111,7 @@ WHERE match_id NOT IN (SELECT match_id FROM match_info) GROUP BY 1
 
 def duplicate_delivery_rows(fact: DataFrame) -> DataFrame:
     """Matches whose delivery rows contain exact repeats (all columns equal, NULLs equal)."""
-    per_row = fact.groupBy(*fact.columns).agg(F.count(F.lit(1)).alias("copies"))
-    return (per_row.groupBy("match_id")
+    return (count_copies(fact, "match_id").groupBy("match_id")
             .agg(F.sum("copies").alias("row_count"), F.count(F.lit(1)).alias("distinct_rows"))
             .where(F.col("row_count") > F.col("distinct_rows")))
 
