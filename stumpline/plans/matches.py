@@ -9,6 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window, functions as F
 
 from stumpline.functions.cricket import count_where, div0, is_ball_faced, is_bowler_wicket
+from stumpline.operators.copies import without_copies
 from stumpline.operators.ranking import rank_in_group
 from stumpline.plans import analytics
 
@@ -79,7 +80,7 @@ SELECT *, RANK() OVER (PARTITION BY event_name, ranking ORDER BY total DESC NULL
 
 def match_results(match_info: DataFrame, teams: DataFrame, players: DataFrame, fact: DataFrame) -> DataFrame:
     """A readable results list: each match with both sides' names, runs and wickets, the winner and the player of the match."""
-    sides = fact.distinct().groupBy("match_id", "batting_team").agg(
+    sides = without_copies(fact, "match_id").groupBy("match_id", "batting_team").agg(
         F.sum("runs_total").alias("runs"), F.count("dismissal_kind").alias("wickets"))
     out = match_info.alias("m")
     for side in ("team1", "team2"):
@@ -121,7 +122,7 @@ def one_match_per_file(match_info: DataFrame, fact: DataFrame) -> DataFrame:
 def venue_scoring_profile(fact: DataFrame, match_info: DataFrame) -> DataFrame:
     """Average first-innings total and share of successful chases, by venue and format; a file loaded twice counts once."""
     matches = match_info.join(one_match_per_file(match_info, fact), "match_id", "left_semi")
-    first = (fact.where("inning_id = 1").distinct().groupBy("match_id")
+    first = (without_copies(fact.where("inning_id = 1"), "match_id").groupBy("match_id")
              .agg(F.coalesce(F.sum("runs_total"), F.lit(0)).alias("total")))
     won = F.col("margin").endswith(" wickets")
     return matches.join(first, "match_id", "left").groupBy("venue", "match_type").agg(
