@@ -22,8 +22,7 @@ def partnership_by_wicket(fact: DataFrame) -> DataFrame:
     to it, and ``broken`` tells whether a wicket has ended it.
     """
     innings = ["match_id", "inning_id"]
-    # Copies are combined before they are shuffled, so a match that was stored very often doesn't crowd one task.
-    balls = fact.distinct()
+    balls = without_copies(fact, "match_id")
     places = balls.groupBy(*innings, "over", "ball_in_over").agg(
         F.max(F.col("dismissal_kind").isNotNull().cast("int")).alias("out"), F.sum("runs_total").alias("runs"),
         F.count(F.lit(1)).alias("deliveries"), F.array_union(F.collect_set("batter"), F.collect_set("non_striker")).alias("batters"))

@@ -3,9 +3,11 @@
 from __future__ import annotations
 
 import pytest
+from pyspark.sql import functions as F
 
+from stumpline import schemas
 from stumpline.operators import copies
-from stumpline.plans import quality
+from stumpline.plans import matches, quality
 
 
 @pytest.mark.parametrize("crowd", [3, 100_000])
@@ -23,3 +25,14 @@ def test_deliveries_are_dealt_out_before_they_are_compared(spark):
     plan = quality.duplicate_delivery_rows(fact)._jdf.queryExecution().sparkPlan().toString()
     # Read upwards: the rows move before the first aggregate, and not again.
     assert plan.rindex("REPARTITION_BY_NUM") > plan.rindex("HashAggregate")
+
+
+@pytest.mark.parametrize("report", [matches.partnership_by_wicket, lambda fact: matches.match_results(*empty_dimensions(fact.sparkSession), fact)])
+def test_reports_move_deliveries_before_they_drop_copies(spark, report):
+    fact = schemas.conform(spark.range(1000).select(*[F.lit(None).alias(c) for c in schemas.MATCH_INNINGS.fieldNames()]), schemas.MATCH_INNINGS)
+    plan = report(fact)._jdf.queryExecution().sparkPlan().toString()
+    assert "REPARTITION_BY_NUM" in plan
+
+
+def empty_dimensions(spark):
+    return [schemas.empty(spark, schemas.WAREHOUSE[name]) for name in ("match_info", "teams", "players")]
