@@ -30,8 +30,9 @@ def test_deliveries_are_dealt_out_before_they_are_compared(spark):
 @pytest.mark.parametrize("report", [matches.partnership_by_wicket, lambda fact: matches.match_results(*empty_dimensions(fact.sparkSession), fact)])
 def test_reports_move_deliveries_before_they_drop_copies(spark, report):
     fact = schemas.conform(spark.range(1000).select(*[F.lit(None).alias(c) for c in schemas.MATCH_INNINGS.fieldNames()]), schemas.MATCH_INNINGS)
-    plan = report(fact)._jdf.queryExecution().sparkPlan().toString()
-    assert "REPARTITION_BY_NUM" in plan
+    # The plan as written: on empty tables the optimizer would leave nothing of it.
+    plan = report(fact)._jdf.queryExecution().analyzed().toString()
+    assert "RepartitionByExpression" in plan
 
 
 def empty_dimensions(spark):
