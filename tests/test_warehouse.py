@@ -159,3 +159,28 @@ def test_incremental_queries_on_stored_tables(spark, data_root):
     for name in ("teams", "match_info", "match_innings"):
         base = tables.read_table(spark, folder, name).count()
         assert out[name].row_count == base + out[name].added_rows
+
+
+def test_incremental_deliveries_are_staged_once_and_not_shuffled(spark):
+    read = spark.sparkContext.accumulator(0)
+    schema = schemas.STAGING_TABLES["stg_match_innings"]
+    ball = dict.fromkeys(schema.fieldNames())
+    balls = [{**ball, "filename": f, "batting_team": "A", "inning_id": 1, "over": 1, "ball_in_over": n}
+             for f in ("old", "new", "unknown") for n in range(1, 6)]
+
+    def counted(row):
+        read.add(1)
+        return tuple(row[name] for name in schema.fieldNames())
+
+    staged = spark.createDataFrame(spark.sparkContext.parallelize(balls, 2).map(counted), schema)
+    files = spark.createDataFrame([("old",), ("new",), ("unknown",)], "filename string")
+    matches = spark.createDataFrame([(1, "old"), (2, "new"), (3, "other")], "match_id long, filename string")
+    # Checkpointed tables have no size that the planner knows.
+    teams = spark.createDataFrame([(7, "A", "club")], schemas.TEAMS).checkpoint()
+    fact = spark.createDataFrame([(1,), (3,)], "match_id long")
+    read.value = 0
+    added = warehouse.load_deliveries_incremental(staged, matches, teams, fact, files)
+    rows = added.collect()
+    assert sorted((r.match_id, r.batting_team, r.ball_in_over) for r in rows) == [(2, "7", n) for n in range(1, 6)]
+    assert read.value == len(balls)
+    assert "SortMergeJoin" not in added._jdf.queryExecution().sparkPlan().toString()
