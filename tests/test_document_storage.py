@@ -1,4 +1,4 @@
-"""How documents are stored: in row groups short enough to be read whole."""
+"""How documents are stored: in one piece, and in row groups short enough to be read whole."""
 
 from __future__ import annotations
 
@@ -30,6 +30,21 @@ def row_groups(folder) -> list[int]:
     return [meta.row_group(i).num_rows for meta in files for i in range(meta.num_row_groups)]
 
 
+def columns(folder) -> set[str]:
+    """The columns of every file stored under ``folder``."""
+    return {pq.ParquetFile(path).schema.column(i).path for path in Path(folder).rglob("*.parquet")
+            for i in range(pq.ParquetFile(path).metadata.num_columns)}
+
+
+def test_documents_are_stored_in_one_piece(spark, tmp_path):
+    documents.bulk_load_raw(landed_matches(spark), str(tmp_path / "raw"))
+    whole = {"filename", "raw_file.value", "raw_file.metadata"}
+    assert columns(tmp_path / "raw") == whole | {"valid"}
+    staging.refresh_staging(documents.read_raw(spark, str(tmp_path / "raw")), schemas.empty(spark, schemas.POWERPLAY_DEFAULTS),
+                            str(tmp_path / "staging"))
+    assert columns(tmp_path / "staging" / "stg_raw_data") == columns(tmp_path / "staging" / "stg_raw_info") == whole
+
+
 def test_raw_table_has_short_row_groups(spark, tmp_path):
     documents.bulk_load_raw(landed_matches(spark), str(tmp_path / "raw"))
     groups = row_groups(tmp_path / "raw")
