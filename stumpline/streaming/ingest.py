@@ -136,13 +136,11 @@ def start_change_feed(spark: SparkSession, raw_path: str, checkpoint: str, deliv
             parts = [p for r in loads.select(F.col("news")[documents.RAW_TABLE].alias("parts")).collect() for p in r.parts or []]
             fresh = documents.documents_in(raw.read_parts(parts, schemas.RAW_STORED))
             delivered = _known_among(load.read("delivered", DELIVERED), fresh)
-            rows = fresh.join(delivered, "filename", "left_anti").persist()
-            try:
-                if not rows.isEmpty():
-                    consumer(rows, batch)
-                    load.add("delivered", rows.select("filename"))
-            finally:
-                rows.unpersist()
+            # Finished parts never change, so documents are read from them each time and not kept in memory.
+            rows = fresh.join(delivered, "filename", "left_anti")
+            if not rows.select("filename").isEmpty():
+                consumer(rows, batch)
+                load.add("delivered", rows.select("filename"))
 
         log.run(work, batch)
 

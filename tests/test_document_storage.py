@@ -10,6 +10,7 @@ import pyarrow.parquet as pq
 from stumpline import schemas
 from stumpline.plans import staging
 from stumpline.sources import documents
+from stumpline.streaming import ingest
 
 MATCHES = 1000
 
@@ -60,3 +61,14 @@ def test_staging_snapshot_has_short_row_groups(spark, tmp_path):
     for name in ("stg_raw_data", "stg_raw_info"):
         groups = row_groups(tmp_path / name)
         assert sum(groups) == MATCHES and max(groups) <= 100
+
+
+def test_change_feed_keeps_no_documents_in_memory(spark, tmp_path):
+    documents.bulk_load_raw(landed_matches(spark), str(tmp_path / "raw"))
+    seen = []
+
+    def consumer(rows, batch):
+        seen.append((rows.count(), rows.storageLevel.useMemory))
+
+    ingest.start_change_feed(spark, str(tmp_path / "raw"), str(tmp_path / "checkpoint"), str(tmp_path / "delivered"), consumer).awaitTermination()
+    assert seen == [(MATCHES, False)]
