@@ -5,6 +5,7 @@ from __future__ import annotations
 import re
 
 from stumpline import jobs
+from stumpline.plans import corrections
 from stumpline.sources import documents, landing, tables
 
 
@@ -48,6 +49,14 @@ def test_texts_of_names_landed_once_are_not_shuffled(spark, data_root):
     assert "raw_file" in again
 
 
+def test_only_documents_that_landed_again_are_compared(spark, data_root):
+    landed = tables.read_landed(spark, f"{data_root}/sf0.001")
+    stored = documents.parse_documents(landed.select("filename", "raw_file"))
+    plan = _plan(corrections.changed_documents(landed, stored))
+    # Both the landed texts and the stored documents are narrowed before they are shuffled.
+    assert len(re.findall(r"BroadcastHashJoin [^\n]*LeftSemi", plan)) == 2
+
+
 def test_matches_are_filtered_before_deliveries_are_aggregated(spark, data_root):
     for job in (jobs.womens_odi_top_scorers, jobs.womens_odi_top_wicket_takers, jobs.international_centurions):
         plan = _plan(job(spark, f"{data_root}/sf0.001"))
