@@ -9,7 +9,7 @@ import pyarrow.parquet as pq
 
 from stumpline import schemas
 from stumpline.plans import staging
-from stumpline.sources import documents
+from stumpline.sources import documents, tables
 from stumpline.streaming import ingest
 
 MATCHES = 1000
@@ -72,3 +72,16 @@ def test_change_feed_keeps_no_documents_in_memory(spark, tmp_path):
 
     ingest.start_change_feed(spark, str(tmp_path / "raw"), str(tmp_path / "checkpoint"), str(tmp_path / "delivered"), consumer).awaitTermination()
     assert seen == [(MATCHES, False)]
+
+
+def test_landed_texts_are_read_in_short_batches(spark, tmp_path):
+    landed_matches(spark).write.parquet(str(tmp_path / "match_docs.parquet"))
+    setting = "spark.sql.parquet.columnarReaderBatchSize"
+    for read in (lambda s: tables.read_landed(s, str(tmp_path)),):
+        session = spark.newSession()
+        assert int(session.conf.get(setting)) > 100
+        read(session)
+        assert int(session.conf.get(setting)) == 100
+        session.conf.set(setting, 20)
+        read(session)
+        assert int(session.conf.get(setting)) == 20
