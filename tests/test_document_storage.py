@@ -9,7 +9,7 @@ import pyarrow.parquet as pq
 
 from stumpline import schemas
 from stumpline.plans import staging
-from stumpline.sources import documents, tables
+from stumpline.sources import documents, landing, tables
 from stumpline.streaming import ingest
 
 MATCHES = 1000
@@ -77,7 +77,7 @@ def test_change_feed_keeps_no_documents_in_memory(spark, tmp_path):
 def test_landed_texts_are_read_in_short_batches(spark, tmp_path):
     landed_matches(spark).write.parquet(str(tmp_path / "match_docs.parquet"))
     setting = "spark.sql.parquet.columnarReaderBatchSize"
-    for read in (lambda s: tables.read_landed(s, str(tmp_path)),):
+    for read in (lambda s: tables.read_landed(s, str(tmp_path)), lambda s: landing.stream_landed_records(s, str(tmp_path))):
         session = spark.newSession()
         assert int(session.conf.get(setting)) > 100
         read(session)
