@@ -9,7 +9,7 @@ import pyarrow.parquet as pq
 
 from stumpline import schemas
 from stumpline.plans import staging
-from stumpline.sources import documents, landing, tables
+from stumpline.sources import commits, documents, landing, tables
 from stumpline.streaming import ingest
 
 MATCHES = 1000
@@ -85,3 +85,15 @@ def test_landed_texts_are_read_in_short_batches(spark, tmp_path):
         session.conf.set(setting, 20)
         read(session)
         assert int(session.conf.get(setting)) == 20
+
+
+def test_merged_documents_are_shared_out_among_tasks(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(commits, "FILE_DOCUMENTS", 300)
+    landed = landed_matches(spark)
+    for digit in ("length(filename) % 2 = 0", "length(filename) % 2 = 1"):
+        documents.bulk_load_raw(landed.where(digit), str(tmp_path))
+    log = commits.TableLog(spark, str(tmp_path))
+    assert log.merge_parts(documents.RAW_TABLE, schemas.RAW_STORED, 1_000_000) == 2
+    part, = log.latest().parts[documents.RAW_TABLE]
+    assert len(list((tmp_path / part).glob("*.parquet"))) == 3
+    assert documents.read_raw(spark, str(tmp_path)).count() == MATCHES
