@@ -97,3 +97,10 @@ def test_merged_documents_are_shared_out_among_tasks(spark, tmp_path, monkeypatc
     part, = log.latest().parts[documents.RAW_TABLE]
     assert len(list((tmp_path / part).glob("*.parquet"))) == 3
     assert documents.read_raw(spark, str(tmp_path)).count() == MATCHES
+
+
+def test_empty_tables_need_no_python(spark):
+    for schema in (schemas.RAW_STORED, schemas.PLAYERS, schemas.MATCH_INFO):
+        table = schemas.empty(spark, schema)
+        assert table.schema == schema and table.count() == 0
+        assert "RDD" not in table._jdf.queryExecution().toString()
